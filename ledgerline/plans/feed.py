@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import text as tx
 from ledgerline.operators import parse
 from ledgerline.sources import tables
+from ledgerline.plans.records_sql import RECORDS_SQL, TYPED_COLUMNS_SQL
 
 DEFAULT_LATE_DAYS = 30
 
@@ -152,3 +153,70 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = parse.raw_records(tables.feed(spark, data_dir), keep=("msg_id",)).select("msg_id", "country")
     return name_variants(raw)
 
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_PARSE_RAW_SQL = RECORDS_SQL + "SELECT * FROM raw"
+
+FEED_PARSE_TYPED_SQL = RECORDS_SQL + f"SELECT {TYPED_COLUMNS_SQL} FROM typed"
+
+FEED_LINE_QUARANTINE_SQL = RECORDS_SQL + r"""
+SELECT msg_id, batch_file, reason, line FROM (
+  SELECT *, CASE
+    WHEN line IS NULL THEN 'null'
+    WHEN regexp_full_match(regexp_replace(line, '\r$', ''), ' *') THEN 'blank'
+    WHEN len(f) < 14 THEN 'fields'
+    WHEN NOT (regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL) THEN 'order_id'
+    WHEN NOT (regexp_full_match(f[10], '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(f[11], '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(f[12], '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(f[13], '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(f[14], '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'number'
+  END AS reason FROM split) s
+WHERE reason IS NOT NULL
+"""
+
+FEED_DEDUP_MESSAGES_SQL = RECORDS_SQL + "SELECT msg_id, batch_file, sent_at, line, deliveries FROM msgs"
+
+FEED_FILE_AUDIT_SQL = RECORDS_SQL + """
+SELECT f.batch_file, f.deliveries, f.messages, f.deliveries - f.messages AS repeats,
+       coalesce(q.rejected, 0) AS rejected, f.messages - coalesce(q.rejected, 0) AS loaded,
+       f.first_sent_at, f.last_sent_at
+FROM (SELECT batch_file, count(*) AS deliveries, count(DISTINCT msg_id) AS messages,
+             min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
+      FROM sales_feed GROUP BY batch_file) f
+LEFT JOIN (SELECT batch_file, count(*) AS rejected FROM msgs
+           WHERE msg_id NOT IN (SELECT msg_id FROM typed) GROUP BY batch_file) q
+  ON f.batch_file = q.batch_file
+"""
+
+LATE_MESSAGES_SQL = RECORDS_SQL + """
+SELECT msg_id, orderID, order_date, sent_at, days_late FROM (
+  SELECT msg_id, orderID, sent_at, d AS order_date,
+         CAST(date_diff('day', d, CAST(timezone('UTC', sent_at) AS DATE)) AS INTEGER) AS days_late
+  FROM (SELECT *, CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                       THEN try_strptime(orderDate, '%m/%d/%Y')::DATE END AS d FROM typed) t
+  WHERE d IS NOT NULL) x
+WHERE days_late > 30
+"""
+
+REVENUE_CONSISTENCY_CHECK_SQL = RECORDS_SQL + """
+SELECT msg_id, orderID, chk AS "check" FROM (
+  SELECT msg_id, orderID, CASE
+    WHEN NOT regexp_full_match(unitsSold, '-?[0-9]+') THEN 'units'
+    WHEN round(totalRevenue * 100) <> CAST(unitsSold AS HUGEINT) * round(unitPrice * 100) THEN 'revenue'
+    WHEN round(totalCost * 100) <> CAST(unitsSold AS HUGEINT) * round(unitCost * 100) THEN 'cost'
+    WHEN round(totalProfit * 100) <> round(totalRevenue * 100) - round(totalCost * 100) THEN 'profit'
+  END AS chk FROM typed) c
+WHERE chk IS NOT NULL
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = RECORDS_SQL + r"""
+SELECT canonical, variant, messages FROM (
+  SELECT *, count(*) OVER (PARTITION BY canonical) AS spellings FROM (
+    SELECT country AS variant,
+           lower(nfc_normalize(regexp_replace(country, '^\s+|\s+$', '', 'g'))) AS canonical,
+           count(*) AS messages
+    FROM raw GROUP BY country) v) w
+WHERE spellings >= 2
+"""

@@ -15,6 +15,7 @@ from ledgerline.operators import parse
 from ledgerline.operators.latest import latest_by
 from ledgerline.schema import RAW_FIELDS
 from ledgerline.sources import tables
+from ledgerline.plans.records_sql import RECORDS_SQL, TYPED_COLUMNS_SQL
 
 PAYLOAD = [f for f in RAW_FIELDS if f != "orderID"]
 STATE_COLUMNS = ["orderID", "msg_id", "sent_at", "versions"] + PAYLOAD
@@ -155,3 +156,60 @@ def to_cells(state: DataFrame) -> DataFrame:
 def orders_to_wide_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current order states as put cells of the wide-column store, one cell per field."""
     return to_cells(order_current_state(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORDER_CURRENT_STATE_SQL = RECORDS_SQL + """
+SELECT orderID, msg_id, sent_at, versions, region, country, itemType, salesChannel, orderPriority,
+       orderDate, shipDate, unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit
+FROM current_state
+"""
+
+ORDER_CORRECTION_LOG_SQL = RECORDS_SQL + """
+SELECT orderID, count(*) AS versions,
+       arg_min(msg_id, (sent_at, msg_id)) AS first_msg_id, arg_max(msg_id, (sent_at, msg_id)) AS last_msg_id,
+       arg_min(unitsSold, (sent_at, msg_id)) AS first_units, arg_max(unitsSold, (sent_at, msg_id)) AS last_units,
+       arg_max(totalRevenue, (sent_at, msg_id)) - arg_min(totalRevenue, (sent_at, msg_id)) AS revenue_change
+FROM typed GROUP BY orderID HAVING count(*) >= 2
+"""
+
+ITEM_MARGIN_BY_YEAR_SQL = RECORDS_SQL + """
+SELECT itemType, year, count(*) AS orders, sum(totalRevenue) AS revenue, sum(totalCost) AS cost,
+       sum(totalProfit) AS profit,
+       CASE WHEN sum(totalRevenue) <> 0 THEN sum(totalProfit) / sum(totalRevenue) END AS margin
+FROM (SELECT *, CASE WHEN len(string_split(regexp_replace(orderDate, '/+$', ''), '/')) >= 3
+                     THEN string_split(regexp_replace(orderDate, '/+$', ''), '/')[3] END AS year
+      FROM current_state) s
+WHERE year IS NOT NULL GROUP BY itemType, year
+"""
+
+TOP_ITEMS_BY_COUNTRY_SQL = RECORDS_SQL + """
+SELECT country, CAST(rnk AS INTEGER) AS rank, itemType, revenue FROM (
+  SELECT country, itemType, revenue,
+         row_number() OVER (PARTITION BY country ORDER BY revenue DESC, itemType ASC) AS rnk
+  FROM (SELECT country, itemType, sum(totalRevenue) AS revenue FROM current_state GROUP BY country, itemType) g
+) r WHERE rnk <= 3
+"""
+
+MONTHLY_REVENUE_BY_REGION_SQL = RECORDS_SQL + """
+SELECT region, CAST(date_trunc('month', d) AS DATE) AS month, count(*) AS orders,
+       sum(totalRevenue) AS revenue,
+       sum(CASE WHEN regexp_full_match(unitsSold, '-?[0-9]+') THEN CAST(unitsSold AS BIGINT) END) AS units
+FROM (SELECT *, CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                     THEN try_strptime(orderDate, '%m/%d/%Y')::DATE END AS d FROM current_state) s
+WHERE d IS NOT NULL GROUP BY region, month
+"""
+
+SHIP_DELAY_BY_PRIORITY_SQL = RECORDS_SQL + """
+SELECT orderPriority, count(*) AS orders, CAST(min(delay) AS INTEGER) AS min_delay,
+       CAST(max(delay) AS INTEGER) AS max_delay, avg(delay) AS avg_delay
+FROM (SELECT orderPriority, date_diff('day', od, sd) AS delay FROM (
+        SELECT *, CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                       THEN try_strptime(orderDate, '%m/%d/%Y')::DATE END AS od,
+                  CASE WHEN regexp_full_match(shipDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                       THEN try_strptime(shipDate, '%m/%d/%Y')::DATE END AS sd
+        FROM current_state) s
+      WHERE od IS NOT NULL AND sd IS NOT NULL) d
+GROUP BY orderPriority
+"""

@@ -17,6 +17,7 @@ from ledgerline.operators.rules import (BUILTIN_SALES_RULE, any_fired, apply_rul
                                         load_rule_set, rule_set_names)
 from ledgerline.schema import ORDER_ID_THRESHOLD, TYPED_FIELDS
 from ledgerline.sources import tables
+from ledgerline.plans.records_sql import RECORDS_SQL
 
 OUTPUT = ["msg_id"] + TYPED_FIELDS
 
@@ -212,3 +213,31 @@ def rules_to_fixpoint(spark: SparkSession, data_dir: str, rule_set: str = "order
     rs = load_rule_set(tables.catalog(spark, data_dir), rule_set)
     out = fixpoint(typed(spark, data_dir), rs.rules, max_passes)
     return out.select("msg_id", "total", F.col("passes").cast("int").alias("passes"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# These restate the catalog's 'sales' set as given: orders above the threshold
+# get total = unitCost + totalRevenue + totalCost + totalProfit.
+
+SALES_RULE_TOTALS_SQL = RECORDS_SQL + """
+SELECT msg_id, region, country, itemType, salesChannel, orderPriority, orderDate, orderID, shipDate,
+       unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit,
+       unitCost + totalRevenue + totalCost + totalProfit AS total
+FROM typed WHERE orderID > 897751939
+"""
+
+RULES_APPLY_ALL_SQL = RECORDS_SQL + """
+SELECT msg_id, orderID, orderID > 897751939 AS fired,
+       CASE WHEN orderID > 897751939 THEN unitCost + totalRevenue + totalCost + totalProfit ELSE 0.0 END AS total
+FROM typed
+"""
+
+RULES_BEFORE_AFTER_SQL = RECORDS_SQL + """
+SELECT msg_id, 'before' AS stage, orderID, salesChannel, unitCost, totalRevenue, totalCost, totalProfit,
+       CAST(0.0 AS DOUBLE) AS total
+FROM typed WHERE orderID > 897751939
+UNION ALL
+SELECT msg_id, 'after' AS stage, orderID, salesChannel, unitCost, totalRevenue, totalCost, totalProfit,
+       unitCost + totalRevenue + totalCost + totalProfit AS total
+FROM typed WHERE orderID > 897751939
+"""

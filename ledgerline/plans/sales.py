@@ -18,6 +18,7 @@ from ledgerline.operators.parse import distinct_messages, raw_records, raw_rejec
 from ledgerline.operators.window import add_lags
 from ledgerline.schema import MEASURES
 from ledgerline.sources import tables
+from ledgerline.plans.records_sql import RECORDS_SQL, TYPED_COLUMNS_SQL
 
 PIVOT_KEYS = ["region", "country", "salesChannel", "orderPriority"]
 GROUP_KEYS = ["region", "country", "itemType", "salesChannel", "orderPriority", "year"]
@@ -258,3 +259,58 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
         F.percentile_approx("amount", list(quantiles), accuracy).alias("_v"))
     qs = F.array(*[F.lit(float(x)) for x in quantiles])
     return q.select("itemType", F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CHANNEL_AMOUNT_RECORDS_SQL = RECORDS_SQL + "SELECT msg_id, units, cost, amount FROM amounts"
+
+GROUPED_AMOUNT_ALL_COUNTRIES_SQL = RECORDS_SQL + """
+SELECT region, country, itemType, salesChannel, orderPriority, year, count(*) AS records,
+       sum(amount) AS totalAmount
+FROM amounts WHERE year IS NOT NULL
+GROUP BY region, country, itemType, salesChannel, orderPriority, year
+"""
+
+_HISTORY_SQL = """
+SELECT region, country, itemType, salesChannel, orderPriority, orderDate, totalAmount,
+       CASE WHEN rn > 1 THEN lag(totalAmount, 1) OVER w ELSE 0.0 END AS pre_totalAmount,
+       CASE WHEN rn > 2 THEN lag(totalAmount, 2) OVER w ELSE 0.0 END AS pre_totalAmount_1
+FROM (
+  SELECT *, row_number() OVER w AS rn FROM (
+    SELECT region, country, itemType, salesChannel, orderPriority, year AS orderDate,
+           sum(amount) AS totalAmount
+    FROM amounts WHERE year IS NOT NULL {country_filter}
+    GROUP BY region, country, itemType, salesChannel, orderPriority, year) g
+  WINDOW w AS (PARTITION BY region, country, itemType, orderDate
+               ORDER BY salesChannel COLLATE "C", orderPriority COLLATE "C")
+) h
+WINDOW w AS (PARTITION BY region, country, itemType, orderDate
+             ORDER BY salesChannel COLLATE "C", orderPriority COLLATE "C")
+"""
+
+AMOUNT_HISTORY_ALL_COUNTRIES_SQL = RECORDS_SQL + _HISTORY_SQL.format(country_filter="")
+
+SALES_AMOUNT_HISTORY_SQL = RECORDS_SQL + _HISTORY_SQL.format(country_filter="AND country = 'India'")
+
+AMOUNT_ROLLUP_SQL = RECORDS_SQL + """
+SELECT CAST(3 - grouping(region) - grouping(country) - grouping(itemType) AS INTEGER) AS level,
+       region, country, itemType, count(*) AS records, sum(amount) AS totalAmount
+FROM amounts WHERE year IS NOT NULL
+GROUP BY ROLLUP (region, country, itemType)
+"""
+
+AMOUNT_YEAR_OVER_YEAR_SQL = RECORDS_SQL + """
+, g AS (
+  SELECT region, country, itemType, salesChannel, orderPriority, CAST(year AS INTEGER) AS year,
+         sum(amount) AS totalAmount
+  FROM amounts WHERE regexp_full_match(year, '[0-9]{4}')
+  GROUP BY region, country, itemType, salesChannel, orderPriority, year)
+SELECT a.region, a.country, a.itemType, a.salesChannel, a.orderPriority, a.year, a.totalAmount,
+       b.totalAmount AS prev_amount, a.totalAmount - b.totalAmount AS change,
+       CASE WHEN b.totalAmount IS NOT NULL AND b.totalAmount <> 0 AND a.totalAmount IS NOT NULL
+            THEN (a.totalAmount - b.totalAmount) / b.totalAmount END AS growth
+FROM g a LEFT JOIN g b
+  ON a.region = b.region AND a.country = b.country AND a.itemType = b.itemType
+ AND a.salesChannel = b.salesChannel AND a.orderPriority = b.orderPriority AND b.year = a.year - 1
+"""
