@@ -72,17 +72,18 @@ def feed_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_messages(tables.feed(spark, data_dir))
 
 
-def file_audit(feed: DataFrame) -> DataFrame:
-    """Per file: deliveries, distinct messages, repeats, rejected and loaded messages, send span.
-
-    Two partial-aggregated levels, (file, msg_id) then file: copies of a message
-    share its file, so a message's verdict is decided once at the first level.
-    """
+def message_stats(feed: DataFrame) -> DataFrame:
+    """Per (file, msg_id): deliveries, whether the typed load rejects it, send span.
+    Copies of a message share its file, so its verdict is decided here once."""
     c = parse.classified(feed).select("batch_file", "msg_id", "sent_at",
                                       F.col("reason").isNotNull().alias("bad"))
-    per_msg = c.groupBy("batch_file", "msg_id").agg(
+    return c.groupBy("batch_file", "msg_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"),
         F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+
+
+def file_totals(per_msg: DataFrame) -> DataFrame:
+    """Per file totals from per-message statistics."""
     per_file = per_msg.groupBy("batch_file").agg(
         F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("messages"),
         F.count_if("bad").alias("rejected"),
@@ -92,6 +93,15 @@ def file_audit(feed: DataFrame) -> DataFrame:
         "rejected", (F.col("messages") - F.col("rejected")).alias("loaded"), "first_sent_at", "last_sent_at")
 
 
+def file_audit(feed: DataFrame) -> DataFrame:
+    """Per file: deliveries, distinct messages, repeats, rejected and loaded messages, send span.
+
+    Two partial-aggregated levels, (file, msg_id) then file, so a hot file is
+    reduced on the map side at both levels.
+    """
+    return file_totals(message_stats(feed))
+
+
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: deliveries, messages, repeats, rejects and the span of send times."""
     return file_audit(tables.feed(spark, data_dir))

@@ -38,7 +38,7 @@ def with_amount(raw: DataFrame) -> DataFrame:
         "amount", channel_amount(F.col("units"), F.col("cost"), F.col("salesChannel")))
 
 
-def dated_amounts(feed: DataFrame, country: str | None = None) -> DataFrame:
+def dated_amounts(feed: DataFrame, country: str | None = None, deduplicate: bool = True) -> DataFrame:
     """Distinct dated records with year and amount; optionally one country only.
 
     Filters and the projection run before the msg_id deduplication so the
@@ -50,7 +50,7 @@ def dated_amounts(feed: DataFrame, country: str | None = None) -> DataFrame:
     raw = raw.withColumn("year", tx.year_token("orderDate")).where(F.col("year").isNotNull())
     raw = with_amount(raw).select("msg_id", "region", "country", "itemType", "salesChannel",
                                   "orderPriority", "year", "amount")
-    return distinct_messages(raw)
+    return distinct_messages(raw) if deduplicate else raw
 
 
 def undated_rejects(feed: DataFrame, country: str | None = None) -> DataFrame:
