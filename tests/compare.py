@@ -68,8 +68,14 @@ def _coarse(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x)), _coarse(x)) if x is not None else (True, "", 0) for x in row)
+def _key(v):
+    if v is None:
+        return (1, "", 0)
+    if isinstance(v, tuple):
+        return (0, "tuple", tuple(_key(x) for x in v))
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return (0, "number", _coarse(float(v)))
+    return (0, type(v).__name__, v)
 
 
 def _close(a, b) -> bool:
