@@ -23,16 +23,20 @@ def _col(c: Column | str) -> Column:
 
 def strip_cr(line: Column | str) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    c = _col(line)
+    return F.when(F.endswith(c, F.lit("\r")), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def split_fields(text: Column | str, sep: str = ",") -> Column:
     """Split on every separator, no quoting or trimming, dropping trailing empty fields.
 
     Matches how a plain string split treats a line: `a,b,,` gives two fields.
+    Trailing empty fields are exactly trailing separators, removed by rtrim.
+    `sep` is a single character.
     """
-    trailing = "(" + _escape(sep) + r")+\z"
-    return F.split(F.regexp_replace(_col(text), trailing, ""), _escape(sep), -1)
+    if len(sep) != 1:
+        raise ValueError("separator must be one character")
+    return F.split(F.rtrim(_col(text), F.lit(sep)), _escape(sep), -1)
 
 
 def _escape(sep: str) -> str:
@@ -41,7 +45,7 @@ def _escape(sep: str) -> str:
 
 def is_blank(text: Column | str) -> Column:
     """Empty or only spaces."""
-    return _col(text).rlike(r"\A *\z")
+    return F.rtrim(_col(text)) == F.lit("")
 
 
 def is_integer_text(text: Column | str) -> Column:
@@ -55,6 +59,17 @@ def is_decimal_text(text: Column | str) -> Column:
     return _col(text).rlike(DECIMAL_TEXT)
 
 
+def all_decimal_text(texts: list[Column]) -> Column:
+    """Whether every text is decimal text, with a single regex evaluation.
+
+    The texts are joined with '|', which no decimal text contains: a text
+    holding '|' adds a part and fails the count, so the joined check equals
+    checking each text."""
+    one = r"[+-]?[0-9]+(?:\.[0-9]+)?"
+    pattern = r"\A" + r"\|".join([one] * len(texts)) + r"\z"
+    return F.concat_ws("|", *texts).rlike(pattern)
+
+
 def strict_long(text: Column | str) -> Column:
     """The integer value of checked integer text, else NULL."""
     c = _col(text)

@@ -21,10 +21,15 @@ REJECT_REASONS = ["null", "blank", "fields", "order_id", "number"]
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """Keep one row per msg_id. Copies of a message are identical rows, so any
-    copy will do; this is a hash aggregate with a map-side partial step, so a
-    message delivered many times collapses before the shuffle."""
-    return df.dropDuplicates(["msg_id"])
+    """Keep one row per msg_id.
+
+    Copies of a message are identical rows, and every column here is a
+    deterministic function of the row, so distinct rows are distinct messages.
+    `distinct` is a hash aggregate on the kept columns with a map-side partial
+    step: a message delivered many times collapses before the shuffle, and no
+    sort is needed (unlike keeping the first of each msg_id's string columns).
+    """
+    return df.distinct()
 
 
 def with_fields(feed: DataFrame) -> DataFrame:
@@ -39,9 +44,7 @@ def reject_reason(line: Column, fields: Column) -> Column:
     def field(name: str) -> Column:
         return fields.getItem(RAW_FIELDS.index(name))
 
-    bad_number = F.lit(False)
-    for m in MEASURES:
-        bad_number = bad_number | ~tx.is_decimal_text(field(m))
+    bad_number = ~tx.all_decimal_text([field(m) for m in MEASURES])
     return (
         F.when(line.isNull(), F.lit("null"))
         .when(tx.is_blank(body), F.lit("blank"))
@@ -55,32 +58,48 @@ def _field_columns(fields: Column) -> list[Column]:
     return [fields.getItem(i).alias(name) for i, name in enumerate(RAW_FIELDS)]
 
 
+def keep_where(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows meeting `condition`, projected to `columns`, in one generator step.
+
+    A plain filter over the split fields would be pushed below the projection
+    that splits the line, and the split would then run once per field the
+    condition reads. Emitting a one-element array only for passing rows keeps
+    the split to one evaluation per line.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def raw_records(feed: DataFrame, keep: tuple[str, ...] = ("msg_id", "batch_file", "sent_at")) -> DataFrame:
     """Lines with at least 14 fields, as 14 text columns. Extra fields are ignored.
 
     Not deduplicated: see `distinct_messages`.
     """
-    f = with_fields(feed.where(F.col("line").isNotNull()))
-    f = f.where(F.size("_fields") >= N_FIELDS)
-    return f.select(*keep, *_field_columns(F.col("_fields")))
+    f = with_fields(feed)
+    ok = F.col("line").isNotNull() & (F.size("_fields") >= N_FIELDS)
+    return keep_where(f, ok, [F.col(k) for k in keep] + _field_columns(F.col("_fields")))
 
 
 def raw_rejects(feed: DataFrame) -> DataFrame:
     """Messages that cannot be split into 14 fields (NULL, empty or short lines)."""
     f = with_fields(feed)
-    return f.where(F.col("line").isNull() | (F.size("_fields") < N_FIELDS)).drop("_fields")
+    bad = F.col("line").isNull() | (F.size("_fields") < N_FIELDS)
+    return keep_where(f, bad, [F.col(c) for c in feed.columns])
 
 
 def typed_columns(raw: DataFrame) -> list[Column]:
     """Typed record columns from raw text columns (checks already applied)."""
+    return _typed([F.col(name) for name in RAW_FIELDS])
+
+
+def _typed(fields: list[Column]) -> list[Column]:
     out = []
-    for name in RAW_FIELDS:
+    for name, c in zip(RAW_FIELDS, fields):
         if name == "orderID":
-            out.append(F.col(name).try_cast("bigint").alias(name))
+            out.append(c.try_cast("bigint").alias(name))
         elif name in MEASURES:
-            out.append(F.col(name).try_cast("double").alias(name))
+            out.append(c.try_cast("double").alias(name))
         else:
-            out.append(F.col(name))
+            out.append(c.alias(name))
     return out + [F.lit(0.0).alias("total")]
 
 
@@ -92,12 +111,14 @@ def classified(feed: DataFrame) -> DataFrame:
 
 def typed_records(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Typed sales records of every line that passes the checks. Not deduplicated."""
-    c = classified(feed).where(F.col("reason").isNull())
-    raw = c.select(*keep, *_field_columns(F.col("_fields")))
-    return raw.select(*keep, *typed_columns(raw))
+    f = with_fields(feed)
+    ok = reject_reason(F.col("line"), F.col("_fields")).isNull()
+    fields = [F.col("_fields").getItem(i) for i in range(N_FIELDS)]
+    return keep_where(f, ok, [F.col(k) for k in keep] + _typed(fields))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Messages the typed load rejects, with the first failing check. Not deduplicated."""
-    c = classified(feed).where(F.col("reason").isNotNull())
-    return c.select("msg_id", "batch_file", "reason", "line")
+    c = classified(feed)
+    return keep_where(c, F.col("reason").isNotNull(),
+                      [F.col("msg_id"), F.col("batch_file"), F.col("reason"), F.col("line")])

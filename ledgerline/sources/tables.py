@@ -21,14 +21,27 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan by `key` when it yields fewer splits than the
+    cluster has cores (a few large files, or one Parquet row group), so the
+    per-line work runs in parallel. Jobs later deduplicate or group by this
+    key, and that step reuses the partitioning instead of shuffling again.
+    A scan of many files already has enough splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Delivered sales messages: msg_id, batch_file, sent_at, line."""
-    return _read(spark, path, FEED_SCHEMA)
+    return spread(_read(spark, path, FEED_SCHEMA), "msg_id")
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """Wide-column cell versions: row_key, family, qualifier, version, kind, value."""
-    return _read(spark, path, CELLS_SCHEMA)
+    return spread(_read(spark, path, CELLS_SCHEMA), "row_key")
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
