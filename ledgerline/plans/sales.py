@@ -314,3 +314,43 @@ FROM g a LEFT JOIN g b
   ON a.region = b.region AND a.country = b.country AND a.itemType = b.itemType
  AND a.salesChannel = b.salesChannel AND a.orderPriority = b.orderPriority AND b.year = a.year - 1
 """
+
+
+# ---------------------------------------------------------------- file-to-file jobs
+
+def run_pivot_job(spark: SparkSession, feed_path: str, output_dir: str, quarantine_dir: str,
+                  country: str | None = FOCUS_COUNTRY) -> list[str]:
+    """Write the item pivot as headered CSV (one column per item type) to
+    `output_dir`, then the amount history as CSV under `output_dir/pre-data`,
+    and the lines left out (too few fields, undated) to `quarantine_dir`.
+
+    The parent folder is written first so the history subfolder survives.
+    Returns the item columns written.
+    """
+    from ledgerline.sinks.files import write_csv_child, write_pivot_csv
+
+    feed = tables.read_feed(spark, feed_path)
+    dated = dated_amounts(feed, country).persist()
+    try:
+        items = write_pivot_csv(item_pivot(dated), PIVOT_KEYS, "amounts", output_dir)
+        write_csv_child(amount_history(dated), output_dir, "pre-data")
+    finally:
+        dated.unpersist()
+    undated_rejects(feed, country).write.mode("errorifexists").parquet(quarantine_dir)
+    return items
+
+
+def run_measure_history_job(spark: SparkSession, feed_path: str, output_dir: str, quarantine_dir: str,
+                            country: str | None = FOCUS_COUNTRY) -> None:
+    """Write the measure history as CSV with both arrays as JSON text (NULL
+    arrays as empty fields), and quarantine lines whose measures are not numbers."""
+    from ledgerline.sinks.files import arrays_as_json, write_csv
+
+    feed = tables.read_feed(spark, feed_path)
+    write_csv(arrays_as_json(measure_history(measure_records(feed, country))), output_dir)
+    raw = raw_records(feed, keep=("msg_id", "batch_file", "line"))
+    if country is not None:
+        raw = raw.where(F.col("country") == F.lit(country))
+    ok = tx.all_decimal_text([F.col(m) for m in MEASURES])
+    bad = raw.where(~ok).select("msg_id", "batch_file", F.lit("number").alias("reason"), "line")
+    distinct_messages(bad).write.mode("errorifexists").parquet(quarantine_dir)
