@@ -33,11 +33,13 @@ def pivot_map(df: DataFrame, keys: list[str], pivot: str, value: str,
     by the number of distinct pivot values, and checked against the pivot limit.
     """
     sums = df.groupBy(*keys, pivot).agg(F.sum(value).alias("_v"))
-    values = sums.select(pivot).distinct().limit(MAX_PIVOT_VALUES + 1)
-    all_keys = values.select(
-        F.when(F.count(F.lit(1)) <= MAX_PIVOT_VALUES, F.sort_array(F.collect_list(pivot)))
-        .otherwise(F.raise_error(F.lit(f"more than {MAX_PIVOT_VALUES} pivot values")))
-    ).scalar()
+    # Read the key list off the summed aggregate itself (counting its sums keeps
+    # the plan identical), so the subquery reuses that aggregate's shuffle
+    # instead of parsing the input a second time.
+    found = F.sort_array(F.collect_set(pivot))
+    checked = (F.when(F.size(found) <= MAX_PIVOT_VALUES, found)
+               .otherwise(F.raise_error(F.lit(f"more than {MAX_PIVOT_VALUES} pivot values"))))
+    all_keys = sums.select(F.struct(checked.alias("k"), F.count("_v").alias("n"))).scalar().getField("k")
     per_row = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(pivot, "_v"))).alias("_m"))
     filled = F.map_from_arrays(F.col("_k"), F.transform("_k", lambda k: F.try_element_at("_m", k)))
     return per_row.withColumn("_k", F.coalesce(all_keys, F.array().cast("array<string>"))) \
