@@ -150,6 +150,31 @@ def local_problems(spark: SparkSession, rows) -> list[str]:
     return problems
 
 
+def load_latest_rule_sets(catalog: DataFrame, validate: bool = True) -> list[RuleSet]:
+    """Every rule set at its highest version, from a single read of the catalog
+    (bounded by MAX_RULES rows: the catalog is code, not data)."""
+    rows = catalog.select("rule_set", "version", "position", "name", "condition", "assignments",
+                          "enabled").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise RuleCatalogError(f"catalog has more than {MAX_RULES} rules")
+    top: dict[str, int] = {}
+    for r in rows:
+        top[r["rule_set"]] = max(top.get(r["rule_set"], r["version"]), r["version"])
+    out = []
+    for name in sorted(top):
+        chosen = [r for r in rows if r["rule_set"] == name and r["version"] == top[name]]
+        if validate:
+            bad = sorted(set(local_problems(catalog.sparkSession, chosen)))
+            if bad:
+                raise RuleCatalogError(f"rule set {name!r} version {top[name]} has problems: {bad}")
+        picked = sorted((r for r in chosen if r["enabled"]), key=lambda r: r["position"])
+        out.append(RuleSet(name=name, version=top[name], rules=[
+            Rule(name=r["name"], condition=r["condition"],
+                 assignments=tuple((a["target"], a["expression"]) for a in r["assignments"]),
+                 position=r["position"]) for r in picked]))
+    return out
+
+
 def rule_set_names(catalog: DataFrame) -> list[str]:
     """Distinct rule set names, exact text (small: bounded by the catalog)."""
     return sorted(r[0] for r in catalog.select("rule_set").distinct().limit(MAX_RULES + 1).collect())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import parse
 from ledgerline.operators.rule_check import catalog_problems
 from ledgerline.operators.rules import (BUILTIN_SALES_RULE, any_fired, apply_rules, check_expression,
-                                        load_rule_set, rule_set_names)
+                                        load_latest_rule_sets, load_rule_set)
 from ledgerline.schema import ORDER_ID_THRESHOLD, TYPED_FIELDS
 from ledgerline.sources import tables
 from ledgerline.plans.records_sql import RECORDS_SQL
@@ -164,9 +164,7 @@ def rule_set_version_diff(spark: SparkSession, data_dir: str, rule_set: str = "c
 def rule_what_if_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule set (highest version) and region: records, records where a rule
     fired and the summed total. All sets run over one scan and one aggregate."""
-    cat = tables.catalog(spark, data_dir)
-    names = rule_set_names(cat)
-    sets = [load_rule_set(cat, n) for n in names]
+    sets = load_latest_rule_sets(tables.catalog(spark, data_dir))
     if not sets:
         return spark.createDataFrame([], "rule_set string, region string, records bigint, "
                                          "fired_records bigint, total_sum double")
