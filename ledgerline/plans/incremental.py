@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ledgerline.operators import parse
 from ledgerline.operators.latest import latest_by
 from ledgerline.plans.orders import PAYLOAD
+from ledgerline.plans.records_sql import RECORDS_SQL
 from ledgerline.schema import TYPED_SCHEMA
 from ledgerline.session import new_work_dir
 from ledgerline.sinks.commit_log import CommitLog
@@ -153,3 +154,18 @@ def export_changed_rows(spark: SparkSession, cells_path: str, output_dir: str, s
     text.write.mode("errorifexists").text(os.path.join(output_dir, f"since={since}"))
     log.write(spark, log.last_seq(spark) + 1, {}, items=spark.createDataFrame([(str(newest),)], "item string"))
     return int(newest)
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# After every file is loaded, the tables equal the batch results.
+
+FEED_LOAD_INCREMENTAL_SQL = RECORDS_SQL + """
+SELECT msg_id, batch_file, region, country, itemType, salesChannel, orderPriority, orderDate, orderID,
+       shipDate, unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit, total
+FROM typed
+"""
+
+ORDER_MERGE_INCREMENTAL_SQL = RECORDS_SQL + """
+SELECT orderID, msg_id, sent_at, region, country, itemType, salesChannel, orderPriority,
+       orderDate, shipDate, unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit
+FROM current_state
+"""

@@ -239,3 +239,23 @@ SELECT msg_id, 'after' AS stage, orderID, salesChannel, unitCost, totalRevenue,
        unitCost + totalRevenue + totalCost + totalProfit AS total
 FROM typed WHERE orderID > 897751939
 """
+
+RULES_FROM_CATALOG_SQL = RECORDS_SQL + """
+SELECT msg_id, region, country, itemType, salesChannel, orderPriority, orderDate, orderID, shipDate,
+       unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit,
+       CASE WHEN orderID > 897751939 THEN unitCost + totalRevenue + totalCost + totalProfit ELSE 0.0 END AS total
+FROM typed
+"""
+
+# The 'channel_discount' set as given: version 1 takes 2% off Online revenue,
+# version 2 takes 3% and zeroes orders under 10 in revenue.
+RULE_SET_VERSION_DIFF_SQL = RECORDS_SQL + """
+SELECT msg_id, orderID, total_a, total_b FROM (
+  SELECT msg_id, orderID,
+         CASE WHEN salesChannel = 'Online' THEN totalRevenue - totalRevenue * 2 / 100 ELSE totalRevenue END AS total_a,
+         CASE WHEN totalRevenue < 10 THEN 0.0
+              WHEN salesChannel = 'Online' THEN totalRevenue - totalRevenue * 3 / 100
+              ELSE totalRevenue END AS total_b
+  FROM typed) t
+WHERE total_a IS DISTINCT FROM total_b
+"""

@@ -358,3 +358,15 @@ def run_measure_history_job(spark: SparkSession, feed_path: str, output_dir: str
     ok = tx.all_decimal_text([F.col(m) for m in MEASURES])
     bad = raw.where(~ok).select("msg_id", "batch_file", F.lit("number").alias("reason"), "line")
     distinct_messages(bad).write.mode("errorifexists").parquet(quarantine_dir)
+
+AMOUNT_FORECAST_NEXT_YEAR_SQL = RECORDS_SQL + """
+SELECT region, country, itemType, CAST(count(*) AS INTEGER) AS years, max(year) AS last_year,
+       regr_slope(amount, year) AS slope,
+       regr_intercept(amount, year) + regr_slope(amount, year) * (max(year) + 1) AS forecast
+FROM (SELECT region, country, itemType, CAST(year AS INTEGER) AS year, sum(amount) AS amount
+      FROM amounts WHERE regexp_full_match(year, '[0-9]{4}')
+      GROUP BY region, country, itemType, CAST(year AS INTEGER)) y
+WHERE amount IS NOT NULL
+GROUP BY region, country, itemType
+HAVING count(*) >= 3
+"""

@@ -30,7 +30,10 @@ from ledgerline.operators.aggregate import pivot_map
 from ledgerline.operators.latest import latest_by
 from ledgerline.operators.rules import apply_rules, load_rule_set
 from ledgerline.plans import feed as feed_plans
+from ledgerline.plans import orders as orders_plans
+from ledgerline.plans import rules as rules_plans
 from ledgerline.plans import sales as sales_plans
+from ledgerline.plans import wide_column as wide_column_plans
 from ledgerline.plans.orders import PAYLOAD, STATE_COLUMNS
 from ledgerline.plans.rules import OUTPUT as RULE_OUTPUT
 from ledgerline.plans.rules import above_threshold
@@ -290,3 +293,14 @@ def stream_file_audit(spark: SparkSession, data_dir: str, root: str | None = Non
     log = run_to_end(per_msg, root, lambda b: {"messages": b}, mode="update")
     current = latest(log, spark, "messages", MSG_STATS_SCHEMA, ["batch_file", "msg_id"])
     return feed_plans.file_totals(current)
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Once the whole table has arrived, each stream's table equals a batch result.
+
+STREAM_PARSE_QUARANTINE_SQL = feed_plans.FEED_PARSE_TYPED_SQL
+STREAM_ORDER_UPSERT_SQL = orders_plans.ORDER_CURRENT_STATE_SQL
+STREAM_RULE_TOTALS_SQL = rules_plans.SALES_RULE_TOTALS_SQL
+STREAM_AMOUNT_BY_YEAR_SQL = sales_plans.GROUPED_AMOUNT_ALL_COUNTRIES_SQL
+STREAM_LATE_MESSAGE_ALERTS_SQL = feed_plans.LATE_MESSAGES_SQL
+STREAM_CELLS_LATEST_SQL = wide_column_plans.WIDE_COLUMN_LATEST_CELLS_SQL
+STREAM_FILE_AUDIT_SQL = feed_plans.FEED_FILE_AUDIT_SQL
