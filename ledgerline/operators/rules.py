@@ -68,15 +68,17 @@ def fire_flags(rules: list[Rule], prefix: str = "") -> dict[str, Column]:
 
 
 def apply_rules(df: DataFrame, rules: list[Rule], keep_flags: bool = False,
-                prefix: str = "") -> DataFrame:
+                prefix: str = "", extra: dict[str, Column] | None = None) -> DataFrame:
     """Apply rules in order to every row; one row out per row in.
 
     Conditions are evaluated in one projection over the input, then each rule's
     assignments become one `withColumns` step. Catalyst collapses the steps into
-    a single Project inside one whole-stage-codegen span.
+    a single Project inside one whole-stage-codegen span. `extra` columns are
+    added in the same projection as the conditions.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
-    out = df.withColumns(fire_flags(rules, prefix)) if rules else df
+    first = {**(extra or {}), **(fire_flags(rules, prefix) if rules else {})}
+    out = df.withColumns(first) if first else df
     for i, r in enumerate(rules):
         for target, _ in r.assignments:
             if target not in types:
@@ -109,19 +111,19 @@ def load_rule_set(catalog: DataFrame, rule_set: str, version: int | None = None,
 
     Only the chosen set's rows reach the driver; they are the code to run.
     """
-    rows = catalog.where(F.col("rule_set") == F.lit(rule_set))
+    # one read of the named set's rows (all versions; bounded like any rule set)
+    rows = (catalog.where(F.col("rule_set") == F.lit(rule_set))
+            .select("version", "position", "name", "condition", "assignments", "enabled")
+            .limit(MAX_RULES + 1).collect())
+    if len(rows) > MAX_RULES:
+        raise RuleCatalogError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+    if not rows:
+        raise RuleCatalogError(f"unknown rule set {rule_set!r}")
     if version is None:
-        top = rows.agg(F.max("version").alias("v")).first()
-        if top is None or top["v"] is None:
-            raise RuleCatalogError(f"unknown rule set {rule_set!r}")
-        version = int(top["v"])
-    chosen = (rows.where(F.col("version") == F.lit(version))
-              .select("position", "name", "condition", "assignments", "enabled")
-              .limit(MAX_RULES + 1).collect())
+        version = max(r["version"] for r in rows)
+    chosen = [r for r in rows if r["version"] == version]
     if not chosen:
         raise RuleCatalogError(f"unknown version {version} of rule set {rule_set!r}")
-    if len(chosen) > MAX_RULES:
-        raise RuleCatalogError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     if validate:
         bad = sorted(set(local_problems(catalog.sparkSession, chosen)))
         if bad:

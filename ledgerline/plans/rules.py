@@ -190,18 +190,20 @@ def fixpoint(records: DataFrame, rules, max_passes: int = 10) -> DataFrame:
     A pass that leaves a record unchanged would leave it unchanged forever (the
     pass is a function of the record), so running all passes and counting the
     ones that changed something equals stopping at the first quiet pass.
-    Each pass is a projection; the whole loop is one narrow stage.
+    Only columns some rule assigns can change, so only those are compared.
+    Each pass is a few projections; the whole loop is one narrow stage.
     """
-    cols = [c for c in records.columns if c != "msg_id"]
+    targets = sorted({t for r in rules for t, _ in r.assignments})
     x = records.withColumn("passes", F.lit(0))
+    if not targets:
+        return x
     for _ in range(max_passes):
-        prev = F.struct(*[F.col(c) for c in cols])
-        x = x.withColumn("_prev", prev)
-        x = apply_rules(x, rules)
+        x = apply_rules(x, rules, keep_flags=True, extra={"_prev": F.struct(*[F.col(c) for c in targets])})
         same = F.lit(True)
-        for c in cols:
+        for c in targets:
             same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-        x = x.withColumn("passes", F.col("passes") + F.when(same, 0).otherwise(1)).drop("_prev")
+        x = x.select(*[c for c in x.columns if c not in ("_prev", "passes") and not c.startswith("__fire_")],
+                     (F.col("passes") + F.when(same, 0).otherwise(1)).alias("passes"))
     return x
 
 
