@@ -182,10 +182,21 @@ def rule_set_names(catalog: DataFrame) -> list[str]:
     return sorted(r[0] for r in catalog.select("rule_set").distinct().limit(MAX_RULES + 1).collect())
 
 
+_PROBES: dict[tuple[int, str], DataFrame] = {}
+
+
+def _probe(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of `schema` to analyze expressions against (no job runs)."""
+    key = (id(spark), schema.json())
+    if key not in _PROBES:
+        _PROBES[key] = spark.createDataFrame([], schema)
+    return _PROBES[key]
+
+
 def check_expression(spark: SparkSession, text: str, want_boolean: bool,
                      schema: T.StructType = TYPED_SCHEMA) -> bool:
     """Whether `text` parses and resolves over `schema` (and is boolean if asked)."""
-    probe = spark.createDataFrame([], schema)
+    probe = _probe(spark, schema)
     try:
         dt = probe.select(F.expr(text).alias("x")).schema["x"].dataType
     except Exception:

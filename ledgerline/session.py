@@ -9,13 +9,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects. ANSI mode makes strict conversions raise instead of
 # silently producing NULL; adaptive execution coalesces small shuffle partitions
-# and splits skewed ones at run time.
+# and splits skewed ones at run time. Streaming state (msg_id deduplication,
+# running aggregates) lives in RocksDB, on local disk with changelog
+# checkpoints, so it can outgrow executor memory.
 JOB_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
