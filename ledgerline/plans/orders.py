@@ -213,3 +213,18 @@ FROM (SELECT orderPriority, date_diff('day', od, sd) AS delay FROM (
       WHERE od IS NOT NULL AND sd IS NOT NULL) d
 GROUP BY orderPriority
 """
+
+
+def run_orders_to_cells_job(spark: SparkSession, feed_path: str, store_path: str) -> None:
+    """Upsert the current order states into a cell store folder as put cells.
+
+    The store is versioned: a put with a newer version supersedes older ones,
+    so appending is an upsert. Running the job again appends identical rows,
+    which the store counts once.
+    """
+    f = tables.read_feed(spark, feed_path)
+    state = current_state(parse.distinct_messages(parse.typed_records(f, keep=("msg_id", "sent_at"))))
+    cells = to_cells(state).select(
+        F.unhex("row_key_hex").alias("row_key"), "family", "qualifier", "version",
+        F.lit("put").alias("kind"), F.unhex("value_hex").alias("value"))
+    cells.write.mode("append").parquet(store_path)

@@ -49,3 +49,14 @@ def test_rule_job_and_export_job(spark, scratch_dir):
     wide_column.run_export_job(spark, tables.table_path(small(), "order_cells"), os.path.join(scratch_dir, "dump"))
     lines = sorted(r[0] for r in spark.read.text(os.path.join(scratch_dir, "dump")).collect())
     assert lines == sorted(r["line"] for r in wide_column.wide_column_export(spark, small()).collect())
+
+
+def test_orders_upserted_into_cell_store_read_back_live(spark, scratch_dir):
+    from ledgerline.plans import orders
+
+    store = os.path.join(scratch_dir, "store")
+    feed_path = tables.table_path(small(), "sales_feed")
+    orders.run_orders_to_cells_job(spark, feed_path, store)
+    orders.run_orders_to_cells_job(spark, feed_path, store)  # a second run changes nothing
+    live = wide_column.cl.as_hex(wide_column.cl.live_cells(tables.read_cells(spark, store)))
+    assert_rows_equal(spark_rows(live), spark_rows(orders.orders_to_wide_column(spark, small())))
