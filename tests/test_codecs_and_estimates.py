@@ -215,3 +215,18 @@ def test_decode_check_flags_bad_bytes(spark):
         "row_key binary, family string, qualifier string, version long, kind string, value binary")
     got = {(r["qualifier"], r["problem"]) for r in wide_column.decode_problems(wide_column.cl.live_cells(cells)).collect()}
     assert got == {("units", "length"), ("country", "utf8"), ("q", "family")}
+
+
+def test_sampled_heavy_hitters_within_bounds(spark):
+    """At a 30% rate the estimates still meet the reporting bounds on sf0.1-sized input."""
+    raw = feed.parse.raw_records(tables.feed(spark, d("sf0.1")), keep=("msg_id",)).select("msg_id", "country")
+    got = {r["country"]: r["est_messages"] for r in orders.heavy_hitters(raw, "country", "msg_id", 0.045, 0.3).collect()}
+    counts = {r["country"]: r["n"] for r in raw.distinct().groupBy("country").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n = sum(counts.values())
+    for c, k in counts.items():
+        if k >= 0.05 * n:
+            assert c in got
+        if k < 0.04 * n:
+            assert c not in got
+    for c, est in got.items():
+        assert abs(est - counts[c]) <= 0.005 * n
