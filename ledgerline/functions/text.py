@@ -70,16 +70,6 @@ def all_decimal_text(texts: list[Column]) -> Column:
     return F.concat_ws("|", *texts).rlike(pattern)
 
 
-def strict_long(text: Column | str) -> Column:
-    """The integer value of checked integer text, else NULL."""
-    c = _col(text)
-    return F.when(c.rlike(INTEGER_TEXT), c.try_cast("bigint"))
-
-
-def strict_double(text: Column | str) -> Column:
-    """The value of checked decimal text, else NULL."""
-    c = _col(text)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
 
 
 def lenient_long(text: Column | str) -> Column:

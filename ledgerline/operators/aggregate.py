@@ -14,14 +14,6 @@ from pyspark.sql import functions as F
 MAX_PIVOT_VALUES = 10_000
 
 
-def grouped_sum(df: DataFrame, keys: list[str], value: str, out: str | None = None,
-                count_as: str | None = None) -> DataFrame:
-    """Sum `value` per group, NULL when every value is NULL; optionally count rows."""
-    aggs = [F.sum(value).alias(out or value)]
-    if count_as:
-        aggs.insert(0, F.count(F.lit(1)).alias(count_as))
-    return df.groupBy(*keys).agg(*aggs)
-
 
 def pivot_map(df: DataFrame, keys: list[str], pivot: str, value: str,
               out: str = "amounts") -> DataFrame:

@@ -86,10 +86,6 @@ def raw_rejects(feed: DataFrame) -> DataFrame:
     return keep_where(f, bad, [F.col(c) for c in feed.columns])
 
 
-def typed_columns(raw: DataFrame) -> list[Column]:
-    """Typed record columns from raw text columns (checks already applied)."""
-    return _typed([F.col(name) for name in RAW_FIELDS])
-
 
 def _typed(fields: list[Column]) -> list[Column]:
     out = []

@@ -177,10 +177,6 @@ def load_latest_rule_sets(catalog: DataFrame, validate: bool = True) -> list[Rul
     return out
 
 
-def rule_set_names(catalog: DataFrame) -> list[str]:
-    """Distinct rule set names, exact text (small: bounded by the catalog)."""
-    return sorted(r[0] for r in catalog.select("rule_set").distinct().limit(MAX_RULES + 1).collect())
-
 
 _PROBES: dict[tuple[int, str], DataFrame] = {}
 

@@ -39,12 +39,6 @@ def rules_from_catalog(spark: SparkSession, data_dir: str, rule_set: str = "sale
     return apply_rules(typed(spark, data_dir), rs.rules).select(*OUTPUT)
 
 
-def rule_totals(records: DataFrame, rules) -> DataFrame:
-    """Records above the order threshold after the rules. The threshold filter
-    reads orderID, which rules may not move past it, so it is applied first and
-    Catalyst pushes it below the rule projection."""
-    return apply_rules(above_threshold(records), rules)
-
 
 def sales_rule_totals(spark: SparkSession, data_dir: str, rule_set: str = "sales") -> DataFrame:
     """The named rule set on every typed record; orders above the threshold with their total."""

@@ -42,8 +42,3 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
     """Array columns encoded as JSON text (NULL stays NULL), since CSV cannot hold arrays."""
     return df.select(*[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
                        else F.col(f.name) for f in df.schema.fields])
-
-
-def write_text(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
-    """One text line per row."""
-    df.select(F.col(column).cast("string")).write.mode(mode).text(path)

@@ -60,3 +60,42 @@ def test_orders_upserted_into_cell_store_read_back_live(spark, scratch_dir):
     orders.run_orders_to_cells_job(spark, feed_path, store)  # a second run changes nothing
     live = wide_column.cl.as_hex(wide_column.cl.live_cells(tables.read_cells(spark, store)))
     assert_rows_equal(spark_rows(live), spark_rows(orders.orders_to_wide_column(spark, small())))
+
+
+def test_text_files_load_like_the_feed(spark, scratch_dir):
+    from ledgerline.operators import parse
+
+    # the feed's lines written as headerless text files, as the reference jobs read them
+    f = tables.read_feed(spark, tables.table_path(small(), "sales_feed")).where(F.col("line").isNotNull())
+    lines = f.select("line").distinct()
+    text_dir = os.path.join(scratch_dir, "text")
+    lines.write.text(text_dir)
+    from_text = parse.typed_records(tables.read_sales_text(spark, text_dir)).drop("msg_id")
+    from_feed = parse.typed_records(lines.withColumn("msg_id", F.lit(0))
+                                    .withColumn("batch_file", F.lit("x"))
+                                    .withColumn("sent_at", F.lit(None).cast("timestamp"))).drop("msg_id")
+    assert_rows_equal(spark_rows(from_text), spark_rows(from_feed))
+
+
+def test_batch_load_writes_typed_and_quarantine(spark, scratch_dir):
+    from ledgerline.plans import feed
+
+    typed_out, bad_out = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "bad")
+    feed.load_feed(spark, tables.table_path(small(), "sales_feed"), typed_out, bad_out)
+    assert_rows_equal(spark_rows(spark.read.parquet(typed_out).drop("batch_file", "sent_at")),
+                      spark_rows(feed.feed_parse_typed(spark, small())))
+    assert_rows_equal(spark_rows(spark.read.parquet(bad_out)), spark_rows(feed.feed_line_quarantine(spark, small())))
+
+
+def test_export_since_last_run(spark, scratch_dir):
+    from ledgerline.plans import incremental
+
+    cells_path = tables.table_path(small(), "order_cells")
+    out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
+    newest = incremental.export_changed_rows(spark, cells_path, out, state)
+    assert newest == tables.read_cells(spark, cells_path).agg(F.max("version")).first()[0]
+    first = spark.read.text(os.path.join(out, "since=-1")).count()
+    assert first == wide_column.export_lines(tables.read_cells(spark, cells_path)).count()
+    # nothing new: the second run exports nothing and keeps the mark
+    assert incremental.export_changed_rows(spark, cells_path, out, state) == newest
+    assert sorted(os.listdir(out)) == ["since=-1"]
