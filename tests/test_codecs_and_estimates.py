@@ -230,3 +230,45 @@ def test_sampled_heavy_hitters_within_bounds(spark):
             assert c not in got
     for c, est in got.items():
         assert abs(est - counts[c]) <= 0.005 * n
+
+
+def test_wide_column_rule_totals_brute_force(spark):
+    got = {r["row_key_hex"]: r["total"] for r in wide_column.wide_column_rule_totals(spark, d("sf0.001")).collect()}
+    want = {}
+    for r in wide_column.wide_column_to_records(spark, d("sf0.001")).collect():
+        if r["orderID"] is not None and r["orderID"] > 897751939:
+            parts = [r["unit_cost"], r["revenue"], r["cost"], r["profit"]]
+            want[r["row_key_hex"]] = None if any(p is None for p in parts) else \
+                ((parts[0] + parts[1]) + parts[2]) + parts[3]
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or got[k] == v or (math.isnan(v) and math.isnan(got[k]))
+
+
+def test_measure_deltas_brute_force(spark):
+    for r in sales.measure_deltas(spark, d("sf0.001")).collect():
+        if r["pre_measures"] is None:
+            assert r["deltas"] is None
+        else:
+            assert r["deltas"] == [a - b for a, b in zip(r["measures"], r["pre_measures"])]
+
+
+def test_all_country_pivot_equals_grouped_sums(spark):
+    pivot = sales.item_pivot_all_countries(spark, d("sf0.001")).collect()
+    grouped = sales.grouped_amount_all_countries(spark, d("sf0.001")).collect()
+    items = sorted({g["itemType"] for g in grouped})
+    sums = {}
+    for g in grouped:
+        k = (g["region"], g["country"], g["salesChannel"], g["orderPriority"])
+        cell = sums.setdefault(k, {})
+        if g["totalAmount"] is not None:
+            cell[g["itemType"]] = cell.get(g["itemType"], 0.0) + g["totalAmount"]
+        else:
+            cell.setdefault(g["itemType"], None)
+    assert len(pivot) == len(sums)
+    for r in pivot:
+        k = (r["region"], r["country"], r["salesChannel"], r["orderPriority"])
+        assert sorted(r["amounts"]) == items
+        for item in items:
+            want, got = sums[k].get(item), r["amounts"][item]
+            assert (want is None and got is None) or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
