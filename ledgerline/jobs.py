@@ -30,6 +30,7 @@ JOBS = {
     "late_messages": feed.late_messages,
     "revenue_consistency_check": feed.revenue_consistency_check,
     "country_name_variants": feed.country_name_variants,
+    "quarantine_reasons_by_file": feed.quarantine_reasons_by_file,
     # sales analytics
     "channel_amount_records": sales.channel_amount_records,
     "grouped_amount_all_countries": sales.grouped_amount_all_countries,

@@ -67,6 +67,18 @@ def dedup_messages(feed: DataFrame) -> DataFrame:
         F.first("line").alias("line"), F.count(F.lit(1)).alias("deliveries"))
 
 
+def quarantine_reasons(feed: DataFrame) -> DataFrame:
+    """Rejected messages per file and reason. Copies of a message share its file
+    and reason, so distinct (file, reason, msg_id) counts each message once."""
+    q = parse.quarantine(feed).select("batch_file", "reason", "msg_id").distinct()
+    return q.groupBy("batch_file", "reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def quarantine_reasons_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each delivered file the typed load rejects, per reason."""
+    return quarantine_reasons(tables.feed(spark, data_dir))
+
+
 def feed_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries collapsed to one row per message, with how often it arrived."""
     return dedup_messages(tables.feed(spark, data_dir))
@@ -230,3 +242,6 @@ SELECT canonical, variant, messages FROM (
     FROM raw GROUP BY country) v) w
 WHERE spellings >= 2
 """
+
+QUARANTINE_REASONS_BY_FILE_SQL = "SELECT batch_file, reason, count(*) AS messages FROM (" + \
+    FEED_LINE_QUARANTINE_SQL + ") q GROUP BY batch_file, reason"
