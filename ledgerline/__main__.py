@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     pivot.add_argument("output")
     pivot.add_argument("quarantine")
     pivot.add_argument("--country", default="India")
+    pivot.add_argument("--all-countries", action="store_true", help="pivot every country")
     pivot.add_argument("--master", default=None)
     export = sub.add_parser("export", help="dump the cell store as text lines")
     export.add_argument("cells_path")
@@ -74,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
         elif args.cmd == "pivot":
             from ledgerline.plans.sales import run_pivot_job
 
-            run_pivot_job(spark, args.feed_path, args.output, args.quarantine, args.country)
+            country = None if args.all_countries else args.country
+            run_pivot_job(spark, args.feed_path, args.output, args.quarantine, country)
         elif args.cmd == "export":
             from ledgerline.plans.wide_column import run_export_job
 

@@ -48,14 +48,21 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_feed(spark: SparkSession, feed_path: str, typed_path: str, quarantine_path: str,
-              raw_path: str | None = None, mode: str = "errorifexists") -> None:
-    """Batch load: write typed records and quarantined messages as Parquet tables
-    (and the 14-field raw split when `raw_path` is given). One scan per output."""
+              raw_path: str | None = None, raw_rejects_path: str | None = None,
+              mode: str = "errorifexists") -> None:
+    """Batch load: write typed records and quarantined messages as Parquet tables.
+
+    With `raw_path`, also write the 14-field raw split, and with
+    `raw_rejects_path` the messages that cannot be split into 14 fields.
+    The feed is read with its declared schema; nothing is inferred.
+    """
     f = tables.read_feed(spark, feed_path)
     parsed_typed(f, keep=("msg_id", "batch_file", "sent_at")).write.mode(mode).parquet(typed_path)
     rejected(f).write.mode(mode).parquet(quarantine_path)
     if raw_path is not None:
         parsed_raw(f).write.mode(mode).parquet(raw_path)
+    if raw_rejects_path is not None:
+        parse.distinct_messages(parse.raw_rejects(f)).write.mode(mode).parquet(raw_rejects_path)
 
 
 # ---------------------------------------------------------------- dedup and audit

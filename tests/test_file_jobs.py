@@ -81,7 +81,12 @@ def test_batch_load_writes_typed_and_quarantine(spark, scratch_dir):
     from ledgerline.plans import feed
 
     typed_out, bad_out = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "bad")
-    feed.load_feed(spark, tables.table_path(small(), "sales_feed"), typed_out, bad_out)
+    raw_out, raw_bad = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "raw_bad")
+    feed.load_feed(spark, tables.table_path(small(), "sales_feed"), typed_out, bad_out, raw_out, raw_bad)
+    assert_rows_equal(spark_rows(spark.read.parquet(raw_out)), spark_rows(feed.feed_parse_raw(spark, small())))
+    raw_rejected = spark.read.parquet(raw_bad).select("msg_id").distinct().count()
+    all_ids = tables.feed(spark, small()).select("msg_id").distinct().count()
+    assert raw_rejected + spark.read.parquet(raw_out).count() == all_ids
     assert_rows_equal(spark_rows(spark.read.parquet(typed_out).drop("batch_file", "sent_at")),
                       spark_rows(feed.feed_parse_typed(spark, small())))
     assert_rows_equal(spark_rows(spark.read.parquet(bad_out)), spark_rows(feed.feed_line_quarantine(spark, small())))
