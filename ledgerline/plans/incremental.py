@@ -11,6 +11,7 @@ deduplicating within a step is enough.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +37,24 @@ ORDERS_SCHEMA = T.StructType(
     + [f for f in TYPED_SCHEMA.fields if f.name in PAYLOAD])
 
 
-def pending_files(feed: DataFrame, log: CommitLog, spark: SparkSession,
-                  max_files: int | None = None) -> list[str]:
-    """Files not yet committed, in name order; at most `max_files` of them.
+def pending_files(spark: SparkSession, feed: DataFrame, log: CommitLog,
+                  max_files: int | None = None) -> DataFrame | None:
+    """The files of the next step: not yet committed, the first `max_files` in
+    name order (all when None). None when nothing is pending.
 
-    File names are few next to messages, and a step's list is its bookkeeping,
-    so the names of one step's files come to the driver.
+    The list stays distributed (a feed can hold far more files than a driver
+    should hold names). It is written once to the shared folder and read back,
+    so the rows loaded and the files recorded come from the same list even if
+    new files land while the step runs.
     """
     done = log.items(spark).select(F.col("item").alias("batch_file"))
-    todo = feed.select("batch_file").distinct().join(done, "batch_file", "left_anti").orderBy("batch_file")
+    todo = feed.select("batch_file").distinct().join(done, "batch_file", "left_anti")
     if max_files is not None:
-        todo = todo.limit(max_files)
-    return [r[0] for r in todo.collect()]
-
-
-def _files_df(spark: SparkSession, files: list[str]) -> DataFrame:
-    return spark.createDataFrame([(f,) for f in files], "batch_file string")
+        todo = todo.orderBy("batch_file").limit(max_files)
+    path = os.path.join(log.root, "_pending", uuid.uuid4().hex)
+    todo.write.mode("errorifexists").parquet(path)
+    chosen = spark.read.schema("batch_file string").parquet(path)
+    return None if chosen.isEmpty() else chosen
 
 
 class FeedLoader:
@@ -60,17 +63,16 @@ class FeedLoader:
     def __init__(self, root: str):
         self.log = CommitLog(root)
 
-    def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> int:
-        """Load the next pending files; returns how many files were loaded."""
-        files = pending_files(feed, self.log, spark, max_files)
-        if not files:
-            return 0
-        chosen = _files_df(spark, files)
-        part = feed.join(F.broadcast(chosen), "batch_file", "left_semi")
+    def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> bool:
+        """Load the next pending files; False when there was nothing to load."""
+        chosen = pending_files(spark, feed, self.log, max_files)
+        if chosen is None:
+            return False
+        part = feed.join(chosen, "batch_file", "left_semi")
         typed = parse.distinct_messages(parse.typed_records(part, keep=("msg_id", "batch_file")))
         bad = parse.distinct_messages(parse.quarantine(part))
         self.log.write(spark, self.log.last_seq(spark) + 1, {"sales": typed, "quarantine": bad}, items=chosen)
-        return len(files)
+        return True
 
     def run_all(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> None:
         while self.run(spark, feed, max_files):
@@ -109,18 +111,18 @@ class OrderMerger:
         last = self.log.last_seq(spark)
         return snaps.where(F.col("_seq") == F.lit(last)).drop("_seq")
 
-    def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> int:
-        files = pending_files(feed, self.log, spark, max_files)
-        if not files:
-            return 0
-        chosen = _files_df(spark, files)
-        part = feed.join(F.broadcast(chosen), "batch_file", "left_semi")
+    def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> bool:
+        """Merge the next pending files; False when there was nothing to merge."""
+        chosen = pending_files(spark, feed, self.log, max_files)
+        if chosen is None:
+            return False
+        part = feed.join(chosen, "batch_file", "left_semi")
         typed = parse.typed_records(part, keep=("msg_id", "sent_at"))
         incoming = typed.select("orderID", "msg_id", "sent_at", *PAYLOAD)
         merged = latest_by(self.current(spark).unionByName(incoming), ["orderID"], ["sent_at", "msg_id"], PAYLOAD)
         self.log.write(spark, self.log.last_seq(spark) + 1, {"orders": merged.select(*ORDERS_SCHEMA.fieldNames())},
                        items=chosen)
-        return len(files)
+        return True
 
     def run_all(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> None:
         while self.run(spark, feed, max_files):
