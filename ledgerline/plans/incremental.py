@@ -99,17 +99,20 @@ class OrderMerger:
 
     Upsert keeps the version with the larger (sent_at, msg_id). That is a
     maximum, so merging several files in one step equals merging them one by
-    one in name order, and merging a file again changes nothing. Each step
-    writes a new snapshot of the table; readers take the newest committed one.
+    one in name order, and merging a file again changes nothing.
+
+    The table is log-structured: a step appends only its own winners per
+    orderID, so its cost follows the step's input, not the table. Reads take
+    the largest version per orderID since the newest snapshot; every
+    `compact_every` steps the current view is written as a snapshot.
     """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = 20):
         self.log = CommitLog(root)
+        self.compact_every = compact_every
 
     def current(self, spark: SparkSession) -> DataFrame:
-        snaps = self.log.read(spark, "orders", ORDERS_SCHEMA)
-        last = self.log.last_seq(spark)
-        return snaps.where(F.col("_seq") == F.lit(last)).drop("_seq")
+        return self.log.latest(spark, "orders", ORDERS_SCHEMA, ["orderID"], ["sent_at", "msg_id"])
 
     def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> bool:
         """Merge the next pending files; False when there was nothing to merge."""
@@ -118,10 +121,12 @@ class OrderMerger:
             return False
         part = feed.join(chosen, "batch_file", "left_semi")
         typed = parse.typed_records(part, keep=("msg_id", "sent_at"))
-        incoming = typed.select("orderID", "msg_id", "sent_at", *PAYLOAD)
-        merged = latest_by(self.current(spark).unionByName(incoming), ["orderID"], ["sent_at", "msg_id"], PAYLOAD)
-        self.log.write(spark, self.log.last_seq(spark) + 1, {"orders": merged.select(*ORDERS_SCHEMA.fieldNames())},
-                       items=chosen)
+        winners = latest_by(typed.select("orderID", "msg_id", "sent_at", *PAYLOAD),
+                            ["orderID"], ["sent_at", "msg_id"], PAYLOAD)
+        seq = self.log.last_seq(spark) + 1
+        self.log.write(spark, seq, {"orders": winners.select(*ORDERS_SCHEMA.fieldNames())}, items=chosen)
+        if self.compact_every and (seq + 1) % self.compact_every == 0:
+            self.log.compact(spark, "orders", ORDERS_SCHEMA, ["orderID"], ["sent_at", "msg_id"])
         return True
 
     def run_all(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> None:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+# bookkeeping item marking a step whose output is a full snapshot of a keyed table
+SNAPSHOT = "snapshot:"
 COMMIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("part", T.StringType()),
@@ -95,5 +97,32 @@ class CommitLog:
         return data.join(F.broadcast(parts), "part").select(*schema.fieldNames(), F.col("seq").alias("_seq"))
 
     def items(self, spark: SparkSession) -> DataFrame:
-        """Bookkeeping items of every committed step."""
-        return self.commits(spark).where(F.col("item").isNotNull()).select("seq", "item")
+        """Bookkeeping items of every committed step (snapshot marks excluded)."""
+        c = self.commits(spark)
+        return c.where(F.col("item").isNotNull() & ~F.col("item").startswith(SNAPSHOT)).select("seq", "item")
+
+    def latest(self, spark: SparkSession, name: str, schema: T.StructType, key: list[str],
+               order: list[str] | None = None) -> DataFrame:
+        """Current view of a keyed output: per key, the row with the largest
+        `order` tuple (default: the newest step), reading only the newest
+        snapshot of `name` and the steps after it."""
+        from ledgerline.operators.latest import latest_by
+
+        rows = self.read(spark, name, schema)
+        snaps = (self.commits(spark).where(F.col("item") == F.lit(SNAPSHOT + name))
+                 .agg(F.max("seq").alias("s")).first())
+        if snaps is not None and snaps["s"] is not None:
+            rows = rows.where(F.col("_seq") >= F.lit(int(snaps["s"])))
+        payload = [c for c in schema.fieldNames() if c not in key and c not in (order or [])]
+        return latest_by(rows, key, (order or []) + ["_seq"], payload).select(*schema.fieldNames())
+
+    def compact(self, spark: SparkSession, name: str, schema: T.StructType, key: list[str],
+                order: list[str] | None = None) -> int:
+        """Write the current view of `name` as a snapshot step, so later reads
+        skip everything before it. Earlier steps stay on disk untouched.
+        Returns the snapshot's sequence number."""
+        view = self.latest(spark, name, schema, key, order)
+        seq = self.last_seq(spark) + 1
+        mark = spark.createDataFrame([(SNAPSHOT + name,)], "item string")
+        self.write(spark, seq, {name: view}, items=mark)
+        return seq

@@ -94,10 +94,9 @@ def run_to_end(stream: DataFrame, root: str, outputs, mode: str = "append") -> C
 
 
 def latest(log: CommitLog, spark: SparkSession, name: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """Current view of an update-mode table: the newest committed value per key."""
-    rows = log.read(spark, name, schema)
-    payload = [c for c in schema.fieldNames() if c not in key]
-    return latest_by(rows, key, ["_seq"], payload).drop("_seq")
+    """Current view of an update-mode table: the newest committed value per key.
+    `CommitLog.compact` can snapshot it between runs to bound what reads scan."""
+    return log.latest(spark, name, schema, key)
 
 
 def _feed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:

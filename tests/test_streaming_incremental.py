@@ -136,3 +136,11 @@ def test_hourly_watermark_matches_brute_force_when_in_order(spark):
         "records", "totalAmount")
     # the file is one batch, so nothing is late and every closed hour is emitted
     same(got, expected)
+
+
+def test_order_merge_with_compaction_equals_current_state(spark, scratch_dir):
+    merger = incremental.OrderMerger(scratch_dir, compact_every=2)
+    merger.run_all(spark, feed.tables.feed(spark, small()), max_files=1)
+    snapshots = merger.log.commits(spark).where(F.col("item").startswith("snapshot:")).count()
+    assert snapshots >= 1
+    same(merger.current(spark), orders.order_current_state(spark, small()).drop("versions"))
