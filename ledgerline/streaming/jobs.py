@@ -7,17 +7,19 @@ log table (`ledgerline.sinks.commit_log`). A batch re-run after a restart finds
 its commit and writes nothing, so restarts neither lose nor duplicate rows.
 
 Running aggregates use update mode: each batch writes the new value of every
-changed key, and the table's current view is the newest value per key.
+changed key, and a table's current view is the newest value per key.
 
-The `(spark, data_dir)` functions run a job over the whole table with an
-available-now trigger and return the resulting table; `start_*` functions
-start the same jobs on any streaming source for continuous use.
+Each job is a `StreamPlan` built from any streaming source (`*_plan`
+functions); `start_plan` runs it continuously or until the available input is
+consumed, and the `*_view` functions read its current table. The
+`(spark, data_dir)` functions run a job over a whole table and return the view.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,7 @@ from ledgerline.operators import cells as cl
 from ledgerline.operators import parse
 from ledgerline.operators.aggregate import pivot_map
 from ledgerline.operators.latest import latest_by
-from ledgerline.operators.rules import apply_rules, load_rule_set
+from ledgerline.operators.rules import Rule, apply_rules, load_rule_set
 from ledgerline.plans import feed as feed_plans
 from ledgerline.plans import orders as orders_plans
 from ledgerline.plans import rules as rules_plans
@@ -57,6 +59,15 @@ def table_glob(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}[.]parquet")
 
 
+@dataclass
+class StreamPlan:
+    """A streaming job: the stream, what each micro-batch writes, the output mode."""
+
+    stream: DataFrame
+    outputs: Callable[[DataFrame], dict[str, DataFrame]]
+    mode: str = "append"
+
+
 def _sink(log: CommitLog, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -75,32 +86,31 @@ def _sink(log: CommitLog, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
     return write_batch
 
 
-def start(stream: DataFrame, root: str, outputs: Callable[[DataFrame], dict[str, DataFrame]],
-          mode: str = "append", available_now: bool = False, name: str | None = None) -> StreamingQuery:
-    """Start `stream` writing into the commit log at `root`, checkpointing beside it."""
-    w = (stream.writeStream.outputMode(mode).foreachBatch(_sink(CommitLog(root), outputs))
+def start_plan(plan: StreamPlan, root: str, available_now: bool = False,
+               processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start a job writing into the commit log at `root`, checkpointing beside it.
+
+    `available_now` consumes what is there and stops; otherwise the query runs
+    continuously, every `processing_time` (for example "1 minute") if given.
+    Restarting with the same `root` resumes where the job stopped.
+    """
+    w = (plan.stream.writeStream.outputMode(plan.mode).foreachBatch(_sink(CommitLog(root), plan.outputs))
          .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     if name:
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
+    elif processing_time:
+        w = w.trigger(processingTime=processing_time)
     return w.start()
 
 
-def run_to_end(stream: DataFrame, root: str, outputs, mode: str = "append") -> CommitLog:
-    q = start(stream, root, outputs, mode, available_now=True)
-    q.awaitTermination()
-    return CommitLog(root)
-
+def _run(plan: StreamPlan, root: str) -> None:
+    start_plan(plan, root, available_now=True).awaitTermination()
 
-def latest(log: CommitLog, spark: SparkSession, name: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """Current view of an update-mode table: the newest committed value per key.
-    `CommitLog.compact` can snapshot it between runs to bound what reads scan."""
-    return log.latest(spark, name, schema, key)
 
-
-def _feed_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    return read_stream(spark, table_glob(data_dir, "sales_feed"), FEED_SCHEMA, max_files)
+def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stream(spark, table_glob(data_dir, "sales_feed"), FEED_SCHEMA)
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -115,20 +125,29 @@ QUARANTINE_OUT = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("line", T.StringType())])
 
 
-def parse_outputs(batch: DataFrame) -> dict[str, DataFrame]:
-    return {"typed": parse.typed_records(batch), "quarantine": parse.quarantine(batch)}
+def parse_quarantine_plan(feed: DataFrame) -> StreamPlan:
+    """Typed and quarantine tables from a feed stream; each msg_id once across batches."""
+    return StreamPlan(feed.dropDuplicates(["msg_id"]),
+                      lambda b: {"typed": parse.typed_records(b), "quarantine": parse.quarantine(b)})
 
 
 def start_parse_quarantine(stream: DataFrame, root: str, available_now: bool = False) -> StreamingQuery:
-    """Typed and quarantine tables from a feed stream; each msg_id once across batches."""
-    return start(stream.dropDuplicates(["msg_id"]), root, parse_outputs, available_now=available_now)
+    return start_plan(parse_quarantine_plan(stream), root, available_now)
+
+
+def typed_view(spark: SparkSession, root: str) -> DataFrame:
+    return CommitLog(root).read(spark, "typed", TYPED_OUT).drop("_seq")
+
+
+def quarantine_view(spark: SparkSession, root: str) -> DataFrame:
+    return CommitLog(root).read(spark, "quarantine", QUARANTINE_OUT).drop("_seq")
 
 
 def stream_parse_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Parse arriving messages into typed and quarantine tables; returns the typed table."""
     root = _root(spark, "stream_parse", root)
-    start_parse_quarantine(_feed_stream(spark, data_dir), root, available_now=True).awaitTermination()
-    return CommitLog(root).read(spark, "typed", TYPED_OUT).drop("_seq")
+    _run(parse_quarantine_plan(_feed_stream(spark, data_dir)), root)
+    return typed_view(spark, root)
 
 
 # ---------------------------------------------------------------- order upsert
@@ -139,36 +158,44 @@ STATE_SCHEMA = T.StructType(
     + [f for f in TYPED_SCHEMA.fields if f.name in PAYLOAD])
 
 
-def order_state_stream(stream: DataFrame) -> DataFrame:
+def order_upsert_plan(feed: DataFrame) -> StreamPlan:
     """Running current state per orderID: newest (sent_at, msg_id) and the version count."""
-    typed = parse.typed_records(stream.dropDuplicates(["msg_id"]), keep=("msg_id", "sent_at"))
-    return latest_by(typed, ["orderID"], ["sent_at", "msg_id"], PAYLOAD, count_as="versions").select(*STATE_COLUMNS)
+    typed = parse.typed_records(feed.dropDuplicates(["msg_id"]), keep=("msg_id", "sent_at"))
+    state = latest_by(typed, ["orderID"], ["sent_at", "msg_id"], PAYLOAD, count_as="versions")
+    return StreamPlan(state.select(*STATE_COLUMNS), lambda b: {"orders": b}, "update")
+
+
+def orders_view(spark: SparkSession, root: str) -> DataFrame:
+    return CommitLog(root).latest(spark, "orders", STATE_SCHEMA, ["orderID"]).select(*STATE_COLUMNS)
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep the orders table current from the message stream; returns the table."""
     root = _root(spark, "stream_orders", root)
-    log = run_to_end(order_state_stream(_feed_stream(spark, data_dir)), root,
-                     lambda b: {"orders": b}, mode="update")
-    return latest(log, spark, "orders", STATE_SCHEMA, ["orderID"]).select(*STATE_COLUMNS)
+    _run(order_upsert_plan(_feed_stream(spark, data_dir)), root)
+    return orders_view(spark, root)
 
 
 # ---------------------------------------------------------------- rules
 
+def rule_totals_plan(feed: DataFrame, rules: list[Rule]) -> StreamPlan:
+    """Records above the threshold with rule totals, and quarantined messages."""
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        recs = parse.typed_records(batch)
+        return {"totals": apply_rules(above_threshold(recs), rules).select(*RULE_OUTPUT),
+                "quarantine": parse.quarantine(batch)}
+
+    return StreamPlan(feed.dropDuplicates(["msg_id"]), outputs)
+
+
 def stream_rule_totals(spark: SparkSession, data_dir: str, rule_set: str = "sales",
                        root: str | None = None) -> DataFrame:
     """The named rule set on arriving messages; records above the threshold with totals.
     The catalog is read once, when the stream starts."""
     rules = load_rule_set(tables.catalog(spark, data_dir), rule_set).rules
     root = _root(spark, "stream_rules", root)
-
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        recs = parse.typed_records(batch)
-        return {"totals": apply_rules(above_threshold(recs), rules).select(*RULE_OUTPUT),
-                "quarantine": parse.quarantine(batch)}
-
-    log = run_to_end(_feed_stream(spark, data_dir).dropDuplicates(["msg_id"]), root, outputs)
-    return log.read(spark, "totals", TYPED_OUT).drop("_seq")
+    _run(rule_totals_plan(_feed_stream(spark, data_dir), rules), root)
+    return CommitLog(root).read(spark, "totals", TYPED_OUT).drop("_seq")
 
 
 # ---------------------------------------------------------------- running sums
@@ -183,16 +210,36 @@ def dated_stream(stream: DataFrame, country: str | None = None) -> DataFrame:
     return sales_plans.dated_amounts(stream.dropDuplicates(["msg_id"]), country, deduplicate=False)
 
 
+def amount_by_year_plan(feed: DataFrame) -> StreamPlan:
+    """Running sums of discounted amounts per region, country, item, channel, priority and year."""
+    return StreamPlan(sales_plans.grouped_amounts(dated_stream(feed)), lambda b: {"sums": b}, "update")
+
+
+def amounts_view(spark: SparkSession, root: str) -> DataFrame:
+    return CommitLog(root).latest(spark, "sums", GROUPED_SCHEMA, sales_plans.GROUP_KEYS)
+
+
 def stream_amount_by_year(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running sums of discounted amounts per region, country, item, channel, priority and year."""
     root = _root(spark, "stream_amounts", root)
-    sums = sales_plans.grouped_amounts(dated_stream(_feed_stream(spark, data_dir)))
-    log = run_to_end(sums, root, lambda b: {"sums": b}, mode="update")
-    return latest(log, spark, "sums", GROUPED_SCHEMA, sales_plans.GROUP_KEYS).select(*GROUPED_SCHEMA.fieldNames())
+    _run(amount_by_year_plan(_feed_stream(spark, data_dir)), root)
+    return amounts_view(spark, root)
 
 
 ITEM_SUMS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in sales_plans.PIVOT_KEYS + ["itemType"]]
                                 + [T.StructField("amount", T.DoubleType())])
+ITEM_KEYS = sales_plans.PIVOT_KEYS + ["itemType"]
+
+
+def item_pivot_plan(feed: DataFrame, country: str | None = sales_plans.FOCUS_COUNTRY) -> StreamPlan:
+    """Running per-item sums of one country (all when None); the pivot is built when read."""
+    sums = dated_stream(feed, country).groupBy(*ITEM_KEYS).agg(F.sum("amount").alias("amount"))
+    return StreamPlan(sums, lambda b: {"item_sums": b}, "update")
+
+
+def item_pivot_view(spark: SparkSession, root: str) -> DataFrame:
+    current = CommitLog(root).latest(spark, "item_sums", ITEM_SUMS_SCHEMA, ITEM_KEYS)
+    return pivot_map(current, sales_plans.PIVOT_KEYS, "itemType", "amount", out="amounts")
 
 
 def stream_item_pivot(spark: SparkSession, data_dir: str, country: str = sales_plans.FOCUS_COUNTRY,
@@ -200,11 +247,13 @@ def stream_item_pivot(spark: SparkSession, data_dir: str, country: str = sales_p
     """One country's item pivot kept current: the stream maintains per-item sums,
     the pivot is built from their current values when read."""
     root = _root(spark, "stream_pivot", root)
-    keys = sales_plans.PIVOT_KEYS + ["itemType"]
-    sums = dated_stream(_feed_stream(spark, data_dir), country).groupBy(*keys).agg(F.sum("amount").alias("amount"))
-    log = run_to_end(sums, root, lambda b: {"item_sums": b}, mode="update")
-    current = latest(log, spark, "item_sums", ITEM_SUMS_SCHEMA, keys)
-    return pivot_map(current, sales_plans.PIVOT_KEYS, "itemType", "amount", out="amounts")
+    _run(item_pivot_plan(_feed_stream(spark, data_dir), country), root)
+    return item_pivot_view(spark, root)
+
+
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("records", T.LongType()), T.StructField("totalAmount", T.DoubleType())])
 
 
 def hourly_amounts(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
@@ -219,16 +268,15 @@ def hourly_amounts(stream: DataFrame, watermark: str = "2 days") -> DataFrame:
                     "records", "totalAmount")
 
 
-HOURLY_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-    T.StructField("records", T.LongType()), T.StructField("totalAmount", T.DoubleType())])
+def hourly_plan(feed: DataFrame, watermark: str = "2 days") -> StreamPlan:
+    return StreamPlan(hourly_amounts(feed, watermark), lambda b: {"hours": b})
 
 
 def stream_hourly_amount_watermark(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Hourly discounted amounts by send time with a two-day watermark (closed hours only)."""
     root = _root(spark, "stream_hourly", root)
-    log = run_to_end(hourly_amounts(_feed_stream(spark, data_dir)), root, lambda b: {"hours": b})
-    return log.read(spark, "hours", HOURLY_SCHEMA).drop("_seq")
+    _run(hourly_plan(_feed_stream(spark, data_dir)), root)
+    return CommitLog(root).read(spark, "hours", HOURLY_SCHEMA).drop("_seq")
 
 
 # ---------------------------------------------------------------- alerts
@@ -239,14 +287,19 @@ LATE_SCHEMA = T.StructType([
     T.StructField("days_late", T.IntegerType())])
 
 
+def late_alerts_plan(feed: DataFrame, days: int = feed_plans.DEFAULT_LATE_DAYS) -> StreamPlan:
+    """An alert per message sent more than `days` after its order date, once per msg_id."""
+    typed = parse.typed_records(feed.dropDuplicates(["msg_id"]), keep=("msg_id", "sent_at"))
+    alerts = feed_plans.late(typed, days).select(*LATE_SCHEMA.fieldNames())
+    return StreamPlan(alerts, lambda b: {"alerts": b})
+
+
 def stream_late_message_alerts(spark: SparkSession, data_dir: str, days: int = feed_plans.DEFAULT_LATE_DAYS,
                                root: str | None = None) -> DataFrame:
     """An alert per arriving message sent more than `days` after its order date, once per msg_id."""
     root = _root(spark, "stream_late", root)
-    typed = parse.typed_records(_feed_stream(spark, data_dir).dropDuplicates(["msg_id"]), keep=("msg_id", "sent_at"))
-    alerts = feed_plans.late(typed, days).select(*LATE_SCHEMA.fieldNames())
-    log = run_to_end(alerts, root, lambda b: {"alerts": b})
-    return log.read(spark, "alerts", LATE_SCHEMA).drop("_seq")
+    _run(late_alerts_plan(_feed_stream(spark, data_dir), days), root)
+    return CommitLog(root).read(spark, "alerts", LATE_SCHEMA).drop("_seq")
 
 
 # ---------------------------------------------------------------- cells
@@ -261,21 +314,27 @@ CELL_STATE_SCHEMA = T.StructType([
     T.StructField("last_version", T.LongType())])
 
 
-def stream_cells_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Live cell values maintained from the stream of cell writes and deletes.
-    Per-cell state is two maxima, so arrival order does not matter. The state is
-    keyed by the row key's hex text (binary grouping keys are not used in
-    streaming state)."""
-    root = _root(spark, "stream_cells", root)
-    src = read_stream(spark, table_glob(data_dir, "order_cells"), CELLS_SCHEMA)
-    src = src.withColumn("row_key", F.lower(F.hex("row_key")))
-    log = run_to_end(cl.cell_state(src), root, lambda b: {"cells": b}, mode="update")
-    st = latest(log, spark, "cells", CELL_STATE_SCHEMA, cl.CELL)
+def cells_latest_plan(cells: DataFrame) -> StreamPlan:
+    """Per-cell state (two maxima, so arrival order does not matter), keyed by the
+    row key's hex text."""
+    keyed = cells.withColumn("row_key", F.lower(F.hex("row_key")))
+    return StreamPlan(cl.cell_state(keyed), lambda b: {"cells": b}, "update")
+
+
+def cells_view(spark: SparkSession, root: str) -> DataFrame:
+    st = CommitLog(root).latest(spark, "cells", CELL_STATE_SCHEMA, cl.CELL)
     return st.where(cl.is_live()).select(
         F.col("row_key").alias("row_key_hex"), "family", "qualifier",
         F.col("_put.version").alias("version"), F.lower(F.hex("_put.value")).alias("value_hex"))
 
 
+def stream_cells_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live cell values maintained from the stream of cell writes and deletes."""
+    root = _root(spark, "stream_cells", root)
+    _run(cells_latest_plan(read_stream(spark, table_glob(data_dir, "order_cells"), CELLS_SCHEMA)), root)
+    return cells_view(spark, root)
+
+
 # ---------------------------------------------------------------- file audit
 
 MSG_STATS_SCHEMA = T.StructType([
@@ -284,14 +343,22 @@ MSG_STATS_SCHEMA = T.StructType([
     T.StructField("first", T.TimestampType()), T.StructField("last", T.TimestampType())])
 
 
+def file_audit_plan(feed: DataFrame) -> StreamPlan:
+    """Per-message delivery counts and verdicts; the per-file view sums them when read."""
+    return StreamPlan(feed_plans.message_stats(feed), lambda b: {"messages": b}, "update")
+
+
+def file_audit_view(spark: SparkSession, root: str) -> DataFrame:
+    current = CommitLog(root).latest(spark, "messages", MSG_STATS_SCHEMA, ["batch_file", "msg_id"])
+    return feed_plans.file_totals(current)
+
+
 def stream_file_audit(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Per-file delivery, repeat and reject counts kept current as messages arrive.
-    The stream keeps per-message counts; the per-file view is summed when read."""
+    """Per-file delivery, repeat and reject counts kept current as messages arrive."""
     root = _root(spark, "stream_audit", root)
-    per_msg = feed_plans.message_stats(_feed_stream(spark, data_dir))
-    log = run_to_end(per_msg, root, lambda b: {"messages": b}, mode="update")
-    current = latest(log, spark, "messages", MSG_STATS_SCHEMA, ["batch_file", "msg_id"])
-    return feed_plans.file_totals(current)
+    _run(file_audit_plan(_feed_stream(spark, data_dir)), root)
+    return file_audit_view(spark, root)
+
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Once the whole table has arrived, each stream's table equals a batch result.

@@ -67,13 +67,12 @@ def test_stream_survives_restart_and_any_batching(spark, scratch_dir):
     # the restart reads everything with the same checkpoint and tables
     stream = jobs.read_stream(spark, os.path.join(src, "arrival_00[0-1].parquet"), FEED_SCHEMA, 1)
     jobs.start_parse_quarantine(stream, root, available_now=True).awaitTermination()
-    log = CommitLog(root)
-    first = log.read(spark, "typed", jobs.TYPED_OUT).count()
-    assert first == log.read(spark, "typed", jobs.TYPED_OUT).select("msg_id").distinct().count()
+    first = jobs.typed_view(spark, root)
+    assert first.count() == first.select("msg_id").distinct().count()
     stream = jobs.read_stream(spark, os.path.join(src, "arrival_*.parquet"), FEED_SCHEMA, 2)
     jobs.start_parse_quarantine(stream, root, available_now=True).awaitTermination()
-    typed = log.read(spark, "typed", jobs.TYPED_OUT).drop("_seq")
-    quarantined = log.read(spark, "quarantine", jobs.QUARANTINE_OUT).drop("_seq")
+    typed = jobs.typed_view(spark, root)
+    quarantined = jobs.quarantine_view(spark, root)
     same(typed, feed.feed_parse_typed(spark, small()))
     same(quarantined, feed.feed_line_quarantine(spark, small()))
 
@@ -144,3 +143,13 @@ def test_order_merge_with_compaction_equals_current_state(spark, scratch_dir):
     snapshots = merger.log.commits(spark).where(F.col("item").startswith("snapshot:")).count()
     assert snapshots >= 1
     same(merger.current(spark), orders.order_current_state(spark, small()).drop("versions"))
+
+
+def test_continuous_upsert_in_shuffled_batches_equals_current_state(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "in")
+    _shuffled_feed_files(spark, src, pieces=4, seed=11)
+    root = os.path.join(scratch_dir, "orders")
+    plan = jobs.order_upsert_plan(jobs.read_stream(spark, os.path.join(src, "arrival_*.parquet"), FEED_SCHEMA, 1))
+    jobs.start_plan(plan, root, available_now=True).awaitTermination()
+    same(jobs.orders_view(spark, root), orders.order_current_state(spark, small()))
+
