@@ -41,7 +41,7 @@ from ledgerline.plans.rules import OUTPUT as RULE_OUTPUT
 from ledgerline.plans.rules import above_threshold
 from ledgerline.schema import CELLS_SCHEMA, FEED_SCHEMA, TYPED_SCHEMA
 from ledgerline.session import new_work_dir
-from ledgerline.sinks.commit_log import CommitLog
+from ledgerline.sinks.commit_log import SNAPSHOT, CommitLog
 from ledgerline.sources import tables
 
 
@@ -61,25 +61,37 @@ def table_glob(data_dir: str, name: str) -> str:
 
 @dataclass
 class StreamPlan:
-    """A streaming job: the stream, what each micro-batch writes, the output mode."""
+    """A streaming job: the stream, what each micro-batch writes, the output mode,
+    and for update-mode outputs their schema and key (used for snapshots)."""
 
     stream: DataFrame
     outputs: Callable[[DataFrame], dict[str, DataFrame]]
     mode: str = "append"
+    keyed: dict[str, tuple[T.StructType, list[str]]] | None = None
 
 
-def _sink(log: CommitLog, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
+def _sink(log: CommitLog, plan: StreamPlan, compact_every: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if log.is_committed(spark, batch_id):
             return
-        outs = outputs(batch)
-        # several outputs read the batch once each; cache it between them
-        shared = len(outs) > 1
+        outs = plan.outputs(batch)
+        items = None
+        if plan.keyed and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            # this step writes whole views, so later reads start here
+            for name, (schema, key) in plan.keyed.items():
+                view = log.latest(spark, name, schema, key)
+                outs[name] = view.join(outs[name].select(*key), key, "left_anti").unionByName(
+                    outs[name].select(*schema.fieldNames()))
+            items = spark.createDataFrame([(SNAPSHOT + n,) for n in plan.keyed], "item string")
+        # several outputs read the batch once each; cache it between them. Batches
+        # of aggregating plans are not cached: Spark fails to cache those, and
+        # reading one twice only recomputes it from the versioned state store.
+        shared = len(outs) > 1 and not plan.keyed
         if shared:
             batch.persist()
         try:
-            log.write(spark, batch_id, outs)
+            log.write(spark, batch_id, outs, items=items)
         finally:
             if shared:
                 batch.unpersist()
@@ -87,14 +99,17 @@ def _sink(log: CommitLog, outputs: Callable[[DataFrame], dict[str, DataFrame]]):
 
 
 def start_plan(plan: StreamPlan, root: str, available_now: bool = False,
-               processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+               processing_time: str | None = None, name: str | None = None,
+               compact_every: int = 100) -> StreamingQuery:
     """Start a job writing into the commit log at `root`, checkpointing beside it.
 
     `available_now` consumes what is there and stops; otherwise the query runs
     continuously, every `processing_time` (for example "1 minute") if given.
-    Restarting with the same `root` resumes where the job stopped.
+    Restarting with the same `root` resumes where the job stopped. Every
+    `compact_every` batches an update-mode table is written whole as a snapshot.
     """
-    w = (plan.stream.writeStream.outputMode(plan.mode).foreachBatch(_sink(CommitLog(root), plan.outputs))
+    sink = _sink(CommitLog(root), plan, compact_every)
+    w = (plan.stream.writeStream.outputMode(plan.mode).foreachBatch(sink)
          .option("checkpointLocation", os.path.join(root, "_checkpoint")))
     if name:
         w = w.queryName(name)
@@ -162,7 +177,8 @@ def order_upsert_plan(feed: DataFrame) -> StreamPlan:
     """Running current state per orderID: newest (sent_at, msg_id) and the version count."""
     typed = parse.typed_records(feed.dropDuplicates(["msg_id"]), keep=("msg_id", "sent_at"))
     state = latest_by(typed, ["orderID"], ["sent_at", "msg_id"], PAYLOAD, count_as="versions")
-    return StreamPlan(state.select(*STATE_COLUMNS), lambda b: {"orders": b}, "update")
+    return StreamPlan(state.select(*STATE_COLUMNS), lambda b: {"orders": b}, "update",
+                      {"orders": (STATE_SCHEMA, ["orderID"])})
 
 
 def orders_view(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +228,8 @@ def dated_stream(stream: DataFrame, country: str | None = None) -> DataFrame:
 
 def amount_by_year_plan(feed: DataFrame) -> StreamPlan:
     """Running sums of discounted amounts per region, country, item, channel, priority and year."""
-    return StreamPlan(sales_plans.grouped_amounts(dated_stream(feed)), lambda b: {"sums": b}, "update")
+    return StreamPlan(sales_plans.grouped_amounts(dated_stream(feed)), lambda b: {"sums": b}, "update",
+                      {"sums": (GROUPED_SCHEMA, sales_plans.GROUP_KEYS)})
 
 
 def amounts_view(spark: SparkSession, root: str) -> DataFrame:
@@ -234,7 +251,7 @@ ITEM_KEYS = sales_plans.PIVOT_KEYS + ["itemType"]
 def item_pivot_plan(feed: DataFrame, country: str | None = sales_plans.FOCUS_COUNTRY) -> StreamPlan:
     """Running per-item sums of one country (all when None); the pivot is built when read."""
     sums = dated_stream(feed, country).groupBy(*ITEM_KEYS).agg(F.sum("amount").alias("amount"))
-    return StreamPlan(sums, lambda b: {"item_sums": b}, "update")
+    return StreamPlan(sums, lambda b: {"item_sums": b}, "update", {"item_sums": (ITEM_SUMS_SCHEMA, ITEM_KEYS)})
 
 
 def item_pivot_view(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +335,7 @@ def cells_latest_plan(cells: DataFrame) -> StreamPlan:
     """Per-cell state (two maxima, so arrival order does not matter), keyed by the
     row key's hex text."""
     keyed = cells.withColumn("row_key", F.lower(F.hex("row_key")))
-    return StreamPlan(cl.cell_state(keyed), lambda b: {"cells": b}, "update")
+    return StreamPlan(cl.cell_state(keyed), lambda b: {"cells": b}, "update", {"cells": (CELL_STATE_SCHEMA, cl.CELL)})
 
 
 def cells_view(spark: SparkSession, root: str) -> DataFrame:
@@ -345,7 +362,8 @@ MSG_STATS_SCHEMA = T.StructType([
 
 def file_audit_plan(feed: DataFrame) -> StreamPlan:
     """Per-message delivery counts and verdicts; the per-file view sums them when read."""
-    return StreamPlan(feed_plans.message_stats(feed), lambda b: {"messages": b}, "update")
+    return StreamPlan(feed_plans.message_stats(feed), lambda b: {"messages": b}, "update",
+                      {"messages": (MSG_STATS_SCHEMA, ["batch_file", "msg_id"])})
 
 
 def file_audit_view(spark: SparkSession, root: str) -> DataFrame:

@@ -150,6 +150,21 @@ def test_continuous_upsert_in_shuffled_batches_equals_current_state(spark, scrat
     _shuffled_feed_files(spark, src, pieces=4, seed=11)
     root = os.path.join(scratch_dir, "orders")
     plan = jobs.order_upsert_plan(jobs.read_stream(spark, os.path.join(src, "arrival_*.parquet"), FEED_SCHEMA, 1))
-    jobs.start_plan(plan, root, available_now=True).awaitTermination()
+    jobs.start_plan(plan, root, available_now=True, compact_every=2).awaitTermination()
+    marks = CommitLog(root).commits(spark).where(F.col("item") == "snapshot:orders").count()
+    assert marks == 1  # batches 0..3, snapshot written by batch 2
     same(jobs.orders_view(spark, root), orders.order_current_state(spark, small()))
 
+
+
+def test_cell_stream_with_snapshots_equals_batch(spark, scratch_dir):
+    cells = spark.read.parquet(os.path.join(small(), "order_cells.parquet"))
+    src = os.path.join(scratch_dir, "cells")
+    parts = cells.withColumn("_p", F.pmod(F.xxhash64("row_key", "qualifier", "version"), F.lit(3)))
+    for p in range(3):
+        parts.where(F.col("_p") == p).drop("_p").write.parquet(os.path.join(src, f"part_{2 - p}.parquet"))
+    root = os.path.join(scratch_dir, "state")
+    from ledgerline.schema import CELLS_SCHEMA
+    plan = jobs.cells_latest_plan(jobs.read_stream(spark, os.path.join(src, "part_*.parquet"), CELLS_SCHEMA, 1))
+    jobs.start_plan(plan, root, available_now=True, compact_every=1).awaitTermination()
+    same(jobs.cells_view(spark, root), wide_column.wide_column_latest_cells(spark, small()))
