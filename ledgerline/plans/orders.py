@@ -101,8 +101,14 @@ def sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
 
 
 def sample_orders(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A reproducible uniform sample of current orders."""
-    return sample(order_current_state(spark, data_dir), "orderID", fraction, seed)
+    """A reproducible uniform sample of current orders.
+
+    The keep decision depends on orderID alone, so it is taken on the typed
+    records before the latest-per-order aggregation: the sample of current
+    states equals the current states of the sampled orders, and the shuffle
+    carries only the sampled fraction.
+    """
+    return current_state(sample(typed_messages(spark, data_dir), "orderID", fraction, seed))
 
 
 def approx_distinct_orders_by_country(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.binary import be_double, be_long, double_to_be_hex, long_to_be_hex
 from ledgerline.plans import feed, orders, rules, sales, wide_column
 from ledgerline.sources import tables
+from tests.compare import assert_rows_equal, spark_rows
 from tests.conftest import data_root
 
 
@@ -272,3 +273,9 @@ def test_all_country_pivot_equals_grouped_sums(spark):
         for item in items:
             want, got = sums[k].get(item), r["amounts"][item]
             assert (want is None and got is None) or math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_sample_equals_sampling_the_full_state(spark):
+    early = orders.sample_orders(spark, d(), 0.05, 3)
+    late = orders.sample(orders.order_current_state(spark, d()), "orderID", 0.05, 3)
+    assert_rows_equal(spark_rows(early), spark_rows(late))
