@@ -4,6 +4,7 @@
     python -m ledgerline run sales_rule_totals /data/sales /out/totals [--format parquet|csv|json]
     python -m ledgerline pivot /data/sales/sales_feed.parquet /out/pivot /out/pivot_quarantine
     python -m ledgerline export /data/sales/order_cells.parquet /out/dump
+    python -m ledgerline stream order_upsert /landing/sales_feed/ /state/orders --every "1 minute"
 
 Submit with spark-submit on a cluster; with no master configured it runs locally.
 """
@@ -31,6 +32,53 @@ def _writable(df):
     return df.select(*cols)
 
 
+def _feed(spark, args):
+    from ledgerline.schema import FEED_SCHEMA
+    from ledgerline.streaming.jobs import read_stream
+
+    return read_stream(spark, args.source, FEED_SCHEMA)
+
+
+def _rule_totals(spark, args):
+    from ledgerline.operators.rules import load_rule_set
+    from ledgerline.sources.tables import read_catalog
+    from ledgerline.streaming import jobs
+
+    if not args.catalog:
+        raise SystemExit("--catalog is required for rule_totals")
+    rules = load_rule_set(read_catalog(spark, args.catalog), args.rule_set).rules
+    return jobs.rule_totals_plan(_feed(spark, args), rules)
+
+
+def _cells(spark, args):
+    from ledgerline.schema import CELLS_SCHEMA
+    from ledgerline.streaming import jobs
+
+    return jobs.cells_latest_plan(jobs.read_stream(spark, args.source, CELLS_SCHEMA))
+
+
+def _plan(name):
+    def build(spark, args):
+        from ledgerline.streaming import jobs
+
+        return getattr(jobs, name)(_feed(spark, args))
+    return build
+
+
+# streaming jobs by name: each builds a plan from the source folder
+STREAMS = {
+    "parse_quarantine": _plan("parse_quarantine_plan"),
+    "order_upsert": _plan("order_upsert_plan"),
+    "amount_by_year": _plan("amount_by_year_plan"),
+    "item_pivot": _plan("item_pivot_plan"),
+    "hourly_amounts": _plan("hourly_plan"),
+    "late_alerts": _plan("late_alerts_plan"),
+    "file_audit": _plan("file_audit_plan"),
+    "rule_totals": _rule_totals,
+    "cells_latest": _cells,
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     from ledgerline.jobs import JOBS
 
@@ -54,6 +102,15 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("cells_path")
     export.add_argument("output")
     export.add_argument("--master", default=None)
+    stream = sub.add_parser("stream", help="run a streaming job on a landing folder")
+    stream.add_argument("plan", choices=sorted(STREAMS))
+    stream.add_argument("source", help="folder or glob of arriving Parquet files")
+    stream.add_argument("root", help="folder for the job's tables and checkpoint")
+    stream.add_argument("--catalog", help="rule catalog path (rule_totals only)")
+    stream.add_argument("--rule-set", default="sales")
+    stream.add_argument("--every", default=None, help='trigger interval, e.g. "1 minute"')
+    stream.add_argument("--available-now", action="store_true", help="consume what is there, then stop")
+    stream.add_argument("--master", default=None)
     args = p.parse_args(argv)
 
     if args.cmd == "list":
@@ -77,6 +134,13 @@ def main(argv: list[str] | None = None) -> int:
 
             country = None if args.all_countries else args.country
             run_pivot_job(spark, args.feed_path, args.output, args.quarantine, country)
+        elif args.cmd == "stream":
+            from ledgerline.streaming import jobs as streaming
+
+            plan = STREAMS[args.plan](spark, args)
+            query = streaming.start_plan(plan, args.root, available_now=args.available_now,
+                                         processing_time=args.every, name=args.plan)
+            query.awaitTermination()
         elif args.cmd == "export":
             from ledgerline.plans.wide_column import run_export_job
 

@@ -24,3 +24,14 @@ def test_run_writes_csv(spark, scratch_dir):
     back = spark.read.option("header", "true").csv(target)
     assert back.columns == ["region", "country", "salesChannel", "orderPriority", "amounts"]
     assert back.count() == JOBS["sales_item_pivot"](spark, data).count()
+
+
+def test_stream_command_consumes_available_input(spark, scratch_dir):
+    from ledgerline.streaming import jobs
+
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    root = os.path.join(scratch_dir, "state")
+    subprocess.run([sys.executable, "-m", "ledgerline", "stream", "order_upsert",
+                    os.path.join(data, "sales_feed[.]parquet"), root, "--available-now", "--master", "local[2]"],
+                   cwd=ROOT, check=True, capture_output=True, timeout=600)
+    assert jobs.orders_view(spark, root).count() == JOBS["order_current_state"](spark, data).count()
