@@ -68,10 +68,12 @@ def load_feed(spark: SparkSession, feed_path: str, typed_path: str, quarantine_p
 # ---------------------------------------------------------------- dedup and audit
 
 def dedup_messages(feed: DataFrame) -> DataFrame:
-    """One row per msg_id with its delivery count; lines kept exactly."""
-    return feed.groupBy("msg_id").agg(
-        F.first("batch_file").alias("batch_file"), F.first("sent_at").alias("sent_at"),
-        F.first("line").alias("line"), F.count(F.lit(1)).alias("deliveries"))
+    """One row per msg_id with its delivery count; lines kept exactly.
+
+    Copies of a message are identical rows, so grouping on every column is
+    grouping on msg_id; it keeps the aggregate hash-based (keeping the first
+    of each text column would force a sort-based one)."""
+    return feed.groupBy("msg_id", "batch_file", "sent_at", "line").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def quarantine_reasons(feed: DataFrame) -> DataFrame:
