@@ -47,6 +47,7 @@ def test_dates(spark):
 
 
 def feed_rows(seed, n=300):
+    """Random sales lines made up for the test, with a tenth delivered twice."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -18,6 +18,7 @@ def rows(df):
 
 
 def test_hot_group_spanning_all_partitions(spark):
+    # made-up rows: nine in ten fall in one group
     rnd = random.Random(5)
     data = []
     for i in range(3000):
