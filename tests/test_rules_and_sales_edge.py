@@ -194,3 +194,37 @@ def test_channel_amount_cases(spark):
     from ledgerline.functions.amounts import channel_amount
     got = [r[0] for r in df.select(channel_amount(F.col("u"), F.col("c"), F.col("ch"))).collect()]
     assert got == [24.5, 25.0, 0.0, 0.0, None, None, 4.0]
+
+
+BASE = EDGE_LINES[0]
+
+
+def variant(field, value):
+    parts = BASE.split(",")
+    parts[field] = value
+    return ",".join(parts)
+
+
+def test_malformed_variants(spark):
+    # each line is a made-up variant of the first hand-built row
+    lines = [
+        ",".join(BASE.split(",")[:13]),                     # 13 fields
+        BASE + ",free text",                                # 15 fields
+        BASE.replace("India", '"In,dia"'),                  # quoted comma shifts the fields
+        variant(8, "12.7"),                                 # fractional units
+        variant(10, "abc"),                                 # non-numeric unit cost
+        variant(5, "2020-01-05"),                           # ISO date
+        variant(5, "13/45/20"),                             # two-digit year, impossible day
+    ]
+    f = feed_of(spark, lines)
+    reasons = {r["msg_id"]: r["reason"] for r in parse.quarantine(f).collect()}
+    assert reasons == {1: "fields", 3: "order_id", 5: "number"}
+    typed_rows = {r["msg_id"]: r for r in parse.typed_records(f).collect()}
+    assert typed_rows[2]["totalProfit"] == 50.0
+    assert typed_rows[4]["unitsSold"] == "12.7"
+    assert typed_rows[6]["orderDate"] == "2020-01-05"
+    dated = {r["msg_id"]: r for r in sales.dated_amounts(f).collect()}
+    assert 6 not in dated and 1 not in dated
+    assert dated[4]["amount"] == 12 * 10.0 - (12 * 10.0 * 2) / 100
+    assert dated[5]["amount"] is None
+    assert dated[7]["year"] == "20"
