@@ -96,3 +96,22 @@ def lag_ordered(df: DataFrame, partition: list[str], order: list[str], value: st
     joined = lagged.join(F.broadcast(carry), "_pid", "left")
     fixed = F.when(F.col("_head"), F.col("_carry")).otherwise(F.col(out))
     return joined.withColumn(out, fixed).select(*df.columns, out)
+
+
+# Input small enough for one task: no group can exceed it, so a plain window
+# is safe. Beyond it the range-partitioned lag splits large groups.
+SINGLE_TASK_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, computed without running it."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def lag_previous(df: DataFrame, partition: list[str], order: list[str], value: str, out: str,
+                 single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
+    """`out = lag(value, 1)` within ordered groups, choosing the plan by input size:
+    a window when the whole input fits one task, else `lag_ordered`."""
+    if estimated_bytes(df) <= single_task_bytes:
+        return add_lags(df, partition, order, value, {out: 1})
+    return lag_ordered(df, partition, order, value, out)

@@ -15,7 +15,7 @@ from ledgerline.functions import text as tx
 from ledgerline.functions.amounts import channel_amount
 from ledgerline.operators.aggregate import pivot_listed, pivot_map
 from ledgerline.operators.parse import distinct_messages, raw_records, raw_rejects
-from ledgerline.operators.window import add_lags, lag_ordered
+from ledgerline.operators.window import add_lags, lag_previous
 from ledgerline.schema import MEASURES
 from ledgerline.sources import tables
 from ledgerline.plans.records_sql import RECORDS_SQL
@@ -158,10 +158,10 @@ def measure_history(records: DataFrame) -> DataFrame:
     ordered by channel, priority, then measures element by element.
 
     Records are not aggregated, so one item-year group can hold a large share
-    of the rows; the lag is computed over range partitions that split such a
-    group across tasks (see `lag_ordered`)."""
-    return lag_ordered(records, HISTORY_PARTITION, ["salesChannel", "orderPriority", "measures"],
-                       "measures", "pre_measures")
+    of the rows; unless the whole input fits one task, the lag is computed over
+    range partitions that split such a group across tasks (see `lag_previous`)."""
+    return lag_previous(records, HISTORY_PARTITION, ["salesChannel", "orderPriority", "measures"],
+                        "measures", "pre_measures")
 
 
 def sales_measure_history(spark: SparkSession, data_dir: str, country: str = FOCUS_COUNTRY) -> DataFrame:

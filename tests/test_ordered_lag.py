@@ -38,3 +38,12 @@ def test_more_partitions_than_rows(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1.0)], "g string, v double")
     got = lag_ordered(df, ["g"], ["v"], "v", "pre", num_partitions=16)
     assert rows(got) == rows(window_lag(df, ["g"], ["v"], "v", "pre"))
+
+
+def test_size_choice_gives_the_same_result(spark):
+    from ledgerline.operators.window import lag_previous
+
+    df = spark.createDataFrame([("a", float(i % 7)) for i in range(50)] + [("b", 1.0)], "g string, v double")
+    small = lag_previous(df, ["g"], ["v"], "v", "pre")
+    forced = lag_previous(df, ["g"], ["v"], "v", "pre", single_task_bytes=0)
+    assert rows(small) == rows(forced) == rows(window_lag(df, ["g"], ["v"], "v", "pre"))
