@@ -388,3 +388,14 @@ STREAM_AMOUNT_BY_YEAR_SQL = sales_plans.GROUPED_AMOUNT_ALL_COUNTRIES_SQL
 STREAM_LATE_MESSAGE_ALERTS_SQL = feed_plans.LATE_MESSAGES_SQL
 STREAM_CELLS_LATEST_SQL = wide_column_plans.WIDE_COLUMN_LATEST_CELLS_SQL
 STREAM_FILE_AUDIT_SQL = feed_plans.FEED_FILE_AUDIT_SQL
+
+# Run over a whole table in one batch, every hour that the final watermark
+# (newest send time minus two days) has passed is emitted, with each message once.
+STREAM_HOURLY_AMOUNT_WATERMARK_SQL = sales_plans.RECORDS_SQL + """
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS records,
+       sum(amount) AS totalAmount
+FROM (SELECT date_trunc('hour', sent_at) AS window_start, amount FROM amounts) a
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(sent_at) FROM sales_feed) - INTERVAL 2 DAY
+GROUP BY window_start
+"""
+
