@@ -185,7 +185,7 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_variants(raw)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 
 FEED_PARSE_RAW_SQL = RECORDS_SQL + "SELECT * FROM raw"
 

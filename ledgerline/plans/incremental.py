@@ -162,7 +162,7 @@ def export_changed_rows(spark: SparkSession, cells_path: str, output_dir: str, s
     log.write(spark, log.last_seq(spark) + 1, {}, items=spark.createDataFrame([(str(newest),)], "item string"))
     return int(newest)
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 # After every file is loaded, the tables equal the batch results.
 
 FEED_LOAD_INCREMENTAL_SQL = RECORDS_SQL + """

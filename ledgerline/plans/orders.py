@@ -183,7 +183,7 @@ def orders_to_wide_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_cells(order_current_state(spark, data_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 
 ORDER_CURRENT_STATE_SQL = RECORDS_SQL + """
 SELECT orderID, msg_id, sent_at, versions, region, country, itemType, salesChannel, orderPriority,

@@ -209,7 +209,7 @@ def rules_to_fixpoint(spark: SparkSession, data_dir: str, rule_set: str = "order
     return out.select("msg_id", "total", F.col("passes").cast("int").alias("passes"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 # These restate the catalog's 'sales' set as given: orders above the threshold
 # get total = unitCost + totalRevenue + totalCost + totalProfit.
 

@@ -24,7 +24,7 @@ PIVOT_KEYS = ["region", "country", "salesChannel", "orderPriority"]
 GROUP_KEYS = ["region", "country", "itemType", "salesChannel", "orderPriority", "year"]
 HISTORY_PARTITION = ["region", "country", "itemType", "orderDate"]
 
-# The country the reference jobs report on, matched exactly.
+# The country the focused pivot and history jobs report on, matched exactly.
 FOCUS_COUNTRY = "India"
 # Default item list of the explicit pivot (composed Unicode form).
 DEFAULT_PIVOT_ITEMS = ["Lamp Oil", "Tea", "Café Beans"]
@@ -265,7 +265,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str,
     return q.select("itemType", F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 
 CHANNEL_AMOUNT_RECORDS_SQL = RECORDS_SQL + "SELECT msg_id, units, cost, amount FROM amounts"
 

@@ -378,7 +378,7 @@ def stream_file_audit(spark: SparkSession, data_dir: str, root: str | None = Non
     return file_audit_view(spark, root)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB restatements
 # Once the whole table has arrived, each stream's table equals a batch result.
 
 STREAM_PARSE_QUARANTINE_SQL = feed_plans.FEED_PARSE_TYPED_SQL

@@ -65,7 +65,7 @@ def test_orders_upserted_into_cell_store_read_back_live(spark, scratch_dir):
 def test_text_files_load_like_the_feed(spark, scratch_dir):
     from ledgerline.operators import parse
 
-    # the feed's lines written as headerless text files, as the reference jobs read them
+    # the feed's lines written as headerless text files, one record per line
     f = tables.read_feed(spark, tables.table_path(small(), "sales_feed")).where(F.col("line").isNotNull())
     lines = f.select("line").distinct()
     text_dir = os.path.join(scratch_dir, "text")
