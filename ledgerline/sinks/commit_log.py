@@ -93,8 +93,9 @@ class CommitLog:
             return spark.createDataFrame([], schema).withColumn("_seq", F.lit(None).cast("long"))
         data = spark.read.schema(full).option("basePath", path).parquet(path)
         parts = self.commits(spark).select("seq", "part").distinct()
-        # committed parts are few (one per step), so this side is small
-        return data.join(F.broadcast(parts), "part").select(*schema.fieldNames(), F.col("seq").alias("_seq"))
+        # one row per committed step: adaptive execution broadcasts it while it
+        # is small and falls back to a shuffle join if a long-lived log outgrows that
+        return data.join(parts, "part").select(*schema.fieldNames(), F.col("seq").alias("_seq"))
 
     def items(self, spark: SparkSession) -> DataFrame:
         """Bookkeeping items of every committed step (snapshot marks excluded)."""
