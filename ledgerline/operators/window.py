@@ -103,15 +103,20 @@ def lag_ordered(df: DataFrame, partition: list[str], order: list[str], value: st
 SINGLE_TASK_BYTES = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, computed without running it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a plan, computed without running it; None
+    where the session does not expose it (Spark Connect)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def lag_previous(df: DataFrame, partition: list[str], order: list[str], value: str, out: str,
                  single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
     """`out = lag(value, 1)` within ordered groups, choosing the plan by input size:
     a window when the whole input fits one task, else `lag_ordered`."""
-    if estimated_bytes(df) <= single_task_bytes:
+    size = estimated_bytes(df)
+    if size is not None and size <= single_task_bytes:
         return add_lags(df, partition, order, value, {out: 1})
     return lag_ordered(df, partition, order, value, out)

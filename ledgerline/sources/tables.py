@@ -28,8 +28,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     key, and that step reuses the partitioning instead of shuffling again.
     A scan of many files already has enough splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) cannot count splits
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
