@@ -47,3 +47,8 @@ def test_size_choice_gives_the_same_result(spark):
     small = lag_previous(df, ["g"], ["v"], "v", "pre")
     forced = lag_previous(df, ["g"], ["v"], "v", "pre", single_task_bytes=0)
     assert rows(small) == rows(forced) == rows(window_lag(df, ["g"], ["v"], "v", "pre"))
+
+
+def test_empty_input(spark):
+    df = spark.createDataFrame([], "g string, v double")
+    assert lag_ordered(df, ["g"], ["v"], "v", "pre", num_partitions=4).collect() == []
