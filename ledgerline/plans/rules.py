@@ -8,7 +8,7 @@ codegen with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import parse
@@ -193,14 +193,23 @@ def fixpoint(records: DataFrame, rules, max_passes: int = 10) -> DataFrame:
     x = records.withColumn("passes", F.lit(0))
     if not targets:
         return x
-    for _ in range(max_passes):
-        x = apply_rules(x, rules, keep_flags=True, extra={"_prev": F.struct(*[F.col(c) for c in targets])})
+
+    def changed() -> Column:
         same = F.lit(True)
         for c in targets:
             same = same & F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
-        x = x.select(*[c for c in x.columns if c not in ("_prev", "passes") and not c.startswith("__fire_")],
-                     (F.col("passes") + F.when(same, 0).otherwise(1)).alias("passes"))
-    return x
+        return F.when(same, 0).otherwise(1)
+
+    snapshot = F.struct(*[F.col(c) for c in targets])
+    for k in range(max_passes):
+        # one projection counts the previous pass, snapshots this pass's input
+        # and evaluates its conditions; then one step per rule
+        extra = {"_prev": snapshot}
+        if k > 0:
+            extra["passes"] = F.col("passes") + changed()
+        x = apply_rules(x, rules, keep_flags=True, extra=extra)
+    return x.select(*[c for c in x.columns if c not in ("_prev", "passes") and not c.startswith("__fire_")],
+                    (F.col("passes") + changed()).alias("passes"))
 
 
 def rules_to_fixpoint(spark: SparkSession, data_dir: str, rule_set: str = "ordering",
