@@ -137,12 +137,16 @@ def evaluate_variants(records: DataFrame, variants: list[list]) -> DataFrame:
     """
     cols = records.columns
     x = records.withColumn("_in", F.struct(*[F.col(c) for c in cols]))
-    results: list[str] = []
     for i, rules in enumerate(variants):
-        x = x.select(*[F.col(f"_in.{c}").alias(c) for c in cols], "_in", *results)
+        if i > 0:
+            # restore the input and record the previous list's result in one step
+            x = x.withColumns({f"_total_{i - 1}": F.col("total"),
+                               f"_fired_{i - 1}": any_fired(variants[i - 1], f"v{i - 1}_"),
+                               **{c: F.col(f"_in.{c}") for c in cols}})
         x = apply_rules(x, rules, keep_flags=True, prefix=f"v{i}_")
-        x = x.withColumns({f"_total_{i}": F.col("total"), f"_fired_{i}": any_fired(rules, f"v{i}_")})
-        results += [f"_total_{i}", f"_fired_{i}"]
+    last = len(variants) - 1
+    x = x.withColumns({f"_total_{last}": F.col("total"), f"_fired_{last}": any_fired(variants[last], f"v{last}_")})
+    results = [f"_{kind}_{i}" for i in range(len(variants)) for kind in ("total", "fired")]
     return x.select(*[F.col(f"_in.{c}").alias(c) for c in cols], *results)
 
 
