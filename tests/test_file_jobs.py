@@ -38,6 +38,14 @@ def test_measure_history_job_round_trips_arrays(spark, scratch_dir):
         F.from_json("measures", "array<double>").alias("measures"),
         F.from_json("pre_measures", "array<double>").alias("pre_measures"))
     assert_rows_equal(spark_rows(back), spark_rows(sales.sales_measure_history(spark, small())))
+    bad = spark.read.parquet(os.path.join(scratch_dir, "q"))
+    assert bad.select("reason").distinct().collect() in ([], [("number",)])
+    feed_rows = tables.feed(spark, small())
+    from ledgerline.operators.parse import raw_records
+    from ledgerline.functions.text import all_decimal_text
+    india = raw_records(feed_rows, keep=("msg_id",)).where(F.col("country") == "India")
+    want = india.where(~all_decimal_text([F.col(m) for m in sales.MEASURES])).select("msg_id").distinct().count()
+    assert bad.count() == want
 
 
 def test_rule_job_and_export_job(spark, scratch_dir):
