@@ -270,3 +270,56 @@ SELECT msg_id, orderID, total_a, total_b FROM (
   FROM typed) t
 WHERE total_a IS DISTINCT FROM total_b
 """
+
+# The catalog's enabled rules as given, each condition restated; share is the
+# fraction of typed records on which it holds (NULL counts as not holding).
+RULE_HIT_COUNTS_SQL = RECORDS_SQL + """
+, hits AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE orderID > 897751939) AS high_id,
+         count(*) FILTER (WHERE salesChannel = 'Offline') AS offline,
+         count(*) FILTER (WHERE total > 0) AS positive_total,
+         count(*) AS all_rows,
+         count(*) FILTER (WHERE salesChannel = 'Online') AS online,
+         count(*) FILTER (WHERE salesChannel <> 'Online') AS not_online,
+         count(*) FILTER (WHERE totalRevenue < 10) AS tiny,
+         count(*) FILTER (WHERE orderPriority = 'C') AS prio_c,
+         count(*) FILTER (WHERE orderPriority = 'H') AS prio_h,
+         count(*) FILTER (WHERE orderPriority = '') AS prio_blank,
+         count(*) FILTER (WHERE totalProfit < 0) AS loss,
+         count(*) FILTER (WHERE totalRevenue > 0 AND totalProfit / totalRevenue < 0.4) AS thin,
+         count(*) FILTER (WHERE unitCost > unitPrice) AS cost_above_price,
+         count(*) FILTER (WHERE region = 'Eastern Reach') AS eastern,
+         count(*) FILTER (WHERE region = 'Coral Coast') AS coral,
+         count(*) FILTER (WHERE region = 'Northern Isles') AS isles,
+         count(*) FILTER (WHERE country = 'India') AS india,
+         count(*) FILTER (WHERE unitsSold IS NULL OR unitsSold = '') AS no_units
+  FROM typed)
+SELECT rule_set, CAST(version AS INTEGER) AS version, CAST(position AS INTEGER) AS position, name, fired,
+       CASE WHEN n > 0 THEN fired / n END AS share
+FROM (
+  SELECT 'sales' AS rule_set, 1 AS version, 1 AS position, 'high_id_total' AS name, high_id AS fired, n FROM hits
+  UNION ALL SELECT 'sales', 2, 1, 'high_id_total', high_id, n FROM hits
+  UNION ALL SELECT 'ordering', 1, 1, 'base', high_id, n FROM hits
+  UNION ALL SELECT 'ordering', 1, 2, 'offline_fee', offline, n FROM hits
+  UNION ALL SELECT 'ordering', 1, 3, 'never_fires', positive_total, n FROM hits
+  UNION ALL SELECT 'Ordering', 1, 1, 'base_upper', all_rows, n FROM hits
+  UNION ALL SELECT 'channel_discount', 1, 1, 'online_two_pct', online, n FROM hits
+  UNION ALL SELECT 'channel_discount', 1, 2, 'offline_list', not_online, n FROM hits
+  UNION ALL SELECT 'channel_discount', 2, 1, 'online_three_pct', online, n FROM hits
+  UNION ALL SELECT 'channel_discount', 2, 2, 'offline_list', not_online, n FROM hits
+  UNION ALL SELECT 'channel_discount', 2, 3, 'tiny_orders', tiny, n FROM hits
+  UNION ALL SELECT 'priority_fees', 1, 1, 'critical_fee', prio_c, n FROM hits
+  UNION ALL SELECT 'priority_fees', 1, 2, 'high_fee', prio_h, n FROM hits
+  UNION ALL SELECT 'priority_fees', 1, 3, 'relabel_blank', prio_blank, n FROM hits
+  UNION ALL SELECT 'margin_flags', 1, 1, 'loss_maker', loss, n FROM hits
+  UNION ALL SELECT 'margin_flags', 1, 2, 'thin_margin', thin, n FROM hits
+  UNION ALL SELECT 'margin_flags', 1, 3, 'swap', cost_above_price, n FROM hits
+  UNION ALL SELECT 'region_tax', 1, 1, 'eastern', eastern, n FROM hits
+  UNION ALL SELECT 'region_tax', 1, 2, 'coral', coral, n FROM hits
+  UNION ALL SELECT 'region_tax', 1, 3, 'isles_exempt', isles, n FROM hits
+  UNION ALL SELECT 'region_tax', 1, 4, 'india_surcharge', india, n FROM hits
+  UNION ALL SELECT 'region_tax', 1, 5, 'unknown_units', no_units, n FROM hits
+) r
+"""
+
