@@ -109,7 +109,7 @@ class WordEncoder:
     so the ids of the words, each with its space, are the ids of the text."""
 
     BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-    REMEMBERED = 1_000_000
+    REMEMBERED = 500_000
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
