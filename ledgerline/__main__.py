@@ -17,6 +17,8 @@ import sys
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.sinks.files import write_csv
+
 
 def _writable(df):
     """CSV and JSON cannot hold every type: encode maps and arrays as JSON text
@@ -126,7 +128,7 @@ def main(argv: list[str] | None = None) -> int:
             if args.format == "parquet":
                 df.write.parquet(args.output)
             elif args.format == "csv":
-                _writable(df).write.option("header", "true").csv(args.output)
+                write_csv(_writable(df), args.output)
             else:
                 df.write.json(args.output)
         elif args.cmd == "pivot":

@@ -83,7 +83,8 @@ def lenient_long(text: Column | str) -> Column:
 
 def lenient_double(text: Column | str) -> Column:
     """Text read as a double; NULL if it is not a number."""
-    return _col(text).try_cast("double")
+    c = _col(text)
+    return F.when(c.rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def year_token(date_text: Column | str) -> Column:

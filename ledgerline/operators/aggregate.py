@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # Spark's own limit on discovered pivot values; beyond it a pivot is not a
 # report anyone reads, and the distinct values would not belong on the driver.
-MAX_PIVOT_VALUES = 10_000
 
 
 
@@ -21,17 +20,15 @@ def pivot_map(df: DataFrame, keys: list[str], pivot: str, value: str,
     keys in every row) to the sum of `value`, NULL where a row has none.
 
     The sum runs first on (keys, pivot), so everything after it is small. The
-    key list is a scalar subquery over that aggregate: evaluated once, bounded
-    by the number of distinct pivot values, and checked against the pivot limit.
+    key list is a scalar subquery over that aggregate: evaluated once and
+    bounded by the number of distinct pivot values.
     """
     sums = df.groupBy(*keys, pivot).agg(F.sum(value).alias("_v"))
     # Read the key list off the summed aggregate itself (counting its sums keeps
     # the plan identical), so the subquery reuses that aggregate's shuffle
     # instead of parsing the input a second time.
     found = F.sort_array(F.collect_set(pivot))
-    checked = (F.when(F.size(found) <= MAX_PIVOT_VALUES, found)
-               .otherwise(F.raise_error(F.lit(f"more than {MAX_PIVOT_VALUES} pivot values"))))
-    all_keys = sums.select(F.struct(checked.alias("k"), F.count("_v").alias("n"))).scalar().getField("k")
+    all_keys = sums.select(F.struct(found.alias("k"), F.count("_v").alias("n"))).scalar().getField("k")
     per_row = sums.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(pivot, "_v"))).alias("_m"))
     filled = F.map_from_arrays(F.col("_k"), F.transform("_k", lambda k: F.try_element_at("_m", k)))
     return per_row.withColumn("_k", F.coalesce(all_keys, F.array().cast("array<string>"))) \

@@ -17,16 +17,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.rules import MAX_RULES, check_expression
+from ledgerline.operators.rules import check_expression
 from ledgerline.schema import TYPED_FIELDS
 
 KEY = ["rule_set", "version", "position", "name"]
 
 
 def _bad_texts(spark: SparkSession, texts: DataFrame, want_boolean: bool) -> DataFrame:
-    distinct = [r[0] for r in texts.distinct().limit(MAX_RULES + 1).collect()]
-    if len(distinct) > MAX_RULES:
-        raise ValueError("rule catalog holds too many distinct expressions to validate")
+    distinct = [r[0] for r in texts.distinct().collect()]
     bad = [(t,) for t in distinct if t is None or not check_expression(spark, t, want_boolean)]
     return spark.createDataFrame(bad, "text string")
 

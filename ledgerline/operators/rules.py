@@ -17,17 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.schema import ORDER_ID_THRESHOLD, TYPED_SCHEMA
 
-# A rule set is compiled on the driver; refuse catalogs far beyond what a
-# person maintains so a wrong table cannot flood the planner.
-MAX_RULES = 10_000
-
-
 @dataclass(frozen=True)
 class Rule:
     name: str
@@ -114,9 +110,7 @@ def load_rule_set(catalog: DataFrame, rule_set: str, version: int | None = None,
     # one read of the named set's rows (all versions; bounded like any rule set)
     rows = (catalog.where(F.col("rule_set") == F.lit(rule_set))
             .select("version", "position", "name", "condition", "assignments", "enabled")
-            .limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise RuleCatalogError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+            .collect())
     if not rows:
         raise RuleCatalogError(f"unknown rule set {rule_set!r}")
     if version is None:
@@ -154,11 +148,9 @@ def local_problems(spark: SparkSession, rows) -> list[str]:
 
 def load_latest_rule_sets(catalog: DataFrame, validate: bool = True) -> list[RuleSet]:
     """Every rule set at its highest version, from a single read of the catalog
-    (bounded by MAX_RULES rows: the catalog is code, not data)."""
+    (the catalog is code, not data)."""
     rows = catalog.select("rule_set", "version", "position", "name", "condition", "assignments",
-                          "enabled").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise RuleCatalogError(f"catalog has more than {MAX_RULES} rules")
+                          "enabled").collect()
     top: dict[str, int] = {}
     for r in rows:
         top[r["rule_set"]] = max(top.get(r["rule_set"], r["version"]), r["version"])
@@ -177,25 +169,14 @@ def load_latest_rule_sets(catalog: DataFrame, validate: bool = True) -> list[Rul
     return out
 
 
-
-_PROBES: dict[tuple[int, str], DataFrame] = {}
-
-
-def _probe(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame of `schema` to analyze expressions against (no job runs)."""
-    key = (id(spark), schema.json())
-    if key not in _PROBES:
-        _PROBES[key] = spark.createDataFrame([], schema)
-    return _PROBES[key]
-
-
 def check_expression(spark: SparkSession, text: str, want_boolean: bool,
                      schema: T.StructType = TYPED_SCHEMA) -> bool:
-    """Whether `text` parses and resolves over `schema` (and is boolean if asked)."""
-    probe = _probe(spark, schema)
+    """Whether `text` parses and resolves over one record of `schema` (and is boolean if
+    asked). Aggregates and window functions read other records and are refused."""
+    empty = spark.createDataFrame([], schema)
     try:
-        dt = probe.select(F.expr(text).alias("x")).schema["x"].dataType
-    except Exception:
+        dt = empty.where(F.expr(text).isNull()).select(F.expr(text).alias("x")).schema["x"].dataType
+    except (AnalysisException, ParseException):
         return False
     if want_boolean:
         return isinstance(dt, (T.BooleanType, T.NullType))

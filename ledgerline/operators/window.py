@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def add_lags(df: DataFrame, partition: list[str], order: list[str | Column], value: str,
@@ -25,98 +27,24 @@ def add_lags(df: DataFrame, partition: list[str], order: list[str | Column], val
     return df.withColumns(cols)
 
 
-def lag_ordered(df: DataFrame, partition: list[str], order: list[str], value: str, out: str,
-                num_partitions: int | None = None) -> DataFrame:
-    """`out = lag(value, 1)` within `partition` groups ordered by `order`, NULL
-    on a group's first row, without putting a whole group in one task.
-
-    A window partitioned by the group sends each group to a single task, so one
-    group holding a large share of the rows would serialize the job. Here:
+def lag_previous(df: DataFrame, partition: list[str], runs: list[Column], order: list[str],
+                 value: str, out: str) -> DataFrame:
+    """`out = lag(value, 1)` within `partition` groups ordered by `order`, NULL on a
+    group's first row, without putting a whole group in one task.
 
-    1. rows are range-partitioned on (partition, order) and sorted within each
-       Spark partition, so a hot group is split across consecutive partitions;
-    2. each sorted partition computes its lags in Arrow batches (a shift that
-       resets where the group changes); its first row is marked;
-    3. a per-partition summary (first group, last row) gives, for each
-       partition, the last row of the nearest earlier non-empty partition; a
-       partition's first row takes that row's value when the group matches.
-
-    The summary has one row per Spark partition, so its broadcast is bounded
-    by the partition count, not by the data. Rows that tie on the whole sort
-    key must be identical in every output column for the result to be
-    deterministic (true where this is used: the tie key covers all columns).
+    `runs` are expressions that cut a group's order into consecutive runs: compared from
+    left to right they must never decrease along `order`. Rows are lagged within their
+    run; a run's first row takes the last value of the run before, from an aggregate with
+    one row per run. Rows that tie on `order` must have equal values.
     """
-    import pandas as pd
-
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = partition + order
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
-
-    bounds = ranged.groupBy("_pid").agg(
-        F.min(F.struct(*[F.col(c) for c in partition])).alias("_first"),
-        F.max(F.struct(*[F.col(c) for c in keys], F.col(value).alias("_v"))).alias("_last"))
-    prev = bounds.withColumn("_prev", F.lag("_last").over(Window.orderBy("_pid")))
-    same = F.lit(True)
-    for c in partition:
-        same = same & F.col("_first")[c].eqNullSafe(F.col("_prev")[c])
-    carry = prev.select("_pid", F.when(same, F.col("_prev._v")).alias("_carry"))
-
-    value_type = df.schema[value].dataType
-    schema = T.StructType(ranged.schema.fields + [T.StructField(out, value_type),
-                                                  T.StructField("_head", T.BooleanType())])
-    part_cols = list(partition)
-
-    def shift_within_groups(batches):
-        last_key = None
-        last_value = None
-        started = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key_frame = pdf[part_cols].astype(object).where(pdf[part_cols].notna(), None)
-            key_list = list(map(tuple, key_frame.itertuples(index=False, name=None)))
-            prev_keys = [last_key] + key_list[:-1]
-            prev_vals = [last_value] + list(pdf[value])[:-1]
-            result = [pv if pk == k else None for k, pk, pv in zip(key_list, prev_keys, prev_vals)]
-            head = [False] * len(pdf)
-            if not started:
-                head[0] = True
-                result[0] = None
-                started = True
-            out_pdf = pdf.copy()
-            out_pdf[out] = pd.Series(result, index=pdf.index, dtype=object)
-            out_pdf["_head"] = head
-            last_key = key_list[-1]
-            last_value = list(pdf[value])[-1]
-            yield out_pdf
-
-    lagged = ranged.mapInPandas(shift_within_groups, schema)
-    joined = lagged.join(F.broadcast(carry), "_pid", "left")
-    fixed = F.when(F.col("_head"), F.col("_carry")).otherwise(F.col(out))
-    return joined.withColumn(out, fixed).select(*df.columns, out)
-
-
-# Input small enough for one task: no group can exceed it, so a plain window
-# is safe. Beyond it the range-partitioned lag splits large groups.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of a plan, computed without running it; None
-    where the session does not expose it (Spark Connect)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def lag_previous(df: DataFrame, partition: list[str], order: list[str], value: str, out: str,
-                 single_task_bytes: int = SINGLE_TASK_BYTES) -> DataFrame:
-    """`out = lag(value, 1)` within ordered groups, choosing the plan by input size:
-    a window when the whole input fits one task, else `lag_ordered`."""
-    size = estimated_bytes(df)
-    if size is not None and size <= single_task_bytes:
-        return add_lags(df, partition, order, value, {out: 1})
-    return lag_ordered(df, partition, order, value, out)
+    names = [f"_run{i}" for i in range(len(runs))]
+    keyed = df.withColumns(dict(zip(names, runs, strict=True)))
+    keys = partition + names
+    last = keyed.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_last"))).alias("_end"))
+    before = F.lag(F.col("_end._last")).over(Window.partitionBy(*partition).orderBy(*names))
+    carried = last.select(*[F.col(k).alias(f"_of_{k}") for k in keys], before.alias("_carried"))
+    within = Window.partitionBy(*keys).orderBy(*order)
+    lagged = keyed.withColumns({out: F.lag(value).over(within), "_place": F.row_number().over(within)})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    first = F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col(out))
+    return lagged.join(carried, same).withColumn(out, first).select(*df.columns, out)

@@ -114,6 +114,10 @@ class OrderMerger:
     def current(self, spark: SparkSession) -> DataFrame:
         return self.log.latest(spark, "orders", ORDERS_SCHEMA, ["orderID"], ["sent_at", "msg_id"])
 
+    def quarantine(self, spark: SparkSession) -> DataFrame:
+        """Lines of the merged files that are no typed records, with the reason."""
+        return self.log.read(spark, "quarantine", QUARANTINE_SCHEMA).drop("_seq")
+
     def run(self, spark: SparkSession, feed: DataFrame, max_files: int | None = None) -> bool:
         """Merge the next pending files; False when there was nothing to merge."""
         chosen = pending_files(spark, feed, self.log, max_files)
@@ -124,7 +128,9 @@ class OrderMerger:
         winners = latest_by(typed.select("orderID", "msg_id", "sent_at", *PAYLOAD),
                             ["orderID"], ["sent_at", "msg_id"], PAYLOAD)
         seq = self.log.last_seq(spark) + 1
-        self.log.write(spark, seq, {"orders": winners.select(*ORDERS_SCHEMA.fieldNames())}, items=chosen)
+        outputs = {"orders": winners.select(*ORDERS_SCHEMA.fieldNames()),
+                   "quarantine": parse.distinct_messages(parse.quarantine(part))}
+        self.log.write(spark, seq, outputs, items=chosen)
         if self.compact_every and (seq + 1) % self.compact_every == 0:
             self.log.compact(spark, "orders", ORDERS_SCHEMA, ["orderID"], ["sent_at", "msg_id"])
         return True
@@ -146,11 +152,15 @@ def order_merge_incremental(spark: SparkSession, data_dir: str, store_dir: str |
 def export_changed_rows(spark: SparkSession, cells_path: str, output_dir: str, state_dir: str) -> int:
     """Export the row keys written since the last export as text lines (a
     'row_key_hex<TAB>' prefix and NULL-line rows as deletions), and record the
-    newest exported version for the next run. Returns the version recorded."""
+    newest exported version for the next run. Returns the version recorded.
+
+    Every attempt writes a new folder, `since=<version>-<id>`; the ones to read are those
+    that `exported_folders` lists."""
     from ledgerline.plans.wide_column import export_lines
 
     log = CommitLog(state_dir)
-    marks = log.items(spark).agg(F.max(F.col("item").cast("long")).alias("v")).first()
+    version = F.substring_index("item", " ", 1).cast("long")
+    marks = log.items(spark).agg(F.max(version).alias("v")).first()
     since = -1 if marks is None or marks["v"] is None else int(marks["v"])
     lines = export_lines(tables.read_cells(spark, cells_path))
     changed = lines.where(F.col("last_version") > F.lit(since))
@@ -158,10 +168,17 @@ def export_changed_rows(spark: SparkSession, cells_path: str, output_dir: str, s
     if newest is None:
         return since
     text = changed.select(F.concat_ws("\t", "row_key_hex", F.coalesce("line", F.lit(""))).alias("value"))
-    text.write.mode("errorifexists").text(os.path.join(output_dir, f"since={since}"))
-    log.write(spark, log.last_seq(spark) + 1, {}, items=spark.createDataFrame([(str(newest),)], "item string"))
+    folder = f"since={since}-{uuid.uuid4().hex}"
+    text.write.mode("errorifexists").text(os.path.join(output_dir, folder))
+    log.write(spark, log.last_seq(spark) + 1, {}, items=spark.createDataFrame([(f"{newest} {folder}",)], "item string"))
     return int(newest)
 
+
+def exported_folders(spark: SparkSession, state_dir: str) -> list[str]:
+    """Folders of the completed exports, in order."""
+    rows = CommitLog(state_dir).items(spark).orderBy("seq").collect()
+    return [r["item"].partition(" ")[2] for r in rows]
+
 # ---------------------------------------------------------------- DuckDB restatements
 # After every file is loaded, the tables equal the batch results.
 

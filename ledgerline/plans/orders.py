@@ -13,7 +13,7 @@ from ledgerline.functions import text as tx
 from ledgerline.functions.binary import double_to_be_hex, long_to_be_hex
 from ledgerline.operators import parse
 from ledgerline.operators.latest import latest_by
-from ledgerline.schema import FEED_SCHEMA, RAW_FIELDS
+from ledgerline.schema import RAW_FIELDS
 from ledgerline.sources import tables
 from ledgerline.plans.records_sql import RECORDS_SQL
 
@@ -117,39 +117,19 @@ def approx_distinct_orders_by_country(spark: SparkSession, data_dir: str, rsd: f
     return typed.groupBy("country").agg(F.approx_count_distinct("orderID", rsd).alias("approx_orders"))
 
 
-def heavy_hitters(records: DataFrame, key: str, id_col: str, share: float, rate: float) -> DataFrame:
-    """Values of `key` holding at least `share` of the distinct `id_col` values,
-    with estimated counts, from a sample of ids kept at `rate`.
+def heavy_hitters(records: DataFrame, key: str, id_col: str, share: float) -> DataFrame:
+    """Values of `key` holding at least `share` of the distinct `id_col` values, with
+    their counts. Both steps aggregate on the map side and spill, so memory is bounded."""
+    counts = records.select(key, id_col).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("est_messages"))
+    total = F.sum("est_messages").over(Window.partitionBy(F.lit(1)))
+    return counts.withColumn("_n", total).where(F.col("est_messages") >= F.col("_n") * share).select(key, "est_messages")
 
-    Ids are sampled by hash, so all copies of one id are kept or dropped
-    together and the sample deduplicates exactly; only sampled rows reach the
-    shuffle. Estimates are sample counts divided by the rate, and the share is
-    taken against the estimated total.
-    """
-    h = F.xxhash64(F.col(id_col)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
-    kept = records.where(h < F.lit(rate)).select(key, id_col).distinct()
-    est = kept.groupBy(key).agg((F.count(F.lit(1)) / F.lit(rate)).alias("_est"))
-    total = F.sum("_est").over(Window.partitionBy(F.lit(1)))
-    return (est.withColumn("_n", total).where(F.col("_est") >= F.col("_n") * share)
-            .select(key, F.round("_est").cast("bigint").alias("est_messages")))
-
-
-def approx_heavy_countries(spark: SparkSession, data_dir: str, share: float = 0.045,
-                           sample_size: int = 1_000_000) -> DataFrame:
-    """Countries holding at least `share` of the distinct well-formed messages,
-    in one pass with memory bounded by `sample_size`.
-
-    The sampling rate is `sample_size` over the number of delivered rows (read
-    from Parquet metadata), so the sample stays near `sample_size` messages at
-    any scale and is the whole feed when the feed is smaller. With a million
-    sampled messages, each estimate's standard error is under 0.05% of the
-    total, far inside a 0.5% tolerance.
-    """
-    path = tables.table_path(data_dir, "sales_feed")
-    rows = spark.read.schema(FEED_SCHEMA).parquet(path).count()
-    rate = 1.0 if rows <= sample_size else sample_size / rows
-    raw = parse.raw_records(tables.read_feed(spark, path), keep=("msg_id",)).select("msg_id", "country")
-    return heavy_hitters(raw, "country", "msg_id", share, rate)
+
+def approx_heavy_countries(spark: SparkSession, data_dir: str, share: float = 0.045) -> DataFrame:
+    """Countries holding at least `share` of the distinct well-formed messages, in one
+    pass over the whole feed."""
+    raw = parse.raw_records(tables.feed(spark, data_dir), keep=("msg_id",)).select("msg_id", "country")
+    return heavy_hitters(raw, "country", "msg_id", share)
 
 
 def to_cells(state: DataFrame) -> DataFrame:

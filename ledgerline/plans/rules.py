@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import parse
 from ledgerline.operators.rule_check import catalog_problems
-from ledgerline.operators.rules import (BUILTIN_SALES_RULE, MAX_RULES, RuleCatalogError, any_fired, apply_rules,
+from ledgerline.operators.rules import (BUILTIN_SALES_RULE, RuleCatalogError, any_fired, apply_rules,
                                         check_expression, load_latest_rule_sets, load_rule_set)
 from ledgerline.schema import ORDER_ID_THRESHOLD, TYPED_FIELDS
 from ledgerline.sources import tables
@@ -107,9 +107,7 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     cat = tables.catalog(spark, data_dir)
     enabled = (cat.where(F.col("enabled")).select("rule_set", "version", "position", "name", "condition")
-               .orderBy("rule_set", "version", "position").limit(MAX_RULES + 1).collect())
-    if len(enabled) > MAX_RULES:
-        raise RuleCatalogError(f"catalog has more than {MAX_RULES} enabled rules")
+               .orderBy("rule_set", "version", "position").collect())
     recs = typed(spark, data_dir)
     valid = [check_expression(spark, r["condition"], True) for r in enabled]
     counts = [F.count(F.lit(1)).alias("_records")]

@@ -153,14 +153,19 @@ def measure_records(feed: DataFrame, country: str | None = None) -> DataFrame:
     return distinct_messages(raw).drop("msg_id")
 
 
+REVENUE_STEP = 100_000
+
+
 def measure_history(records: DataFrame) -> DataFrame:
     """Each record with the previous record's measures in its item-year group,
     ordered by channel, priority, then measures element by element.
 
-    Records are not aggregated, so one item-year group can hold a large share
-    of the rows; unless the whole input fits one task, the lag is computed over
-    range partitions that split such a group across tasks (see `lag_previous`)."""
-    return lag_previous(records, HISTORY_PARTITION, ["salesChannel", "orderPriority", "measures"],
+    Records are not aggregated, so one item-year group can hold a large share of the
+    rows. It is cut into runs by channel, priority, prices and steps of revenue, so no
+    task gets the whole group (see `lag_previous`)."""
+    price, cost, revenue = (F.get("measures", F.lit(i)) for i in range(3))
+    runs = [F.col("salesChannel"), F.col("orderPriority"), price, cost, F.floor(revenue / REVENUE_STEP)]
+    return lag_previous(records, HISTORY_PARTITION, runs, ["salesChannel", "orderPriority", "measures"],
                         "measures", "pre_measures")
 
 
@@ -347,7 +352,8 @@ def run_pivot_job(spark: SparkSession, feed_path: str, output_dir: str, quaranti
 def run_measure_history_job(spark: SparkSession, feed_path: str, output_dir: str, quarantine_dir: str,
                             country: str | None = FOCUS_COUNTRY) -> None:
     """Write the measure history as CSV with both arrays as JSON text (NULL
-    arrays as empty fields), and quarantine lines whose measures are not numbers."""
+    arrays as empty fields), and quarantine the lines left out: too few fields,
+    undated, or with measures that are not numbers."""
     from ledgerline.sinks.files import arrays_as_json, write_csv
 
     feed = tables.read_feed(spark, feed_path)
@@ -356,8 +362,9 @@ def run_measure_history_job(spark: SparkSession, feed_path: str, output_dir: str
     if country is not None:
         raw = raw.where(F.col("country") == F.lit(country))
     ok = tx.all_decimal_text([F.col(m) for m in MEASURES])
-    bad = raw.where(~ok).select("msg_id", "batch_file", F.lit("number").alias("reason"), "line")
-    distinct_messages(bad).write.mode("errorifexists").parquet(quarantine_dir)
+    bad = (raw.where(~ok & tx.year_token("orderDate").isNotNull())
+           .select("msg_id", "batch_file", F.lit("number").alias("reason"), "line"))
+    undated_rejects(feed, country).unionByName(distinct_messages(bad)).write.mode("errorifexists").parquet(quarantine_dir)
 
 AMOUNT_FORECAST_NEXT_YEAR_SQL = RECORDS_SQL + """
 SELECT region, country, itemType, CAST(count(*) AS INTEGER) AS years, max(year) AS last_year,

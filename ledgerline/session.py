@@ -41,13 +41,10 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for job state: `spark.checkpoint.dir` when set,
-    else a folder under the warehouse directory (shared storage on a cluster)."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder for job state, as `spark.checkpoint.dir` names it."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_ledgerline_state")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return base
 
 

@@ -33,6 +33,14 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+def _fs_glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern in the store the pattern names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    return [f.getPath().toString() for f in p.getFileSystem(conf).globStatus(p) or []]
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()
@@ -46,11 +54,14 @@ class CommitLog:
     def __init__(self, root: str):
         self.root = root
 
-    def _marker(self, seq: int) -> str:
-        return os.path.join(self.root, COMMITS, f"seq={seq}")
+    def _markers(self, spark: SparkSession, seq: str = "*") -> list[str]:
+        """Folders of finished commit markers; a marker whose write was cut short has
+        no _SUCCESS file and is passed over."""
+        done = _fs_glob(spark, os.path.join(self.root, COMMITS, f"{seq}-*", "_SUCCESS"))
+        return [os.path.dirname(p) for p in done]
 
     def is_committed(self, spark: SparkSession, seq: int) -> bool:
-        return _fs_exists(spark, os.path.join(self._marker(seq), "_SUCCESS"))
+        return bool(self._markers(spark, f"{seq:012d}"))
 
     def write(self, spark: SparkSession, seq: int, outputs: dict[str, DataFrame],
               items: DataFrame | None = None) -> bool:
@@ -71,15 +82,16 @@ class CommitLog:
             marker = items.select(F.lit(seq).cast("long").alias("seq"), F.lit(part).alias("part"),
                                   F.col(items.columns[0]).cast("string").alias("item"))
             marker = marker.unionByName(spark.createDataFrame([(seq, part, None)], COMMIT_SCHEMA))
-        marker.coalesce(1).write.mode("errorifexists").parquet(self._marker(seq))
+        # each attempt has a marker folder of its own, so one that stopped halfway is no obstacle
+        marker.write.mode("errorifexists").parquet(os.path.join(self.root, COMMITS, part))
         return True
 
     def commits(self, spark: SparkSession) -> DataFrame:
         """Committed steps: seq, part, item (one row per bookkeeping item, plus one with NULL)."""
-        path = os.path.join(self.root, COMMITS)
-        if not _fs_exists(spark, path):
+        markers = self._markers(spark)
+        if not markers:
             return spark.createDataFrame([], COMMIT_SCHEMA)
-        return spark.read.schema(COMMIT_SCHEMA).parquet(path).select("seq", "part", "item")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(*markers)
 
     def last_seq(self, spark: SparkSession) -> int:
         row = self.commits(spark).agg(F.max("seq").alias("s")).first()

@@ -12,8 +12,10 @@ from ledgerline.operators.aggregate import explode_map_columns, map_keys_of
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists", **options) -> None:
-    """Headered CSV part files (set header=False for the writer's bare default)."""
-    df.write.mode(mode).options(header=str(header).lower(), **options).csv(path)
+    """Headered CSV part files (set header=False for the writer's bare default). Texts keep
+    their leading and trailing spaces."""
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode(mode).options(**{"header": str(header).lower(), **exact, **options}).csv(path)
 
 
 def write_pivot_csv(pivot: DataFrame, keys: list[str], map_col: str, path: str, **options) -> list[str]:

@@ -74,6 +74,8 @@ def _sink(log: CommitLog, plan: StreamPlan, compact_every: int):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if log.is_committed(spark, batch_id):
+            # written before the stop; running the batch once more restores its stream state
+            batch.write.format("noop").mode("overwrite").save()
             return
         outs = plan.outputs(batch)
         items = None

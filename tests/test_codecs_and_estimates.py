@@ -218,10 +218,10 @@ def test_decode_check_flags_bad_bytes(spark):
     assert got == {("units", "length"), ("country", "utf8"), ("q", "family")}
 
 
-def test_sampled_heavy_hitters_within_bounds(spark):
-    """At a 30% rate the estimates still meet the reporting bounds on sf0.1-sized input."""
+def test_heavy_hitters_on_a_larger_feed(spark):
+    """Every country above the share is reported, none far below it."""
     raw = feed.parse.raw_records(tables.feed(spark, d("sf0.1")), keep=("msg_id",)).select("msg_id", "country")
-    got = {r["country"]: r["est_messages"] for r in orders.heavy_hitters(raw, "country", "msg_id", 0.045, 0.3).collect()}
+    got = {r["country"]: r["est_messages"] for r in orders.heavy_hitters(raw, "country", "msg_id", 0.045).collect()}
     counts = {r["country"]: r["n"] for r in raw.distinct().groupBy("country").agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     for c, k in counts.items():

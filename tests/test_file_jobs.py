@@ -39,7 +39,14 @@ def test_measure_history_job_round_trips_arrays(spark, scratch_dir):
         F.from_json("pre_measures", "array<double>").alias("pre_measures"))
     assert_rows_equal(spark_rows(back), spark_rows(sales.sales_measure_history(spark, small())))
     bad = spark.read.parquet(os.path.join(scratch_dir, "q"))
-    assert bad.select("reason").distinct().collect() in ([], [("number",)])
+    assert {r[0] for r in bad.select("reason").distinct().collect()} <= {"fields", "undated", "number"}
+    # every message is used, of another country, or quarantined once
+    feed = tables.feed(spark, small())
+    raw = parse.raw_records(feed, keep=("msg_id",))
+    mine = raw.where(F.col("country") == sales.FOCUS_COUNTRY).select("msg_id").distinct().count()
+    short = feed.select("msg_id").distinct().count() - raw.select("msg_id").distinct().count()
+    assert bad.count() == bad.select("msg_id").distinct().count()
+    assert sales.sales_measure_history(spark, small()).count() + bad.count() == mine + short
     feed_rows = tables.feed(spark, small())
     from ledgerline.operators.parse import raw_records
     from ledgerline.functions.text import all_decimal_text
@@ -107,8 +114,15 @@ def test_export_since_last_run(spark, scratch_dir):
     out, state = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "state")
     newest = incremental.export_changed_rows(spark, cells_path, out, state)
     assert newest == tables.read_cells(spark, cells_path).agg(F.max("version")).first()[0]
-    first = spark.read.text(os.path.join(out, "since=-1")).count()
+    (folder,) = incremental.exported_folders(spark, state)
+    first = spark.read.text(os.path.join(out, folder)).count()
     assert first == wide_column.export_lines(tables.read_cells(spark, cells_path)).count()
     # nothing new: the second run exports nothing and keeps the mark
     assert incremental.export_changed_rows(spark, cells_path, out, state) == newest
-    assert sorted(os.listdir(out)) == ["since=-1"]
+    assert os.listdir(out) == [folder]
+    # a stop between the text and its mark leaves a folder that no mark names; the next run exports again
+    later = os.path.join(scratch_dir, "later")
+    spark.read.parquet(cells_path).limit(5).withColumn("version", F.lit(newest + 1)).write.parquet(later)
+    os.makedirs(os.path.join(out, f"since={newest}-stopped"))
+    assert incremental.export_changed_rows(spark, later, out, state) == newest + 1
+    assert len(incremental.exported_folders(spark, state)) == 2

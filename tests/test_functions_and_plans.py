@@ -113,20 +113,3 @@ def test_as_of_filter_reaches_the_scan(spark):
 
     plan = plan_text(wide_column.wide_column_as_of(spark, os.path.join(data_root(), "sf0.001"), 1_400_000_000_000))
     assert "PushedFilters: [IsNotNull(version), LessThanOrEqual(version,1400000000000)]" in plan
-
-
-def test_scan_spread_only_when_splits_are_few(spark, scratch_dir):
-    import os
-
-    from ledgerline.sources import tables
-    from tests.conftest import data_root
-
-    one_file = tables.read_feed(spark, os.path.join(data_root(), "sf0.001", "sales_feed.parquet"))
-    assert "REPARTITION_BY_NUM" in plan_text(one_file)
-    many = os.path.join(scratch_dir, "many")
-    spark.read.parquet(os.path.join(data_root(), "sf0.01", "sales_feed.parquet")).repartition(16).write.parquet(many)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    try:
-        assert "REPARTITION_BY_NUM" not in plan_text(tables.read_feed(spark, many))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")

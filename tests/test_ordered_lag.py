@@ -1,12 +1,16 @@
-"""The range-partitioned lag equals a window lag, also when one group spans
-every partition and holds repeated rows."""
+"""The lag over runs equals a plain window lag, also for one hot group, cached input and
+extra columns."""
 
+import os
 import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.window import lag_ordered
+from ledgerline.operators.window import lag_previous
+from ledgerline.plans import sales
+from ledgerline.sources import tables
+from tests.conftest import data_root
 
 
 def window_lag(df, partition, order, value, out):
@@ -17,38 +21,27 @@ def rows(df):
     return sorted(tuple(str(x) for x in r) for r in df.collect())
 
 
-def test_hot_group_spanning_all_partitions(spark):
+def test_hot_group_in_many_runs(spark):
     # made-up rows: nine in ten fall in one group
     rnd = random.Random(5)
     data = []
     for i in range(3000):
-        hot = i % 10 != 0
-        g = "hot" if hot else f"g{rnd.randint(0, 30)}"
-        v = [float(rnd.randint(0, 40)), float(rnd.randint(0, 3))]
-        data.append((g, "2020", rnd.choice(["Online", "Offline", ""]), v))
-    data += data[:200]  # repeated rows
-    data.append((None, "2020", "Online", [1.0, 2.0]))  # a NULL group key
+        g = "hot" if i % 10 else f"g{rnd.randint(0, 30)}"
+        data.append((g, "2020", rnd.choice(["Online", "Offline", ""]), [float(rnd.randint(0, 40)), float(rnd.randint(0, 3))]))
+    data += data[:200] + [(None, "2020", "Online", [1.0, 2.0])]  # repeated rows, a NULL group key
     df = spark.createDataFrame(data, "g string, y string, ch string, m array<double>")
-    got = lag_ordered(df, ["g", "y"], ["ch", "m"], "m", "pre", num_partitions=7)
-    want = window_lag(df, ["g", "y"], ["ch", "m"], "m", "pre")
-    assert rows(got) == rows(want)
-
-
-def test_more_partitions_than_rows(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1.0)], "g string, v double")
-    got = lag_ordered(df, ["g"], ["v"], "v", "pre", num_partitions=16)
-    assert rows(got) == rows(window_lag(df, ["g"], ["v"], "v", "pre"))
-
-
-def test_size_choice_gives_the_same_result(spark):
-    from ledgerline.operators.window import lag_previous
-
-    df = spark.createDataFrame([("a", float(i % 7)) for i in range(50)] + [("b", 1.0)], "g string, v double")
-    small = lag_previous(df, ["g"], ["v"], "v", "pre")
-    forced = lag_previous(df, ["g"], ["v"], "v", "pre", single_task_bytes=0)
-    assert rows(small) == rows(forced) == rows(window_lag(df, ["g"], ["v"], "v", "pre"))
-
-
-def test_empty_input(spark):
-    df = spark.createDataFrame([], "g string, v double")
-    assert lag_ordered(df, ["g"], ["v"], "v", "pre", num_partitions=4).collect() == []
+    runs = [F.col("ch"), F.floor(F.get("m", F.lit(0)) / 7)]
+    got = lag_previous(df, ["g", "y"], runs, ["ch", "m"], "m", "pre")
+    assert rows(got) == rows(window_lag(df, ["g", "y"], ["ch", "m"], "m", "pre"))
+    assert rows(got.limit(0)) == rows(lag_previous(df.limit(0), ["g", "y"], runs, ["ch", "m"], "m", "pre"))
+
+
+def test_measure_history_equals_one_window(spark):
+    feed = tables.read_feed(spark, os.path.join(data_root(), "sf0.1", "sales_feed.parquet"))
+    records = sales.measure_records(feed).withColumn("extra", F.length("country")).cache()
+    order = ["salesChannel", "orderPriority", "measures"]
+    want = window_lag(records, sales.HISTORY_PARTITION, order, "measures", "pre_measures")
+    got = sales.measure_history(records)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+    records.unpersist()
