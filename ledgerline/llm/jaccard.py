@@ -21,7 +21,8 @@ from ledgerline.llm.text import ascii_lower, hash_bitmap, in_bitmap, let, ngram_
 
 NGRAM = 5               # words of an n-gram
 PERCENT = 80            # lowest Jaccard similarity of a link, in percent
-CHUNK_NGRAMS = 1_000_000  # n-grams of a block compared in one go; larger blocks are split
+CHUNK_NGRAMS = 1_000_000  # n-grams and documents of half a comparison;
+CHUNK_DOCS = 1_000        # larger blocks are split
 COLUMNS = 4_096         # n-grams of a fragment while overlaps are counted
 ORDERS = 6              # global orders to try before an empty fragment counts as agreement
 
@@ -197,7 +198,8 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     members = blocks.union(blocks.select("root", "root").distinct()).distinct()
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
     members = members.join(sizes, "node").checkpoint()
-    chunks = members.groupBy("root").agg(F.ceil(F.sum("n") / CHUNK_NGRAMS).cast("int").alias("chunks"))
+    chunks = members.groupBy("root").agg(F.ceil(F.greatest(
+        F.sum("n") / CHUNK_NGRAMS, F.count("*") / CHUNK_DOCS)).cast("int").alias("chunks"))
     members = members.join(chunks, "root")
 
     # only the texts of block members are cut into n-grams again, one text per set
