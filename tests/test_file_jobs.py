@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators import parse
 from ledgerline.plans import rules, sales, wide_column
 from ledgerline.sources import tables
 from tests.compare import assert_rows_equal, spark_rows
@@ -52,7 +53,7 @@ def test_measure_history_job_round_trips_arrays(spark, scratch_dir):
     from ledgerline.functions.text import all_decimal_text
     india = raw_records(feed_rows, keep=("msg_id",)).where(F.col("country") == "India")
     want = india.where(~all_decimal_text([F.col(m) for m in sales.MEASURES])).select("msg_id").distinct().count()
-    assert bad.count() == want
+    assert bad.where("reason = 'number'").count() == want
 
 
 def test_rule_job_and_export_job(spark, scratch_dir):
