@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,9 @@ BLOCK = pa.struct([("n", pa.int64()), ("crc32", pa.int64()), ("states", pa.binar
 
 def frequency_table(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens and their frequencies, at least 1 each, summing to 2**BITS."""
-    symbols, counts = np.unique(tokens, return_counts=True)
+    counts = np.bincount(tokens)
+    symbols = np.flatnonzero(counts)
+    counts = counts[symbols]
     frequencies = 1 + counts * ((1 << BITS) - len(symbols)) // counts.sum()
     frequencies[counts.argmax()] += (1 << BITS) - frequencies.sum()
     return symbols, frequencies
@@ -83,10 +86,12 @@ def decode_block(n: int, states: bytes, words: bytes, frequencies: np.ndarray) -
 def encode_segment(tokens: np.ndarray) -> dict:
     """Table and blocks of a segment, as the columns of its row."""
     symbols, frequencies = frequency_table(tokens)
+    position = np.zeros(symbols[-1] + 1, np.int32)
+    position[symbols] = np.arange(len(symbols))
     blocks = []
     for k in range(0, len(tokens), BLOCK_TOKENS):
         block = tokens[k:k + BLOCK_TOKENS]
-        states, words = encode_block(np.searchsorted(symbols, block), frequencies)
+        states, words = encode_block(position[block], frequencies)
         blocks.append({"n": len(block), "crc32": zlib.crc32(block.astype("<u4").tobytes()), "states": states, "words": words})
     return {"symbols": symbols, "frequencies": frequencies, "blocks": blocks}
 
@@ -103,12 +108,15 @@ def decode_segment(symbols: np.ndarray, frequencies: np.ndarray, blocks: list[di
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers words, which is faster than whole texts.
+    """Encodes texts piece by piece and remembers pieces, which is faster than whole texts.
 
-    A byte-level tokenizer never joins characters across a single space between two words,
-    so the ids of the words, each with its space, are the ids of the text."""
+    A byte-level tokenizer first splits a text where white space begins and where letters
+    end, so the ids of the pieces between such places are the ids of the text."""
 
-    BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+    SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+    LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+    # white space, then letters that only ASCII follows, or all up to the next white space
+    PIECE = re.compile(rf"{SPACE}*+(?:{LETTERS}++(?![^\x00-\x7f])|{OTHER}++)|{SPACE}++")
     REMEMBERED = 500_000
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -120,20 +128,27 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [self.BETWEEN_WORDS.sub("\0 ", t).split("\0") if "\0" not in t else [t] for t in texts]
-        new = list({w for words in cut for w in words}.difference(self.known))
+        cut = [self.PIECE.findall(t) for t in texts]
+        pieces = set().union(*cut)
+        new = list(pieces.difference(self.known))
         if len(self.known) + len(new) > self.REMEMBERED:
             self.known = {}
-            new = list({w for words in cut for w in words})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(coded.ids, np.uint32).tobytes()
-        for words in cut:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            new = list(pieces)
+        for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(coded.ids, np.uint32).tobytes()
+        for found in cut:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share."""
+    return WordEncoder(tokenizer_file)
 
 
 def _encode(tokenizer_file: str, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         part, segment = TaskContext.get().partitionId(), 0
         ids, docs, sizes, total = [], [], [], 0
 
