@@ -3,10 +3,13 @@
     python -m ledgerline list
     python -m ledgerline run sales_rule_totals /data/sales /out/totals [--format parquet|csv|json]
     python -m ledgerline pivot /data/sales/sales_feed.parquet /out/pivot /out/pivot_quarantine
+    python -m ledgerline totals /data/sales/sales_feed.parquet /data/sales/rule_catalog.parquet /out/totals /out/totals_quarantine --rule-set sales
+    python -m ledgerline measures /landing/sales/*.csv /out/measures /out/measures_quarantine --text
     python -m ledgerline export /data/sales/order_cells.parquet /out/dump
     python -m ledgerline stream order_upsert /landing/sales_feed/ /state/orders --every "1 minute"
 
-Submit with spark-submit on a cluster; with no master configured it runs locally.
+`--text` reads headerless text files, one record per line, instead of a feed table; it needs
+spark.checkpoint.dir, the folder that the driver and all executors share. Submit with spark-submit on a cluster; with no master configured it runs locally.
 """
 
 from __future__ import annotations
@@ -93,13 +96,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--master", default=None)
+    totals = sub.add_parser("totals", help="records above the threshold with the totals of a rule set")
+    totals.add_argument("feed_path")
+    totals.add_argument("catalog_path")
+    totals.add_argument("--rule-set", default="sales")
     pivot = sub.add_parser("pivot", help="item pivot CSV with amount history under pre-data")
-    pivot.add_argument("feed_path")
-    pivot.add_argument("output")
-    pivot.add_argument("quarantine")
-    pivot.add_argument("--country", default="India")
-    pivot.add_argument("--all-countries", action="store_true", help="pivot every country")
-    pivot.add_argument("--master", default=None)
+    measures = sub.add_parser("measures", help="measures of each record beside those of the one before, as CSV")
+    for job in (pivot, measures):
+        job.add_argument("feed_path")
+        job.add_argument("--country", default="India")
+        job.add_argument("--all-countries", action="store_true", help="take every country")
+    for job in (totals, pivot, measures):
+        job.add_argument("output")
+        job.add_argument("quarantine", help="folder for the lines left out")
+        job.add_argument("--text", action="store_true", help="feed_path holds headerless text files")
+        job.add_argument("--master", default=None)
     export = sub.add_parser("export", help="dump the cell store as text lines")
     export.add_argument("cells_path")
     export.add_argument("output")
@@ -131,11 +142,16 @@ def main(argv: list[str] | None = None) -> int:
                 write_csv(_writable(df), args.output)
             else:
                 df.write.json(args.output)
-        elif args.cmd == "pivot":
-            from ledgerline.plans.sales import run_pivot_job
+        elif args.cmd in ("totals", "pivot", "measures"):
+            from ledgerline.plans import rules, sales
+            from ledgerline.sources.tables import store_sales_text
 
-            country = None if args.all_countries else args.country
-            run_pivot_job(spark, args.feed_path, args.output, args.quarantine, country)
+            feed_path = store_sales_text(spark, args.feed_path) if args.text else args.feed_path
+            if args.cmd == "totals":
+                rules.run_rule_totals_job(spark, feed_path, args.catalog_path, args.rule_set, args.output, args.quarantine)
+            else:
+                job = sales.run_pivot_job if args.cmd == "pivot" else sales.run_measure_history_job
+                job(spark, feed_path, args.output, args.quarantine, None if args.all_countries else args.country)
         elif args.cmd == "stream":
             from ledgerline.streaming import jobs as streaming
 

@@ -132,8 +132,8 @@ def approx_heavy_countries(spark: SparkSession, data_dir: str, share: float = 0.
     return heavy_hitters(raw, "country", "msg_id", share)
 
 
-def to_cells(state: DataFrame) -> DataFrame:
-    """Put cells of the wide-column store for each order's current state.
+def field_cells(state: DataFrame) -> DataFrame:
+    """Every field of each order's current state as a cell; `value_hex` is NULL without a value.
 
     Row key `<orderID mod 256 as 2 hex digits>|<orderID>`, version = sent_at in
     milliseconds; family o holds text fields as UTF-8, family m the units as an
@@ -154,8 +154,12 @@ def to_cells(state: DataFrame) -> DataFrame:
                          double_to_be_hex(F.col(c)).alias("value_hex")) for q, c in money.items()])
     out = state.select(tx.hex_lower(key).alias("row_key_hex"), F.unix_millis("sent_at").alias("version"),
                        F.inline(F.array(*cells)))
-    return out.where(F.col("value_hex").isNotNull()).select(
-        "row_key_hex", "family", "qualifier", "version", "value_hex")
+    return out.select("row_key_hex", "family", "qualifier", "version", "value_hex")
+
+
+def to_cells(state: DataFrame) -> DataFrame:
+    """Put cells of the wide-column store for each order's current state, one per field with a value."""
+    return field_cells(state).where(F.col("value_hex").isNotNull())
 
 
 def orders_to_wide_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,15 +225,17 @@ GROUP BY orderPriority
 
 
 def run_orders_to_cells_job(spark: SparkSession, feed_path: str, store_path: str) -> None:
-    """Upsert the current order states into a cell store folder as put cells.
+    """Upsert the current order states into a cell store folder.
 
     The store is versioned: a put with a newer version supersedes older ones,
-    so appending is an upsert. Running the job again appends identical rows,
+    so appending is an upsert. A field without a value, such as units that a
+    correction made unreadable, deletes its older versions. Running the job again appends identical rows,
     which the store counts once.
     """
     f = tables.read_feed(spark, feed_path)
     state = current_state(parse.distinct_messages(parse.typed_records(f, keep=("msg_id", "sent_at"))))
-    cells = to_cells(state).select(
+    cells = field_cells(state).select(
         F.unhex("row_key_hex").alias("row_key"), "family", "qualifier", "version",
-        F.lit("put").alias("kind"), F.unhex("value_hex").alias("value"))
+        F.when(F.col("value_hex").isNull(), "delete").otherwise("put").alias("kind"),
+        F.unhex("value_hex").alias("value"))
     cells.write.mode("append").parquet(store_path)

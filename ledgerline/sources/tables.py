@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schema import CATALOG_SCHEMA, CELLS_SCHEMA, FEED_SCHEMA
+from ledgerline.session import new_work_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -61,3 +62,13 @@ def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("timestamp").alias("sent_at"),
         F.col("value").alias("line"),
     )
+
+
+def store_sales_text(spark: SparkSession, path: str) -> str:
+    """Writes text files of sales lines as a feed table in the shared folder; returns its path.
+
+    The lines get their ids once, so a job that reads the table twice, for its records and
+    for its quarantine, sees the same message under the same id."""
+    stored = new_work_dir(spark, "sales-text")
+    read_sales_text(spark, path).write.parquet(stored)
+    return stored

@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 from ledgerline.jobs import JOBS
+from ledgerline.sources import tables
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -35,3 +36,24 @@ def test_stream_command_consumes_available_input(spark, scratch_dir):
                     os.path.join(data, "sales_feed[.]parquet"), root, "--available-now", "--master", "local[2]"],
                    cwd=ROOT, check=True, capture_output=True, timeout=600)
     assert jobs.orders_view(spark, root).count() == JOBS["order_current_state"](spark, data).count()
+
+
+def test_file_jobs_run_on_text_files(spark, scratch_dir):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    text, shared = os.path.join(scratch_dir, "text"), os.path.join(scratch_dir, "shared")
+    # one line per message: text files have no ids to tell repeated messages by
+    feed = tables.feed(spark, data).distinct().where("line is not null")
+    feed.select("line").write.text(text)
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": f"--conf spark.checkpoint.dir={shared} pyspark-shell"}
+
+    def run(job, *more):
+        out, bad = os.path.join(scratch_dir, job), os.path.join(scratch_dir, f"{job}-bad")
+        subprocess.run([sys.executable, "-m", "ledgerline", job, text, *more, out, bad, "--text", "--master", "local[2]"],
+                       cwd=ROOT, check=True, capture_output=True, timeout=600, env=env)
+        assert spark.read.parquet(bad).count() > 0
+        return out
+
+    catalog = tables.table_path(data, "rule_catalog")
+    assert spark.read.parquet(run("totals", catalog)).count() == JOBS["sales_rule_totals"](spark, data).count()
+    for job, query in (("pivot", "sales_item_pivot"), ("measures", "sales_measure_history")):
+        assert spark.read.option("header", "true").csv(run(job)).count() == JOBS[query](spark, data).count()

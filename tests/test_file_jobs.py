@@ -78,6 +78,21 @@ def test_orders_upserted_into_cell_store_read_back_live(spark, scratch_dir):
     assert_rows_equal(spark_rows(live), spark_rows(orders.orders_to_wide_column(spark, small())))
 
 
+def test_a_correction_without_units_deletes_the_old_cell(spark, scratch_dir):
+    from ledgerline.plans import orders
+
+    # made-up order, sent again with unreadable units
+    line = "Asia,India,Snacks,Online,H,3/7/2015,900000001,3/9/2015,{},2.00,1.00,20.00,10.00,10.00"
+    store = os.path.join(scratch_dir, "store")
+    for k, units in enumerate(("10", "n/a"), 1):
+        feed = os.path.join(scratch_dir, f"feed-{k}")
+        (spark.createDataFrame([(k, "f", line.format(units))], "msg_id long, batch_file string, line string")
+         .withColumn("sent_at", F.timestamp_seconds(F.lit(1_500_000_000 + k))).write.parquet(feed))
+        orders.run_orders_to_cells_job(spark, feed, store)
+        live = {r.qualifier for r in wide_column.cl.live_cells(tables.read_cells(spark, store)).collect()}
+        assert ("units" in live) == (k == 1) and "revenue" in live
+
+
 def test_text_files_load_like_the_feed(spark, scratch_dir):
     from ledgerline.operators import parse
 
