@@ -22,8 +22,15 @@ from ledgerline.plans.records_sql import RECORDS_SQL
 OUTPUT = ["msg_id"] + TYPED_FIELDS
 
 
+def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records as delivered, repeated messages included. Rules are functions of the
+    record, so a job with few output columns applies them first and shuffles only those
+    columns to drop repeats."""
+    return parse.typed_records(tables.feed(spark, data_dir))
+
+
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.distinct_messages(parse.typed_records(tables.feed(spark, data_dir)))
+    return parse.distinct_messages(delivered(spark, data_dir))
 
 
 def above_threshold(df: DataFrame, threshold: int = ORDER_ID_THRESHOLD) -> DataFrame:
@@ -59,8 +66,9 @@ def run_rule_totals_job(spark: SparkSession, feed_path: str, catalog_path: str,
 
 def rules_apply_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in high-order-id rule on every record: one row out per row in."""
-    out = apply_rules(typed(spark, data_dir), [BUILTIN_SALES_RULE], keep_flags=True)
-    return out.select("msg_id", "orderID", any_fired([BUILTIN_SALES_RULE]).alias("fired"), "total")
+    out = apply_rules(delivered(spark, data_dir), [BUILTIN_SALES_RULE], keep_flags=True)
+    return parse.distinct_messages(
+        out.select("msg_id", "orderID", any_fired([BUILTIN_SALES_RULE]).alias("fired"), "total"))
 
 
 def before_after(records: DataFrame, rules) -> DataFrame:
@@ -154,9 +162,10 @@ def rule_set_version_diff(spark: SparkSession, data_dir: str, rule_set: str = "c
     cat = tables.catalog(spark, data_dir)
     a = load_rule_set(cat, rule_set, version_a)
     b = load_rule_set(cat, rule_set, version_b)
-    both = evaluate_variants(typed(spark, data_dir), [a.rules, b.rules])
-    return (both.where(~F.col("_total_0").eqNullSafe(F.col("_total_1")))
-            .select("msg_id", "orderID", F.col("_total_0").alias("total_a"), F.col("_total_1").alias("total_b")))
+    both = evaluate_variants(delivered(spark, data_dir), [a.rules, b.rules])
+    return parse.distinct_messages(
+        both.where(~F.col("_total_0").eqNullSafe(F.col("_total_1")))
+        .select("msg_id", "orderID", F.col("_total_0").alias("total_a"), F.col("_total_1").alias("total_b")))
 
 
 def rule_what_if_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +175,9 @@ def rule_what_if_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     if not sets:
         return spark.createDataFrame([], "rule_set string, region string, records bigint, "
                                          "fired_records bigint, total_sum double")
-    v = evaluate_variants(typed(spark, data_dir), [rs.rules for rs in sets])
+    results = [f"_{kind}_{i}" for i in range(len(sets)) for kind in ("total", "fired")]
+    v = parse.distinct_messages(evaluate_variants(delivered(spark, data_dir), [rs.rules for rs in sets])
+                                .select("msg_id", "region", *results))
     aggs = [F.count(F.lit(1)).alias("records")]
     for i in range(len(sets)):
         aggs += [F.count_if(f"_fired_{i}").alias(f"_n{i}"), F.sum(f"_total_{i}").alias(f"_s{i}")]
