@@ -5,7 +5,9 @@ more fragments than two similar sets can differ in n-grams, the order leaves at
 fragment in which both sets agree entirely. Documents that agree in a fragment form a
 candidate block. Each block's sets meet once; their overlaps are counted fragment by
 fragment and summed per pair, which decides exactly. Equal sets count as one throughout,
-and a block reports spanning links only, so large groups of copies stay linear."""
+and a block reports spanning links only. Of a large block, all sets first meet a part of it;
+only those still in different groups then meet again, fragment by fragment, so large groups
+of copies, and texts chained by a common passage, don't cost the square of their number."""
 
 from __future__ import annotations
 
@@ -176,6 +178,24 @@ def _compare(percent: int):
     return run
 
 
+def in_chunks(members: DataFrame) -> DataFrame:
+    """Adds `chunks`, the number of parts that a member's block is compared in."""
+    chunks = members.groupBy("block").agg(F.ceil(F.greatest(
+        F.sum("n") / CHUNK_NGRAMS, F.count("*") / CHUNK_DOCS)).cast("int").alias("chunks"))
+    return members.join(chunks, "block")
+
+
+def chunk_pairs(every: bool) -> Column:
+    """The chunk pairs that a member takes part in: its own chunk with every other one, or,
+    so that the work grows with the block and not its square, with the first one only."""
+    own = F.pmod("node", F.col("chunks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: k != own)
+    if not every:
+        others = F.when(own == 0, others).otherwise(F.array(F.lit(0)))
+    return F.when(F.col("chunks") == 1, F.array(F.lit("0"))).otherwise(
+        F.transform(others, lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
+
+
 def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
     """Per row the group of documents it is linked with: id, `n_shingles`, `component_id`.
 
@@ -195,28 +215,33 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     keys = signed.select("node", F.explode("keys").alias("key"))
     smallest = keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top")).filter("v != top")
     blocks = connected_components(keys.join(smallest, "key").select(F.col("node").alias("u"), "v"))
-    members = blocks.union(blocks.select("root", "root").distinct()).distinct()
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
-    members = members.join(sizes, "node").checkpoint()
-    chunks = members.groupBy("root").agg(F.ceil(F.greatest(
-        F.sum("n") / CHUNK_NGRAMS, F.count("*") / CHUNK_DOCS)).cast("int").alias("chunks"))
-    members = members.join(chunks, "root")
-
-    # only the texts of block members are cut into n-grams again, one text per set
-    bitmap = hash_bitmap(members, "one").scalar()
-    again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id")))
-             .select(let(ngram_set(F.col("text"), n), lambda s: F.struct(
-                 F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s")).select("s.*"))
-    own = F.pmod("node", F.col("chunks")).cast("int")
-    pairs = F.when(F.col("chunks") == 1, F.array(F.lit("0"))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("chunks") - 1), lambda k: k != own),
-        lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
-    meet = (again.join(members, "node").dropDuplicates(["node"])
-            .select(F.explode(pairs).alias("pair"), "root", "node", "grams")
-            .select(F.concat_ws("/", "root", "pair").alias("block"), "node", "grams"))
-    links = (meet.repartition("block").sortWithinPartitions("block")
-             .mapInArrow(_compare(percent), "u long, v long"))
-    groups = connected_components(links)
+    members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
+                        .select("node", F.col("root").alias("block")).join(sizes, "node")).checkpoint()
+
+    def compare(members: DataFrame, pairs: Column) -> DataFrame:
+        """Links within blocks. Only the members' texts are cut into n-grams again, one text per set."""
+        bitmap = hash_bitmap(members, "one").scalar()
+        again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id")))
+                 .select(let(ngram_set(F.col("text"), n), lambda s: F.struct(
+                     F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s")).select("s.*"))
+        meet = (again.join(members, "node").dropDuplicates(["node", "block"])
+                .select(F.explode(pairs).alias("pair"), "block", "node", "grams")
+                .select(F.concat_ws("/", "block", "pair").alias("block"), "node", "grams"))
+        return meet.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(percent), "u long, v long")
+
+    groups = connected_components(compare(members, chunk_pairs(every=False)))
+
+    # Blocks of several chunks have pairs that haven't met. Those not yet in one group can only
+    # link if they agree in a fragment, so they meet by fragment.
+    home = F.coalesce("root", "node")
+    apart = (keys.join(members.filter("chunks > 1").select("node", "n", "one"), "node").distinct()
+             .join(groups, "node", "left").select("key", "node", "n", "one", home.alias("home")))
+    mixed = apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).filter("low != high")
+    rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one")).checkpoint()
+    if not rest.isEmpty():
+        found = compare(rest, chunk_pairs(every=True))
+        groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).union(found))
 
     home = F.when(F.col("n") > 0, F.coalesce("root", "node"))
     placed = signed.select("id", "n", "node").join(groups, "node", "left").select("id", "n", home.alias("home"))
