@@ -64,12 +64,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 def fragment_keys(grams: np.ndarray, levels: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     """Keys of a set's fragments; linked sets that differ share at least one.
 
+    A set has keys for its own size level and for the level below, where smaller sets are
+    found. The lowest bit tells which, as two sets above a level needn't meet there.
     Agreement on an empty fragment says little. Unless more fragments are empty than
     agreement needs, some agreed one has n-grams; otherwise another global order is tried."""
     first, differ, fragments = levels
     own = int(np.searchsorted(first, len(grams), side="right")) - 1
-    keys = []
+    found = []
     for level in {own, max(own - 1, 0)}:
+        keys = []
         cuts = int(fragments[level])
         if not cuts:
             continue
@@ -86,7 +89,8 @@ def fragment_keys(grams: np.ndarray, levels: tuple[np.ndarray, np.ndarray, np.nd
                 break
             if order == ORDERS:
                 keys.append(mix(np.setdiff1d(np.arange(cuts), ids).astype(np.uint64) * np.uint64(1024) + tag))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        found.append(np.concatenate(keys) & ~np.uint64(1) | np.uint64(level == own))
+    return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
 def _signatures(percent: int):
@@ -212,8 +216,10 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
               .checkpoint())
 
     # sets that agree in a fragment, linked to the smallest of them
-    keys = signed.select("node", F.explode("keys").alias("key"))
-    smallest = keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top")).filter("v != top")
+    keys = (signed.select("node", F.explode("keys").alias("key"))
+            .select("node", F.shiftright("key", 1).alias("key"), F.col("key").bitwiseAND(1).alias("own")))
+    smallest = (keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top"), F.max("own").alias("own"))
+                .filter("v != top and own = 1").select("key", "v"))
     blocks = connected_components(keys.join(smallest, "key").select(F.col("node").alias("u"), "v"))
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
     members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
@@ -236,8 +242,9 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     # link if they agree in a fragment, so they meet by fragment.
     home = F.coalesce("root", "node")
     apart = (keys.join(members.filter("chunks > 1").select("node", "n", "one"), "node").distinct()
-             .join(groups, "node", "left").select("key", "node", "n", "one", home.alias("home")))
-    mixed = apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high")).filter("low != high")
+             .join(groups, "node", "left").select("key", "own", "node", "n", "one", home.alias("home"))).checkpoint()
+    mixed = (apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high"), F.max("own").alias("own"))
+             .filter("low != high and own = 1").select("key"))
     rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one")).checkpoint()
     if not rest.isEmpty():
         found = compare(rest, chunk_pairs(every=True))
