@@ -220,7 +220,8 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
             .select("node", F.shiftright("key", 1).alias("key"), F.col("key").bitwiseAND(1).alias("own")))
     smallest = (keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top"), F.max("own").alias("own"))
                 .filter("v != top and own = 1").select("key", "v"))
-    blocks = connected_components(keys.join(smallest, "key").select(F.col("node").alias("u"), "v"))
+    agreed = keys.join(smallest, "key").select("key", "own", "node", "v").distinct().checkpoint()
+    blocks = connected_components(agreed.select(F.col("node").alias("u"), "v"))
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
     members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
                         .select("node", F.col("root").alias("block")).join(sizes, "node")).checkpoint()
@@ -241,8 +242,8 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     # Blocks of several chunks have pairs that haven't met. Those not yet in one group can only
     # link if they agree in a fragment, so they meet by fragment.
     home = F.coalesce("root", "node")
-    apart = (keys.join(members.filter("chunks > 1").select("node", "n", "one"), "node").distinct()
-             .join(groups, "node", "left").select("key", "own", "node", "n", "one", home.alias("home"))).checkpoint()
+    apart = (agreed.join(members.filter("chunks > 1").select("node", "n", "one"), "node")
+             .join(groups, "node", "left").select("key", "own", "node", "n", "one", home.alias("home")))
     mixed = (apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high"), F.max("own").alias("own"))
              .filter("low != high and own = 1").select("key"))
     rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one")).checkpoint()
