@@ -1,9 +1,9 @@
 """License scans: recognise known licence sentences, then match rules over their order.
 
-A text is cut into sentences, each sentence is reduced to its lower-case letters and
-digits, and known ones become identifiers. A licence is found where its rule, an ordered
-list of identifiers, occurs in the text's sequence. Layout, comment signs, capitals and
-punctuation don't matter."""
+A text is reduced to lower-case letters and digits, with a mark wherever a sentence or a
+line ends, and known sentences between marks become identifiers. A licence is found where
+its rule, an ordered list of identifiers, occurs in the text's sequence. Layout, comment
+signs, capitals and punctuation don't matter."""
 
 from __future__ import annotations
 
@@ -65,32 +65,25 @@ REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
 
 # Every known sentence has one of these words, so other texts needn't be cut up.
 SIGNAL = r"(?i)licen[sc]e|redistribut|copyright|permission"
-SENTENCE_END = r"(?<=[.:;!?])\s+(?:\d+\.\s+)?"
-
-
-def sentence_key(sentence: Column) -> Column:
-    """A sentence's ASCII letters and digits in lower case."""
-    return F.lower(F.regexp_replace(sentence, r"[^A-Za-z0-9]+", ""))
+SENTENCE_END = r"(?<=[.:;!?])\s+|[\r\n]+"
 
 
 def _key(sentence: str) -> str:
     return "".join(c for c in sentence.lower() if c.isascii() and c.isalnum())
 
 
-def recognised(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order.
+# The known sentences, longest first. Each may run over marks (a wrapped line, the stop in
+# "v. 2.0"), but starts and ends at one.
+KNOWN = {_key(s): name for name, s in sorted(SENTENCES.items(), key=lambda x: -len(_key(x[1])))}
+KNOWN_SENTENCE = r"(?<![^\n])(?:" + "|".join(r"\n*+".join(key) for key in KNOWN) + r")(?![^\n])"
 
-    Sentences may run over several lines, or start on a new line after one without a full
-    stop; so each piece between full stops is looked up whole and line by line."""
-    known = F.create_map(*[F.lit(x) for name, s in SENTENCES.items() for x in (_key(s), name)])
 
-    def look_up(piece: Column) -> Column:
-        lines = F.filter(F.transform(F.split(piece, "\n"), lambda x: F.try_element_at(known, sentence_key(x))),
-                         lambda x: x.isNotNull())
-        whole = F.try_element_at(known, sentence_key(piece))
-        return F.when(whole.isNotNull(), F.array(whole)).otherwise(lines)
-
-    return F.flatten(F.transform(F.split(text, SENTENCE_END), look_up))
+def recognised(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order."""
+    names = F.create_map(*[F.lit(x) for pair in KNOWN.items() for x in pair])
+    marked = F.lower(F.regexp_replace(F.regexp_replace(text, SENTENCE_END, "\n"), r"[^A-Za-z0-9\n]+", ""))
+    return F.transform(F.regexp_extract_all(marked, F.lit(KNOWN_SENTENCE), F.lit(0)),
+                       lambda x: F.element_at(names, F.replace(x, F.lit("\n"), F.lit(""))))
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
