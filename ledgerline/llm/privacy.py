@@ -24,11 +24,20 @@ SYLLABLES = {"latin": "ba be di do fa ga ka la le li lo ma mi mo na ne ni ra re
 ENDINGS = {"latin": {"m": "n s r", "f": "na lia ra"}, "cyrillic": {"m": "н р й", "f": "на лия ра"}}
 
 EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
-PHONE = r"(?<![\w+])\+\d{1,3} ?\(\d{2,4}\) ?\d{3,4}[- ]\d{2,4}(?:[- ]\d{2,4})?(?!\d)"
+# With a country code and any grouping, or as (415) 555-0100, 415-555-0100 or 415.555.0100.
+PHONE = (r"(?:(?<![\w+])\+(?:\d{8,15}|\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})[ .-]?"
+         r"(?:\d{2}(?:[ .-]\d{2}){3}|\d{3,4}[ .-]\d{2,4}(?:[ .-]\d{2,4})?|\d{5,8}))(?!\d)"
+         r"|(?<![\w.+-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?![\w-]))")
 IP = r"(?<![\w.])(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?:\.(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)){3}(?![\w]|\.\d)"
-CARD = r"(?<![\w-])\d{4}(?:[ -]?\d{4}){3}(?![\w-])"
+# 16 digits in fours, up to 19 where they start with 6; 15 and 14 digits as 4-6-5 and 4-6-4.
+CARD = (r"(?<![\w-])(?:\d{4}(?:[ -]?\d{4}){3}|6\d{3}(?:[ -]?\d{4}){3}[ -]?\d{1,3}"
+        r"|3[47]\d\d[ -]?\d{6}[ -]?\d{5}|3[0689]\d\d[ -]?\d{6}[ -]?\d{4})(?![\w-])")
+# Labels of secrets up to the value. "Secret:" and "token:" also occur in prose, so there a
+# value without quotes needs a digit.
+SECRET_LABEL = (r"(?i:(?:pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private|auth)[ _-]?(?:key|token))[\"']?\s{0,3}[:=]\s{0,3}"
+                r"|(?:secret|token)[\"']?\s{0,3}(?:=\s{0,3}|:\s{0,3}(?=[\"']|[^\s\"']*\d)))[\"']?")
 SECRET = (r"(?<![A-Z0-9])AKIA[A-Z0-9]{12,16}(?![A-Z0-9])"
-          r"|(?<=password=)[^\s\"']{6,}|(?<=token = [\"'])[^\s\"']{6,}(?=[\"'])")
+          rf"|{SECRET_LABEL}(?:(?<=\")[^\"\n]{{6,}}(?=\")|(?<=')[^'\n]{{6,}}(?=')|[^\s\"']{{6,}})")
 NAME = (r"(?<![\p{L}\d])(?:" + "|".join(t for ts in TITLES.values() for t in ts)
         + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?")
 ENTITY = "|".join((EMAIL, PHONE, IP, CARD, SECRET, NAME))
@@ -45,11 +54,11 @@ def parts(entity: Column) -> Column:
         F.concat(F.lit("name-"), gender, F.when(w.rlike(r"^\p{IsCyrillic}"), F.lit("-cyrillic")).otherwise(F.lit("-latin")))
         .alias("kind"), F.lower(w).alias("value")))
     return (F.when(entity.rlike(r"^[\w.+-]+@"), one("email", F.lower(entity)))
-            .when(entity.startswith("+"), one("phone", entity))
+            .when(entity.rlike(f"^{PHONE}$"), one("phone", entity))
             .when(entity.rlike(r"^\d+(\.\d+){3}$"), one("ip", entity))
-            .when(entity.rlike(r"^\d{4}([ -]?\d{4}){3}$"), one("card", entity))
+            .when(entity.rlike(f"^{CARD}$"), one("card", entity))
             .when(entity.rlike(f"^(?:{NAME})$"), names)
-            .otherwise(one("secret", entity)))
+            .otherwise(one("secret", F.regexp_replace(entity, f"^{SECRET_LABEL}", ""))))
 
 
 def refill(value: Column, digest: Column, keep: int = 0) -> Column:
@@ -101,7 +110,8 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
         stem = F.transform(F.sequence(F.lit(1), 2 + attempt), lambda i: pick(SYLLABLES[script], i))
         return F.concat(F.array_join(stem, ""), pick(ENDINGS[script][gender], F.lit(0)))
 
-    out = (F.when(kind == "email", email).when(kind == "phone", refill(value, digest, keep=2))
+    out = (F.when(kind == "email", email)
+           .when((kind == "phone") & value.startswith("+"), refill(value, digest, keep=2))
            .when(kind == "ip", F.array_join(F.transform(F.split(value, r"\."), octet), "."))
            .when(kind == "card", card))
     for script in ENDINGS:
@@ -160,7 +170,10 @@ def replace_entities(docs: DataFrame, key: str = KEY, id_col: str = "doc_id") ->
             old = F.split(entity, " ")
             names = F.transform(ps, lambda p, i: cased(F.get(old, i + 1), look_up(p)))
             return F.when(F.get(ps, F.lit(0))["kind"].startswith("name-"),
-                          F.concat_ws(" ", F.get(old, F.lit(0)), names)).otherwise(look_up(F.get(ps, F.lit(0))))
+                          F.concat_ws(" ", F.get(old, F.lit(0)), names)).when(
+                F.get(ps, F.lit(0))["kind"] == "secret",
+                F.concat(F.regexp_extract(entity, f"^{SECRET_LABEL}", 0), look_up(F.get(ps, F.lit(0))))).otherwise(
+                look_up(F.get(ps, F.lit(0))))
 
         return let(parts(entity), both)
 
