@@ -2,7 +2,9 @@
 
 Allowed and blocked hosts seed two personalised PageRanks: trust flows along links from
 allowed hosts, distrust flows against links from blocked hosts (who links to a bad host
-is suspect). A host without a rule is blocked when its distrust exceeds its trust."""
+is suspect). A host counts as blocked as far as its blocked pages outnumber its others, so a
+rule on one path doesn't condemn the rest. Pages without a rule are blocked when their host's
+distrust exceeds its trust."""
 
 from __future__ import annotations
 
@@ -97,9 +99,9 @@ def filter_urls(pages: DataFrame, policy: Sequence[tuple[str, str]] = POLICY) ->
     fit = matching_rule(F.col("host"), F.col("path"), policy)
     judged = (pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
               .withColumn("_fit", fit))
-    seeds = (judged.filter("_fit is not null").groupBy("host")
-             .agg(F.count_if(F.col("_fit.verdict") == "allow").alias("allow"),
-                  F.count_if(F.col("_fit.verdict") == "block").alias("block")))
+    blocked = F.count_if(F.col("_fit.verdict") == "block")
+    seeds = judged.groupBy("host").agg(F.count_if(F.col("_fit.verdict") == "allow").alias("allow"),
+                                       F.greatest(2 * blocked - F.count("*"), F.lit(0)).alias("block"))
     reputation = host_reputation(host_links(pages), seeds)
     known = [c for c in judged.columns if c not in ("rule", "verdict", "trust", "distrust")]
     ranked = judged.select(known).join(reputation, "host", "left").na.fill(0.0, ["trust", "distrust"])
