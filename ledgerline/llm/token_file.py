@@ -111,7 +111,8 @@ class WordEncoder:
     """Encodes texts piece by piece and remembers pieces, which is faster than whole texts.
 
     A byte-level tokenizer first splits a text where white space begins and where letters
-    end, so the ids of the pieces between such places are the ids of the text."""
+    end, so the ids of the pieces between such places are the ids of the text. Special tokens
+    such as <|endoftext|> are cut out before that and are pieces of their own."""
 
     SPACE, OTHER = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
     LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
@@ -124,11 +125,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special_token = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}
 
+    def cut(self, text: str) -> list[str]:
+        if not any(s in text for s in self.special):
+            return self.PIECE.findall(text)
+        parts = self.special_token.split(text)  # every second part is a special token
+        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else self.PIECE.findall(part))]
+
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [self.PIECE.findall(t) for t in texts]
+        cut = [self.cut(t) for t in texts]
         pieces = set().union(*cut)
         new = list(pieces.difference(self.known))
         if len(self.known) + len(new) > self.REMEMBERED:
