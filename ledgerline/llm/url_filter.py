@@ -26,7 +26,7 @@ POLICY = (
     ("block", "net/fr/"),
 )
 DAMPING = 0.85
-ITERATIONS = 10
+TOLERANCE = 1e-4        # ranks are settled when a pass changes them by less than this in total
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -63,12 +63,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.select("src", _lower(F.col("to")).alias("dst")).filter("src != '' and src != dst").distinct()
 
 
-def host_reputation(links: DataFrame, seeds: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def host_reputation(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust per host: `host`, `trust`, `distrust`.
 
     `links` has src, dst; `seeds` has host and the weights `allow` and `block` (each spread
     over its seeds in proportion). Both ranks run through the same joins: a link carries
-    trust forwards and distrust backwards. Lineage is cut at every iteration."""
+    trust forwards and distrust backwards. Passes repeat until the ranks are settled; lineage
+    is cut at each."""
     both = (links.select(F.lit("trust").alias("kind"), "src", "dst")
             .union(links.select(F.lit("distrust"), F.col("dst"), F.col("src"))))
     degree = both.groupBy("kind", "src").agg(F.count("*").alias("degree"))
@@ -80,11 +81,15 @@ def host_reputation(links: DataFrame, seeds: DataFrame, iterations: int = ITERAT
     start = start.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("start")).checkpoint()
     rank = start.withColumnRenamed("start", "rank")
     if not edges.isEmpty():
-        for _ in range(iterations):
+        change = tolerance
+        while change >= tolerance:
             passed = (edges.join(rank, (edges.kind == rank.kind) & (edges.src == rank.host))
                       .select(edges.kind, F.col("dst").alias("host"), (DAMPING * F.col("rank") / F.col("degree")).alias("part")))
             restart = start.select("kind", "host", ((1 - DAMPING) * F.col("start")).alias("part"))
-            rank = passed.union(restart).groupBy("kind", "host").agg(F.sum("part").alias("rank")).checkpoint()
+            before = rank.select("kind", "host", F.lit(0.0).alias("part"), F.col("rank").alias("old"))
+            rank = (passed.union(restart).withColumn("old", F.lit(0.0)).union(before).groupBy("kind", "host")
+                    .agg(F.sum("part").alias("rank"), F.sum("old").alias("old")).checkpoint())
+            change = rank.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
     part = {k: F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")}
     return rank.groupBy("host").agg(part["trust"], part["distrust"])
 
