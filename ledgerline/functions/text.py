@@ -15,6 +15,9 @@ INTEGER_TEXT = r"\A-?[0-9]+\z"
 DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MDY_TEXT = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# One field with the comma before it: quoted up to a quote that a comma or the end follows, or plain.
+QUOTED_FIELD = r'(?s),(?:".*?"(?=,|\z)|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -39,6 +42,22 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     return F.split(F.rtrim(_col(text), F.lit(sep)), _escape(sep), -1)
 
 
+def split_quoted_fields(text: Column | str) -> Column:
+    """Split on commas, but keep those between double quotes, dropping trailing empty fields.
+
+    A field that begins with a quote runs to the next quote before a comma or the end and loses
+    both; without such a closing quote it is split like plain text."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(QUOTED_FIELD), F.lit(0))
+
+    def bare(field: Column) -> Column:
+        quoted = field.startswith(',"') & field.endswith('"') & (F.length(field) > 2)
+        return F.when(quoted, field.substr(F.lit(3), F.length(field) - 3)).otherwise(field.substr(F.lit(2), F.length(field)))
+
+    fields = F.transform(found, bare)
+    last = F.array_max(F.transform(fields, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
+    return F.slice(fields, F.lit(1), last)
+
+
 def _escape(sep: str) -> str:
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
 
@@ -99,6 +118,14 @@ def parse_mdy(date_text: Column | str) -> Column:
     return F.when(c.rlike(MDY_TEXT), F.try_to_date(c, "M/d/yyyy"))
 
 
+def parse_any_date(date_text: Column | str) -> Column:
+    """month/day/year, where a two-digit year yy means 20yy, or yyyy-mm-dd as a DATE; NULL for
+    any other text or an impossible date."""
+    c = _col(date_text)
+    iso = F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.coalesce(iso, parse_mdy(F.regexp_replace(c, r"/([0-9]{2})\z", "/20$1")))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

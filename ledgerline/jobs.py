@@ -21,6 +21,10 @@ JOBS = {
     "rule_what_if_totals": rules.rule_what_if_totals,
     "rule_catalog_check": rules.rule_catalog_check,
     "rules_to_fixpoint": rules.rules_to_fixpoint,
+    "rule_firing_trace": rules.rule_firing_trace,
+    "rule_overlaps": rules.rule_overlaps,
+    "rules_by_order_date": rules.rules_by_order_date,
+    "rules_over_groups": rules.rules_over_groups,
     # feed
     "feed_parse_raw": feed.feed_parse_raw,
     "feed_parse_typed": feed.feed_parse_typed,
@@ -31,6 +35,7 @@ JOBS = {
     "revenue_consistency_check": feed.revenue_consistency_check,
     "country_name_variants": feed.country_name_variants,
     "quarantine_reasons_by_file": feed.quarantine_reasons_by_file,
+    "sales_clean_records": feed.sales_clean_records,
     # sales analytics
     "channel_amount_records": sales.channel_amount_records,
     "grouped_amount_all_countries": sales.grouped_amount_all_countries,
@@ -57,6 +62,8 @@ JOBS = {
     "approx_distinct_orders_by_country": orders.approx_distinct_orders_by_country,
     "approx_heavy_countries": orders.approx_heavy_countries,
     "orders_to_wide_column": orders.orders_to_wide_column,
+    "order_state_as_of": orders.order_state_as_of,
+    "open_orders_by_day": orders.open_orders_by_day,
     # wide-column store
     "wide_column_latest_cells": wide_column.wide_column_latest_cells,
     "wide_column_rows": wide_column.wide_column_rows,
@@ -68,9 +75,11 @@ JOBS = {
     "wide_column_export_incremental": wide_column.wide_column_export_incremental,
     "wide_column_deleted_rows": wide_column.wide_column_deleted_rows,
     "wide_column_decode_check": wide_column.wide_column_decode_check,
+    "wide_column_export_changes": wide_column.wide_column_export_changes,
     # incremental and streaming (run to the end of the available input)
     "feed_load_incremental": incremental.feed_load_incremental,
     "order_merge_incremental": incremental.order_merge_incremental,
+    "quarantine_replay": incremental.quarantine_replay,
     "stream_parse_quarantine": streaming.stream_parse_quarantine,
     "stream_order_upsert": streaming.stream_order_upsert,
     "stream_rule_totals": streaming.stream_rule_totals,

@@ -113,6 +113,26 @@ def typed_records(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataF
     return keep_where(f, ok, [F.col(k) for k in keep] + _typed(fields))
 
 
+def replayed_records(rejected: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+    """Typed records of rejected lines that load once quoted fields are honoured.
+
+    Commas inside quotes stay in their field; in the measures they separate thousands and are
+    removed. Lines that still fail give no row. Not deduplicated."""
+    measures = [RAW_FIELDS.index(m) for m in MEASURES]
+    fields = F.transform(tx.split_quoted_fields(tx.strip_cr("line")),
+                         lambda x, i: F.when(i.isin(*measures), F.replace(x, F.lit(","), F.lit(""))).otherwise(x))
+    f = rejected.withColumn("_fields", fields)
+    ok = reject_reason(F.col("line"), F.col("_fields")).isNull()
+    return keep_where(f, ok, [F.col(k) for k in keep] + _typed([F.col("_fields").getItem(i) for i in range(N_FIELDS)]))
+
+
+def classified_records(lines: DataFrame) -> DataFrame:
+    """Every line with its typed record, or with the `reason` why it has none and NULL fields."""
+    c = classified(lines)
+    fields = [F.when(F.col("reason").isNull(), F.get("_fields", F.lit(i))) for i in range(N_FIELDS)]
+    return c.select(*lines.columns, "reason", *_typed(fields))
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Messages the typed load rejects, with the first failing check. Not deduplicated."""
     c = classified(feed)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.rules import check_expression
+from ledgerline.operators.rules import bad_expressions
 from ledgerline.schema import TYPED_FIELDS
 
 KEY = ["rule_set", "version", "position", "name"]
@@ -25,7 +25,7 @@ KEY = ["rule_set", "version", "position", "name"]
 
 def _bad_texts(spark: SparkSession, texts: DataFrame, want_boolean: bool) -> DataFrame:
     distinct = [r[0] for r in texts.distinct().collect()]
-    bad = [(t,) for t in distinct if t is None or not check_expression(spark, t, want_boolean)]
+    bad = [(t,) for t in bad_expressions(spark, set(distinct), want_boolean)]
     return spark.createDataFrame(bad, "text string")
 
 

@@ -89,6 +89,27 @@ def apply_rules(df: DataFrame, rules: list[Rule], keep_flags: bool = False,
     return out
 
 
+def trace_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Apply rules in order and add `trace`, an array with one struct per rule that fires on
+    the row: position, name, total_before, total_after and `changed`, the names of the columns
+    whose value the rule changed, in byte order. NULL differs from any value."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = df.withColumns(fire_flags(rules)) if rules else df
+    steps = []
+    for i, r in enumerate(rules):
+        fired = F.col(_flag(i, ""))
+        new = {target: F.expr(expression).cast(types[target]) for target, expression in r.assignments}
+        changed = F.array_compact(F.array(*[F.when(~F.col(t).eqNullSafe(new[t]), F.lit(t)) for t in sorted(new)]))
+        step = F.struct(F.lit(r.position).cast("int").alias("position"), F.lit(r.name).alias("name"),
+                        F.col("total").alias("total_before"), new.get("total", F.col("total")).alias("total_after"),
+                        changed.cast("array<string>").alias("changed"))
+        steps.append(f"__step_{i}")
+        out = out.withColumns({steps[-1]: F.when(fired, step),
+                               **{t: F.when(fired, value).otherwise(F.col(t)) for t, value in new.items()}})
+    trace = F.array_compact(F.array(*steps)) if steps else F.array()
+    return out.withColumn("trace", trace).drop(*steps, *[_flag(i, "") for i in range(len(rules))])
+
+
 def any_fired(rules: list[Rule], prefix: str = "") -> Column:
     """Whether at least one rule fired; needs `keep_flags=True`."""
     if not rules:
@@ -135,13 +156,15 @@ def local_problems(spark: SparkSession, rows) -> list[str]:
     positions = [r["position"] for r in rows]
     if len(set(positions)) != len(positions):
         problems.append("duplicate_position")
+    bad_conditions = bad_expressions(spark, {r["condition"] for r in rows}, True)
+    bad_values = bad_expressions(spark, {a["expression"] for r in rows for a in r["assignments"] or []}, False)
     for r in rows:
-        if r["condition"] is None or not check_expression(spark, r["condition"], True):
+        if r["condition"] in bad_conditions:
             problems.append("bad_condition")
         for a in r["assignments"] or []:
             if a["target"] not in TYPED_SCHEMA.fieldNames():
                 problems.append("unknown_target")
-            if a["expression"] is None or not check_expression(spark, a["expression"], False):
+            if a["expression"] in bad_values:
                 problems.append("bad_expression")
     return problems
 
@@ -169,15 +192,24 @@ def load_latest_rule_sets(catalog: DataFrame, validate: bool = True) -> list[Rul
     return out
 
 
-def check_expression(spark: SparkSession, text: str, want_boolean: bool,
+def bad_expressions(spark: SparkSession, texts: set[str | None], want_boolean: bool) -> set[str | None]:
+    """The texts that `check_expression` refuses, and NULL. Sound ones are checked together, in
+    one analysis; only if that fails is each one looked at alone."""
+    known = sorted(t for t in texts if t is not None)
+    bad = texts - set(known)
+    if known and not check_expression(spark, known, want_boolean):
+        bad |= {t for t in known if not check_expression(spark, [t], want_boolean)}
+    return bad
+
+
+def check_expression(spark: SparkSession, text: str | list[str], want_boolean: bool,
                      schema: T.StructType = TYPED_SCHEMA) -> bool:
-    """Whether `text` parses and resolves over one record of `schema` (and is boolean if
-    asked). Aggregates and window functions read other records and are refused."""
+    """Whether `text`, or every text of a list, parses and resolves over one record of `schema`
+    (and is boolean if asked). Aggregates and window functions read other records and are refused."""
     empty = spark.createDataFrame([], schema)
     try:
-        dt = empty.where(F.expr(text).isNull()).select(F.expr(text).alias("x")).schema["x"].dataType
+        values = [F.expr(t) for t in ([text] if isinstance(text, str) else text)]
+        found = empty.where(F.isnull(F.struct(*values))).select(*[v.alias(f"x{i}") for i, v in enumerate(values)]).schema
     except (AnalysisException, ParseException):
         return False
-    if want_boolean:
-        return isinstance(dt, (T.BooleanType, T.NullType))
-    return True
+    return not want_boolean or all(isinstance(f.dataType, (T.BooleanType, T.NullType)) for f in found)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import text as tx
 from ledgerline.operators import parse
+from ledgerline.schema import MEASURES
 from ledgerline.sources import tables
-from ledgerline.plans.records_sql import RECORDS_SQL, TYPED_COLUMNS_SQL
+from ledgerline.plans.records_sql import ANY_DATE_SQL, RECORDS_SQL, TYPED_COLUMNS_SQL
 
 DEFAULT_LATE_DAYS = 30
 
@@ -185,6 +186,41 @@ def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_variants(raw)
 
 
+NAMES = ["country", "itemType", "salesChannel"]
+
+
+def common_spellings(counts: DataFrame, column: str) -> DataFrame:
+    """Maps each text of `column` to the spelling to use for it: without surrounding spaces, in
+    composed Unicode form, and of those that differ only by case the one with most messages (ties:
+    first in byte order). `counts` holds texts with their number of `messages`."""
+    spelled = (counts.groupBy(column).agg(F.sum("messages").alias("messages"))
+               .withColumn("_clean", tx.nfc(tx.trim_space(column))))
+    per_spelling = spelled.groupBy("_clean").agg(F.sum("messages").alias("messages"))
+    first = F.min(F.struct(-F.col("messages"), "_clean"))
+    chosen = per_spelling.groupBy(F.lower("_clean").alias("_same")).agg(first["_clean"].alias(f"_{column}"))
+    return spelled.withColumn("_same", F.lower("_clean")).join(chosen, "_same").select(column, f"_{column}")
+
+
+def clean_records(typed: DataFrame) -> DataFrame:
+    """Typed records with one spelling per country, item type and channel, dates and whole units.
+
+    The spellings are found on the distinct combinations of the three names, so the records are
+    joined once, with a table that stays small however many records there are."""
+    counts = typed.groupBy(*NAMES).agg(F.count(F.lit(1)).alias("messages"))
+    spellings = counts.select(*NAMES)
+    for column in NAMES:
+        spellings = spellings.join(common_spellings(counts, column), column)
+    return typed.join(spellings, NAMES).select(
+        "msg_id", "orderID", "region", *[F.col(f"_{c}").alias(c) for c in NAMES], "orderPriority",
+        tx.parse_any_date("orderDate").alias("order_date"), tx.parse_any_date("shipDate").alias("ship_date"),
+        tx.lenient_long("unitsSold").alias("units"), *MEASURES)
+
+
+def sales_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed sales record in a form ready for analysis; no record is dropped."""
+    return clean_records(feed_parse_typed(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB restatements
 
 FEED_PARSE_RAW_SQL = RECORDS_SQL + "SELECT * FROM raw"
@@ -252,5 +288,21 @@ SELECT canonical, variant, messages FROM (
 WHERE spellings >= 2
 """
 
+SALES_CLEAN_RECORDS_SQL = RECORDS_SQL + r"""
+, cleaned AS (
+  SELECT *, nfc_normalize(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS c,
+         nfc_normalize(regexp_replace(itemType, '^\s+|\s+$', '', 'g')) AS i,
+         nfc_normalize(regexp_replace(salesChannel, '^\s+|\s+$', '', 'g')) AS s FROM typed),
+cs AS (SELECT lower(c) AS k, arg_min(c, (-n, encode(c))) AS v FROM (SELECT c, count(*) AS n FROM cleaned GROUP BY c) x GROUP BY 1),
+its AS (SELECT lower(i) AS k, arg_min(i, (-n, encode(i))) AS v FROM (SELECT i, count(*) AS n FROM cleaned GROUP BY i) x GROUP BY 1),
+ss AS (SELECT lower(s) AS k, arg_min(s, (-n, encode(s))) AS v FROM (SELECT s, count(*) AS n FROM cleaned GROUP BY s) x GROUP BY 1)
+SELECT msg_id, orderID, region, cs.v AS country, its.v AS itemType, ss.v AS salesChannel, orderPriority,
+""" + f"       {ANY_DATE_SQL.format(c='orderDate')} AS order_date, {ANY_DATE_SQL.format(c='shipDate')} AS ship_date," + r"""
+       CASE WHEN regexp_full_match(unitsSold, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+            THEN CAST(trunc(TRY_CAST(unitsSold AS DOUBLE)) AS BIGINT) END AS units,
+       unitPrice, unitCost, totalRevenue, totalCost, totalProfit
+FROM cleaned JOIN cs ON cs.k = lower(c) JOIN its ON its.k = lower(i) JOIN ss ON ss.k = lower(s)
+"""
+
 QUARANTINE_REASONS_BY_FILE_SQL = "SELECT batch_file, reason, count(*) AS messages FROM (" + \
     FEED_LINE_QUARANTINE_SQL + ") q GROUP BY batch_file, reason"

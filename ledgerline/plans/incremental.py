@@ -78,11 +78,25 @@ class FeedLoader:
         while self.run(spark, feed, max_files):
             pass
 
+    def replay(self, spark: SparkSession) -> None:
+        """Move the quarantined messages that load with quoted fields honoured to the sales table.
+
+        They enter the one and leave the other with the same commit, so a run that stops
+        halfway changes nothing, and a repeated run finds nothing left to move."""
+        keep = ("msg_id", "batch_file")
+        recovered = parse.distinct_messages(parse.replayed_records(self.quarantine(spark), keep=keep))
+        self.log.write(spark, self.log.last_seq(spark) + 1, {"replayed": recovered})
+
+    def replayed(self, spark: SparkSession) -> DataFrame:
+        """Sales that were quarantined at first."""
+        return self.log.read(spark, "replayed", LOADED_SCHEMA).drop("_seq")
+
     def sales(self, spark: SparkSession) -> DataFrame:
-        return self.log.read(spark, "sales", LOADED_SCHEMA).drop("_seq")
+        return self.log.read(spark, "sales", LOADED_SCHEMA).drop("_seq").unionByName(self.replayed(spark))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.log.read(spark, "quarantine", QUARANTINE_SCHEMA).drop("_seq")
+        rejected = self.log.read(spark, "quarantine", QUARANTINE_SCHEMA).drop("_seq")
+        return rejected.join(self.replayed(spark).select("msg_id"), "msg_id", "left_anti")
 
 
 def feed_load_incremental(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -94,6 +108,15 @@ def feed_load_incremental(spark: SparkSession, data_dir: str, store_dir: str | N
     return loader.sales(spark)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the feed into the store under `store_dir` (a fresh folder by default), read its
+    quarantined lines again with quoted fields honoured, and return the sales this recovered."""
+    loader = FeedLoader(store_dir or new_work_dir(spark, "feed_replay"))
+    loader.run_all(spark, tables.feed(spark, data_dir))
+    loader.replay(spark)
+    return loader.replayed(spark).drop("batch_file")
+
+
 class OrderMerger:
     """Keeps an orders table keyed by orderID current, file step by file step.
 
@@ -150,24 +173,25 @@ def order_merge_incremental(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def export_changed_rows(spark: SparkSession, cells_path: str, output_dir: str, state_dir: str) -> int:
-    """Export the row keys written since the last export as text lines (a
-    'row_key_hex<TAB>' prefix and NULL-line rows as deletions), and record the
-    newest exported version for the next run. Returns the version recorded.
+    """Export the row keys written since the last export as text lines, and record the newest
+    version for the next run. Returns the version recorded.
 
-    Every attempt writes a new folder, `since=<version>-<id>`; the ones to read are those
-    that `exported_folders` lists."""
-    from ledgerline.plans.wide_column import export_lines
+    Each line replaces its row key's line in earlier exports; one without cells removes it (see
+    `wide_column.export_changes`). The version is read before the lines and recorded after they
+    are written, so a run that stops, or cells that arrive meanwhile, lose no change. Every attempt
+    writes a new folder, `since=<version>-<id>`; the ones to read are those that
+    `exported_folders` lists."""
+    from ledgerline.plans.wide_column import export_changes
 
     log = CommitLog(state_dir)
     version = F.substring_index("item", " ", 1).cast("long")
     marks = log.items(spark).agg(F.max(version).alias("v")).first()
     since = -1 if marks is None or marks["v"] is None else int(marks["v"])
-    lines = export_lines(tables.read_cells(spark, cells_path))
-    changed = lines.where(F.col("last_version") > F.lit(since))
-    newest = changed.agg(F.max("last_version").alias("v")).first()["v"]
-    if newest is None:
+    cells = tables.read_cells(spark, cells_path)
+    newest = cells.agg(F.max("version").alias("v")).first()["v"]
+    if newest is None or newest <= since:
         return since
-    text = changed.select(F.concat_ws("\t", "row_key_hex", F.coalesce("line", F.lit(""))).alias("value"))
+    text = export_changes(cells, since).select("line")
     folder = f"since={since}-{uuid.uuid4().hex}"
     text.write.mode("errorifexists").text(os.path.join(output_dir, folder))
     log.write(spark, log.last_seq(spark) + 1, {}, items=spark.createDataFrame([(f"{newest} {folder}",)], "item string"))

@@ -6,6 +6,8 @@ state is the message with the latest sent_at, ties to the larger msg_id.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerline.schema import RAW_FIELDS
 from ledgerline.sources import tables
 from ledgerline.plans.records_sql import RECORDS_SQL
 
+DEFAULT_AS_OF = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
 PAYLOAD = [f for f in RAW_FIELDS if f != "orderID"]
 STATE_COLUMNS = ["orderID", "msg_id", "sent_at", "versions"] + PAYLOAD
 
@@ -40,6 +43,43 @@ def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_state(typed_messages(spark, data_dir))
 
 
+def order_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """State of every order as it stood at a send time, from the messages sent up to then. The
+    filter reaches the Parquet scan, so later messages are never parsed."""
+    sent = tables.feed(spark, data_dir).where(F.col("sent_at") <= F.lit(as_of))
+    return current_state(parse.distinct_messages(parse.typed_records(sent, keep=("msg_id", "sent_at"))))
+
+
+def open_by_day(state: DataFrame) -> DataFrame:
+    """Per region and calendar day the orders placed but not yet shipped, and their revenue.
+
+    Orders enter on their order date and leave on their ship date. These steps are summed per day
+    and then run up within a region, so the work follows the number of days, not of open orders;
+    only then are the days between two steps filled in. Revenue is summed in exact decimals, so that
+    nothing remains of orders that have left; one of 10^22 or more counts as none."""
+    revenue = F.coalesce(F.col("totalRevenue").try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)"))
+    spans = state.select("region", tx.parse_mdy("orderDate").alias("placed"), tx.parse_mdy("shipDate").alias("shipped"),
+                         revenue.alias("revenue")).where(F.col("shipped") > F.col("placed"))
+    steps = spans.select("region", F.inline(F.array(
+        F.struct(F.col("placed").alias("day"), F.lit(1).alias("orders"), F.col("revenue")),
+        F.struct(F.col("shipped").alias("day"), F.lit(-1).alias("orders"), (-F.col("revenue")).alias("revenue")))))
+    daily = steps.groupBy("region", "day").agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    w = Window.partitionBy("region").orderBy("day")
+    runs = daily.select("region", "day", F.sum("orders").over(w).alias("open_orders"),
+                        F.sum("revenue").over(w).cast("double").alias("open_revenue"), F.lead("day").over(w).alias("until"))
+    days = F.explode(F.sequence("day", F.date_sub("until", 1)))
+    return runs.where("open_orders > 0").select("region", days.alias("day"), "open_orders", "open_revenue")
+
+
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog per region and day, over current order states."""
+    fields = ["region", "orderDate", "shipDate", "totalRevenue"]
+    typed = parse.typed_records(tables.feed(spark, data_dir), keep=("msg_id", "sent_at"))
+    # the newest message per order is the same with repeated messages, so they needn't be dropped first
+    state = latest_by(typed.select("orderID", "sent_at", "msg_id", *fields), ["orderID"], ["sent_at", "msg_id"], fields)
+    return open_by_day(state)
+
+
 def correction_log(typed: DataFrame) -> DataFrame:
     """Orders with several versions: first and latest version's units and revenue."""
     first = F.min(F.struct("sent_at", "msg_id", "unitsSold", "totalRevenue"))
@@ -183,6 +223,23 @@ SELECT orderID, count(*) AS versions,
 FROM typed GROUP BY orderID HAVING count(*) >= 2
 """
 
+ORDER_STATE_AS_OF_SQL = ORDER_CURRENT_STATE_SQL.replace(
+    "FROM sales_feed GROUP", "FROM sales_feed WHERE sent_at <= TIMESTAMPTZ '2016-01-01 00:00:00+00' GROUP")
+
+OPEN_ORDERS_BY_DAY_SQL = RECORDS_SQL + """
+, spans AS (
+  SELECT region, totalRevenue, placed, shipped FROM (
+    SELECT region, totalRevenue,
+           CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN try_strptime(orderDate, '%m/%d/%Y')::DATE END AS placed,
+           CASE WHEN regexp_full_match(shipDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN try_strptime(shipDate, '%m/%d/%Y')::DATE END AS shipped
+    FROM current_state) d WHERE shipped > placed)
+SELECT region, CAST(day AS DATE) AS day, count(*) AS open_orders, sum(totalRevenue) AS open_revenue
+FROM (SELECT region, totalRevenue, unnest(range(placed, shipped, INTERVAL 1 DAY)) AS day FROM spans) e
+GROUP BY region, day
+"""
+
 ITEM_MARGIN_BY_YEAR_SQL = RECORDS_SQL + """
 SELECT itemType, year, count(*) AS orders, sum(totalRevenue) AS revenue, sum(totalCost) AS cost,
        sum(totalProfit) AS profit,

@@ -79,3 +79,9 @@ current_state AS (
 
 TYPED_COLUMNS_SQL = ("msg_id, region, country, itemType, salesChannel, orderPriority, orderDate, orderID, "
                      "shipDate, unitsSold, unitPrice, unitCost, totalRevenue, totalCost, totalProfit, total")
+
+# A date as month/day/year (yy: 20yy) or yyyy-mm-dd; format with c=<column>.
+ANY_DATE_SQL = """CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d')::DATE
+  WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({c}, '%m/%d/%Y')::DATE
+  WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{2}}')
+  THEN try_strptime(regexp_replace({c}, '/([0-9]{{2}})$', '/20\\1'), '%m/%d/%Y')::DATE END"""

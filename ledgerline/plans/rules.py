@@ -8,18 +8,28 @@ codegen with no Python in the data path.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions import text as tx
 from ledgerline.operators import parse
 from ledgerline.operators.rule_check import catalog_problems
-from ledgerline.operators.rules import (BUILTIN_SALES_RULE, RuleCatalogError, any_fired, apply_rules,
-                                        check_expression, load_latest_rule_sets, load_rule_set)
+from ledgerline.operators.rules import (BUILTIN_SALES_RULE, Rule, RuleCatalogError, any_fired, apply_rules, bad_expressions,
+                                        load_latest_rule_sets, load_rule_set, trace_rules)
 from ledgerline.schema import ORDER_ID_THRESHOLD, TYPED_FIELDS
 from ledgerline.sources import tables
-from ledgerline.plans.records_sql import RECORDS_SQL
+from ledgerline.plans.orders import order_current_state
+from ledgerline.plans.records_sql import ANY_DATE_SQL, RECORDS_SQL
 
 OUTPUT = ["msg_id"] + TYPED_FIELDS
+# First order date of each rule version in use.
+DEFAULT_SINCE = {1: dt.date(2012, 1, 1), 2: dt.date(2016, 1, 1)}
+GROUP_RULES = [Rule("revenue", "true", (("total", "totalRevenue"),), 1),
+               Rule("group_discount", "group_records >= 5", (("total", "total - total * 2 / 100"),), 2)]
 
 
 def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +117,107 @@ def render_records(spark: SparkSession, data_dir: str, rule_set: str = "sales")
 
 # ---------------------------------------------------------------- rule analytics
 
+def rule_firing_trace(spark: SparkSession, data_dir: str, rule_set: str = "region_tax",
+                      version: int | None = None) -> DataFrame:
+    """Which rules of a set fired on each record, in order, and what each one changed.
+
+    The rules run once per record and note their own effect, so one narrow pass over the feed
+    explains every total. Records on which no rule fires give no row."""
+    rs = load_rule_set(tables.catalog(spark, data_dir), rule_set, version)
+    traced = trace_rules(delivered(spark, data_dir), rs.rules).select("msg_id", "trace").where(F.size("trace") > 0)
+    return parse.distinct_messages(traced).select("msg_id", F.inline("trace"))
+
+
+def overlaps(records: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pairs of rules that hold on the same records and assign the same column.
+
+    `rules` has one row per rule and target: rule_set, version, position, name, condition, target.
+    Records are reduced to the rules that hold on them. Equal lists are counted together before
+    any pair is formed, so the pairs cost as much as there are different lists, not records."""
+    rows = rules.select("rule_set", "version", "position", "name", "condition").distinct().orderBy(
+        "rule_set", "version", "position", "name").collect()
+    bad = bad_expressions(rules.sparkSession, {r["condition"] for r in rows}, True)
+    # rules with the same condition hold together, so each condition is evaluated once
+    conditions = sorted({r["condition"] for r in rows} - bad)
+    holds = F.array_compact(F.array(*[F.when(F.expr(c).cast("boolean"), i) for i, c in enumerate(conditions)])).cast("array<int>")
+    counted = (parse.distinct_messages(records.select("msg_id", holds.alias("holding")))
+               .groupBy("holding").agg(F.count(F.lit(1)).alias("records")))
+    number = records.sparkSession.createDataFrame(list(enumerate(conditions)), "held int, condition string")
+    held = counted.select("holding", "records", F.explode("holding").alias("held")).join(number, "held").join(rules, "condition")
+    together = (held.groupBy("holding", "records", "rule_set", "version", "target")
+                .agg(F.array_sort(F.collect_set(F.struct("position", "name"))).alias("r")))
+    pairs = F.flatten(F.transform("r", lambda first, i: F.transform(
+        F.slice("r", i + 2, F.size("r")), lambda second: F.struct(
+            first["position"].alias("first_position"), second["position"].alias("second_position"),
+            first["name"].alias("first_name"), second["name"].alias("second_name")))))
+    found = together.select("records", "rule_set", "version", "target", F.inline(pairs))
+    key = ["rule_set", "version", "target", "first_position", "second_position", "first_name", "second_name"]
+    return found.groupBy(*key).agg(F.sum("records").alias("records"))
+
+
+def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of one set version that hold on the same records and assign the same column, so
+    that the later one may overwrite the earlier, with the number of such records."""
+    enabled = tables.catalog(spark, data_dir).where("enabled")
+    per_target = enabled.select("rule_set", "version", "position", "name", "condition",
+                                F.explode(F.array_distinct("assignments.target")).alias("target")).distinct()
+    return overlaps(delivered(spark, data_dir), per_target)
+
+
+def text_rule_totals(lines: DataFrame, catalog: DataFrame, rule_set: str = "sales",
+                     threshold: int = ORDER_ID_THRESHOLD) -> DataFrame:
+    """A rule set on text lines of sales records, accounting for every line that can't be loaded.
+
+    `lines` has one column, `line`. Each line that loads and whose order id is above the threshold
+    after the rules gives its typed record; each one that doesn't load gives its `reason` and NULL
+    fields. Equal lines are separate records. One narrow pass, no shuffle."""
+    rs = load_rule_set(catalog, rule_set)
+    ruled = apply_rules(parse.classified_records(lines.select("line")), rs.rules)
+    loaded = F.col("reason").isNull()
+    return (ruled.where(~loaded | (F.col("orderID") > threshold))
+            .select("line", "reason", *[F.when(loaded, F.col(c)).alias(c) for c in TYPED_FIELDS]))
+
+
+def rules_by_order_date(spark: SparkSession, data_dir: str, rule_set: str = "channel_discount",
+                        since: dict[int, dt.date] | None = None) -> DataFrame:
+    """Every record's total under the rule version in force on its order date.
+
+    `since` gives each version in use the first order date it holds for. A record ordered before all
+    of them, or without a valid date, has no version and keeps a total of 0.0."""
+    since = since or DEFAULT_SINCE
+    if len(set(since.values())) < len(since):
+        raise RuleCatalogError(f"two versions of rule set {rule_set!r} hold from the same date")
+    cat = tables.catalog(spark, data_dir)
+    versions = sorted(since, key=since.get, reverse=True)
+    variants = evaluate_variants(delivered(spark, data_dir), [load_rule_set(cat, rule_set, v).rules for v in versions])
+    dated = variants.withColumn("order_date", tx.parse_any_date("orderDate"))
+    version, total = F.lit(None).cast("int"), F.lit(0.0)
+    for i, v in reversed(list(enumerate(versions))):
+        in_force = F.col("order_date") >= F.lit(since[v])
+        version, total = F.when(in_force, v).otherwise(version), F.when(in_force, F.col(f"_total_{i}")).otherwise(total)
+    return parse.distinct_messages(dated.select("msg_id", "order_date", version.alias("rule_version"), total.alias("total")))
+
+
+def apply_over_groups(records: DataFrame, keys: list[str], rules: list[Rule]) -> DataFrame:
+    """Apply rules that may also read `group_records` and `group_revenue`, the number and summed
+    revenue of the records equal to this one in all `keys` (two NULLs are equal).
+
+    The groups are aggregated and joined back, so that a group of any size is spread over tasks."""
+    totals = records.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("group_records"), F.sum("totalRevenue").alias("group_revenue"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return apply_rules(records.join(totals, same).drop(*[f"_of_{k}" for k in keys]), rules)
+
+
+def rules_over_groups(spark: SparkSession, data_dir: str, keys: list[str] | None = None,
+                      rules: list[Rule] | None = None) -> DataFrame:
+    """Rules that judge a sale together with its group, by default a discount on every sale of a
+    group with enough of them, over current order states."""
+    state = order_current_state(spark, data_dir).withColumns({"year": tx.year_token("orderDate"), "total": F.lit(0.0)})
+    ruled = apply_over_groups(state, keys or ["region", "country", "itemType", "year"], rules or GROUP_RULES)
+    return ruled.select("orderID", "group_records", "group_revenue", "total")
+
+
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enabled catalog rule (every set and version), records whose condition holds.
 
@@ -117,7 +228,8 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     enabled = (cat.where(F.col("enabled")).select("rule_set", "version", "position", "name", "condition")
                .orderBy("rule_set", "version", "position").collect())
     recs = typed(spark, data_dir)
-    valid = [check_expression(spark, r["condition"], True) for r in enabled]
+    bad = bad_expressions(spark, {r["condition"] for r in enabled}, True)
+    valid = [r["condition"] not in bad for r in enabled]
     counts = [F.count(F.lit(1)).alias("_records")]
     for i, (r, ok) in enumerate(zip(enabled, valid)):
         cond = F.expr(r["condition"]).cast("boolean") if ok else F.lit(None).cast("boolean")
@@ -244,6 +356,24 @@ SELECT msg_id, region, country, itemType, salesChannel, orderPriority, orderDate
 FROM typed WHERE orderID > 897751939
 """
 
+RULES_BY_ORDER_DATE_SQL = RECORDS_SQL + f"""
+SELECT msg_id, order_date, rule_version,
+       CASE WHEN rule_version = 1 THEN CASE WHEN salesChannel = 'Online' THEN totalRevenue - totalRevenue * 2 / 100 ELSE totalRevenue END
+            WHEN totalRevenue < 10 AND rule_version = 2 THEN 0.0
+            WHEN rule_version = 2 THEN CASE WHEN salesChannel = 'Online' THEN totalRevenue - totalRevenue * 3 / 100 ELSE totalRevenue END
+            ELSE 0.0 END AS total
+FROM (SELECT *, CAST(CASE WHEN order_date >= DATE '2016-01-01' THEN 2 WHEN order_date >= DATE '2012-01-01' THEN 1 END AS INTEGER) AS rule_version
+      FROM (SELECT *, {ANY_DATE_SQL.format(c='orderDate')} AS order_date FROM typed) d) v
+"""
+
+RULES_OVER_GROUPS_SQL = RECORDS_SQL + """
+SELECT orderID, n AS group_records, r AS group_revenue,
+       CASE WHEN n >= 5 THEN totalRevenue - totalRevenue * 2 / 100 ELSE totalRevenue END AS total
+FROM (SELECT orderID, totalRevenue, count(*) OVER g AS n, sum(totalRevenue) OVER g AS r FROM (
+        SELECT *, string_split(regexp_replace(orderDate, '/+$', ''), '/')[3] AS year FROM current_state) s
+      WINDOW g AS (PARTITION BY region, country, itemType, year)) x
+"""
+
 RULES_APPLY_ALL_SQL = RECORDS_SQL + """
 SELECT msg_id, orderID, orderID > 897751939 AS fired,
        CASE WHEN orderID > 897751939 THEN unitCost + totalRevenue + totalCost + totalProfit ELSE 0.0 END AS total

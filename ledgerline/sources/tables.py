@@ -49,6 +49,11 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_catalog(spark, table_path(data_dir, "rule_catalog"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as one column, `line`, without line breaks."""
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
 def read_sales_text(spark: SparkSession, path: str) -> DataFrame:
     """Headerless text files of sales lines, one record per line, in feed shape.
 
