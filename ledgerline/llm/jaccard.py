@@ -2,7 +2,8 @@
 
 The n-grams of all documents have one global order, that of their 64-bit hashes. Cut into
 more fragments than two similar sets can differ in n-grams, the order leaves at least one
-fragment in which both sets agree entirely. Documents that agree in a fragment form a
+fragment in which both sets agree entirely. Of large sets a part of the order is enough, so
+that long texts don't need more keys. Documents that agree in a fragment form a
 candidate block. Each block's sets meet once; their overlaps are counted fragment by
 fragment and summed per pair, which decides exactly. Equal sets count as one throughout,
 and a block reports spanning links only. Of a large block, all sets first meet a part of it;
@@ -15,16 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.text import ascii_lower, hash_bitmap, in_bitmap, let, ngram_hashes, read, spaced_words
+from ledgerline.session import new_work_dir
 
 NGRAM = 5               # words of an n-gram
 PERCENT = 80            # lowest Jaccard similarity of a link, in percent
 CHUNK_NGRAMS = 1_000_000  # n-grams and documents of half a comparison;
 CHUNK_DOCS = 1_000        # larger blocks are split
+SLICE = 100             # expected differences in the part of the order that is used of large sets
+SPREAD = 70             # no link differs there in more than SLICE + SPREAD n-grams (chance below 10^-10)
+KEYS_AT_ONCE = 500_000  # fragment keys that a task holds
 COLUMNS = 4_096         # n-grams of a fragment while overlaps are counted
 ORDERS = 6              # global orders to try before an empty fragment counts as agreement
 
@@ -39,19 +44,24 @@ def ngram_set(text: Column, n: int) -> Column:
     return F.sort_array(F.array_distinct(let(spaced_words(ascii_lower(text)), build)))
 
 
-def size_levels(percent: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def size_levels(percent: int, longest: int, sliced: bool) -> np.ndarray:
     """Size levels such that linked sets are on the same or neighbouring levels.
 
-    Returns the levels' smallest sizes, the most n-grams in which a link of a set on the
-    level and one as large or larger can differ, and the number of fragments."""
-    first, differ = [1], []
-    while first[-1] <= longest:
-        following = 100 * first[-1] // percent + 1
+    Columns: a level's smallest size; in how many n-grams a link of a set on the level and one as
+    large or larger can differ; into how many fragments the order is cut; how many of them are used.
+    All are used unless `sliced`. Large sets then have fewer keys, but more chance agreements."""
+    first, rows = 1, []
+    while first <= longest:
+        following = 100 * first // percent + 1
         largest = following - 1
-        differ.append((largest + 100 * largest // percent) * (100 - percent) // (100 + percent))
-        first.append(following)
-    d = np.array(differ)
-    return np.array(first), d, np.where(d > 0, d + 2 + d // 10, 0)
+        differ = (largest + 100 * largest // percent) * (100 - percent) // (100 + percent)
+        cuts = used = differ + 2 + differ // 10 if differ else 0
+        if sliced and used > SLICE + SPREAD + 2:
+            used = SLICE + SPREAD + 2
+            cuts, differ = used * differ // SLICE, SLICE + SPREAD
+        rows.append((first, differ, cuts, used))
+        first = following
+    return np.array(rows)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -61,61 +71,98 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def fragment_keys(grams: np.ndarray, levels: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+def fragment_keys(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """Keys of a set's fragments; linked sets that differ share at least one.
 
     A set has keys for its own size level and for the level below, where smaller sets are
     found. The lowest bit tells which, as two sets above a level needn't meet there.
     Agreement on an empty fragment says little. Unless more fragments are empty than
     agreement needs, some agreed one has n-grams; otherwise another global order is tried."""
-    first, differ, fragments = levels
-    own = int(np.searchsorted(first, len(grams), side="right")) - 1
+    own = int(np.searchsorted(levels[:, 0], len(grams), side="right")) - 1
     found = []
     for level in {own, max(own - 1, 0)}:
         keys = []
-        cuts = int(fragments[level])
+        _, differ, cuts, used = map(int, levels[level])
         if not cuts:
             continue
         for order in range(ORDERS + 1):
             tag = np.uint64(level * 64 + order)
             scrambled = mix(grams + tag)
             at = ((scrambled >> np.uint64(32)) * np.uint64(cuts) >> np.uint64(32)).astype(np.int64)
+            if used < cuts:
+                scrambled, at = scrambled[at < used], at[at < used]
             by = np.argsort(at, kind="stable")
             ids, starts = np.unique(at[by], return_index=True)
-            sums = np.add.reduceat(mix(scrambled[by]), starts)
+            sums = np.add.reduceat(mix(scrambled[by]), starts) if len(ids) else scrambled
             keys.append(mix(sums ^ mix(ids.astype(np.uint64) * np.uint64(1024) + tag)))
-            empty = cuts - len(ids)
-            if empty < cuts - differ[level]:
+            empty = used - len(ids)
+            if empty < used - differ:
                 break
             if order == ORDERS:
-                keys.append(mix(np.setdiff1d(np.arange(cuts), ids).astype(np.uint64) * np.uint64(1024) + tag))
+                keys.append(mix(np.setdiff1d(np.arange(used), ids).astype(np.uint64) * np.uint64(1024) + tag))
         found.append(np.concatenate(keys) & ~np.uint64(1) | np.uint64(level == own))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _signatures(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = size_levels(percent, 1 << 32)
-        seen: set[int] = set()
-        for batch in batches:
-            nodes = batch.column(0).to_pylist()
-            grams = batch.column(1)
-            ends = grams.offsets.to_numpy()
-            values = grams.values.to_numpy().view(np.uint64)
-            keys = []
-            for node, a, b in zip(nodes, ends[:-1], ends[1:], strict=True):
-                # copies within a task would only repeat the keys
-                fresh = b > a and node not in seen
-                keys.append(fragment_keys(values[a:b], levels) if fresh else np.empty(0, np.uint64))
-                if len(seen) < 1_000_000:
-                    seen.add(node)
-            sizes = np.cumsum([0, *map(len, keys)]).astype(np.int32)
-            flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(2), batch.column(0), pa.array(np.diff(ends).astype(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))], names=["id", "node", "n", "keys"])
-
-    return run
+def combine(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows to send on, and for the others the node that stands in for them.
+
+    Where several sets of a task share a key, the first on its own level stands for all."""
+    by = np.argsort(keys ^ np.uint64(1), kind="stable")    # by key, sets on their own level first
+    fragment = keys[by] >> np.uint64(1)
+    start = np.append(True, fragment[1:] != fragment[:-1])[:len(by)]
+    head = np.flatnonzero(start)[np.cumsum(start) - 1]
+    stands = (keys[by][head] & np.uint64(1)) == 1
+    send, center = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    send[by] = start | ~stands
+    center[by] = nodes[by][head]
+    return send, center
+
+
+def _keys(batches: Iterator[pa.RecordBatch], percent: int, first: bool) -> Iterator[pa.RecordBatch]:
+    """Takes (id, node, n-grams) rows. Gives each as (node, id, n), then its fragments as (node, key).
+
+    When looking for candidates `first`, large sets have keys for a part of the order only, and
+    (node, v) replaces the keys of a set where another one of the task stands for it."""
+    levels = size_levels(percent, 1 << 32, sliced=first)
+    seen: set[int] = set()
+    kind = None
+
+    def rows(node: np.ndarray, key=None, v=None, ids=None, n=None) -> pa.RecordBatch:
+        columns = [(node, pa.int64()), (key, pa.int64()), (v, pa.int64()), (ids, kind), (n, pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.nulls(len(node), t) if c is None else c if isinstance(c, pa.Array) else pa.array(c, t)
+                                           for c, t in columns], names=["node", "key", "v", "id", "n"])
+
+    def fragments(nodes: list[int], keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        node, key = np.repeat(np.array(nodes, np.int64), [len(k) for k in keys]), np.concatenate(keys)
+        if first:
+            send, center = combine(key, node)
+            apart = ~send & (node != center)
+            _, once = np.unique(mix(node[apart].view(np.uint64)) ^ center[apart].view(np.uint64), return_index=True)
+            yield rows(node[apart][once], v=center[apart][once])
+            node, key = node[send], key[send]
+        yield rows(node, key=key.view(np.int64))
+
+    for batch in batches:
+        kind = batch.column(0).type
+        node = batch.column(1).to_numpy()
+        ends = batch.column(2).offsets.to_numpy()
+        values = batch.column(2).values.to_numpy().view(np.uint64)
+        yield rows(node, ids=batch.column(0), n=np.diff(ends).astype(np.int64))
+        nodes, keys, held = [], [], 0
+        for one, a, b in zip(node.tolist(), ends[:-1], ends[1:], strict=True):
+            if b == a or one in seen:    # copies within a task would only repeat the keys
+                continue
+            if len(seen) < 1_000_000:
+                seen.add(one)
+            nodes.append(one)
+            keys.append(fragment_keys(values[a:b], levels))
+            held += len(keys[-1])
+            if held >= KEYS_AT_ONCE:
+                yield from fragments(nodes, keys)
+                nodes, keys, held = [], [], 0
+        if nodes:
+            yield from fragments(nodes, keys)
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -158,13 +205,15 @@ def _compare(percent: int):
         return ids[joined], ids[root[joined]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by block; a block may span batches."""
+        """Rows come sorted by block and node; a block may span batches."""
         block, nodes, sets = None, [], []
         for batch in batches:
             us, vs = [], []
             ends = batch.column(2).offsets.to_numpy()
             values = batch.column(2).values.to_numpy()
             for row, (key, node) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)):
+                if key == block and node == nodes[-1]:
+                    continue    # another document with the same n-grams
                 if key != block:
                     if len(nodes) > 1:
                         u, v = links(nodes, sets)
@@ -200,6 +249,18 @@ def chunk_pairs(every: bool) -> Column:
         F.transform(others, lambda k: F.concat_ws("-", F.least(k, own), F.greatest(k, own))))
 
 
+def _grams(text: Column, n: int) -> Column:
+    """A text's n-gram set and its hash, `node`, under which equal sets count as one."""
+    return let(ngram_set(text, n), lambda s: F.struct(F.xxhash64(s).alias("node"), s.alias("grams")))
+
+
+def fragment_rows(texts: DataFrame, n: int, percent: int, first: bool) -> DataFrame:
+    """Rows of `_keys` for a table with the columns id and text."""
+    kind = texts.schema["id"].dataType.simpleString()
+    return (texts.select("id", _grams(F.col("text"), n).alias("s")).select("id", "s.node", "s.grams")
+            .mapInArrow(lambda batches: _keys(batches, percent, first), f"node long, key long, v long, id {kind}, n long"))
+
+
 def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
     """Per row the group of documents it is linked with: id, `n_shingles`, `component_id`.
 
@@ -208,51 +269,60 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     NULL, empty and blank texts have no n-grams, link with nothing and keep their own id.
     Repeated rows and equal texts are in one group; a row without id takes part and gets
     the group's smallest id, NULL if there is none. The result has one row per input row."""
+    spark = docs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = docs.select(F.col(id_col).alias("id"), "text")
-    grams = text.select("id", let(ngram_set(F.col("text"), n), lambda s: F.struct(
-        F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s"))
-    signed = (grams.select("s.node", "s.grams", "id")
-              .mapInArrow(_signatures(percent), f"id {docs.schema[id_col].dataType.simpleString()}, node long, n long, keys array<long>")
-              .checkpoint())
-
-    # sets that agree in a fragment, linked to the smallest of them
-    keys = (signed.select("node", F.explode("keys").alias("key"))
-            .select("node", F.shiftright("key", 1).alias("key"), F.col("key").bitwiseAND(1).alias("own")))
-    smallest = (keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top"), F.max("own").alias("own"))
-                .filter("v != top and own = 1").select("key", "v"))
-    agreed = keys.join(smallest, "key").select("key", "own", "node", "v").distinct().checkpoint()
-    blocks = connected_components(agreed.select(F.col("node").alias("u"), "v"))
+
+    # Every fragment key is sent once. Sets that agree in a fragment are linked to the first of them.
+    group = Window.partitionBy(F.shiftright("key", 1), F.col("n").isNull() & F.col("v").isNull()).orderBy(F.desc(F.col("key").bitwiseAND(1)), "node")
+    lead = F.first(F.struct(F.col("key").bitwiseAND(1).alias("own"), "node")).over(group.rowsBetween(Window.unboundedPreceding, 0))
+    found = fragment_rows(text, n, percent, first=True).withColumn("key", F.coalesce("key", "node"))
+    linked = found.withColumn("_lead", lead).withColumn("v", F.when(F.col("n").isNull(), F.coalesce(
+        "v", F.when(F.col("_lead.own") == 1, F.col("_lead.node")))))
+    path = new_work_dir(spark, "similar")
+    linked.filter("n is not null or v != node").select("id", "n", "node", "v").write.parquet(path)
+    signed = spark.read.parquet(path).filter("n is not null").select("id", "n", "node")
+    agreed = spark.read.parquet(path).filter("v is not null").select(F.col("node").alias("u"), "v")
+
+    blocks = connected_components(agreed)
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
     members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
                         .select("node", F.col("root").alias("block")).join(sizes, "node")).checkpoint()
 
-    def compare(members: DataFrame, pairs: Column) -> DataFrame:
-        """Links within blocks. Only the members' texts are cut into n-grams again, one text per set."""
+    def texts_of(members: DataFrame) -> DataFrame:
+        """Adds the text of one document to each member. Rows that share an id, or have none, may add others."""
         bitmap = hash_bitmap(members, "one").scalar()
-        again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id")))
-                 .select(let(ngram_set(F.col("text"), n), lambda s: F.struct(
-                     F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s")).select("s.*"))
-        meet = (again.join(members, "node").dropDuplicates(["node", "block"])
-                .select(F.explode(pairs).alias("pair"), "block", "node", "grams")
-                .select(F.concat_ws("/", "block", "pair").alias("block"), "node", "grams"))
-        return meet.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(percent), "u long, v long")
+        held = text.withColumn("_bits", bitmap).withColumn("one", F.xxhash64("id")).filter(in_bitmap(F.col("_bits"), F.col("one")))
+        return held.select("one", "text").join(members, "one")
+
+    def compare(members: DataFrame, pairs: Column) -> DataFrame:
+        """Links within blocks. The members' texts are sent, which are smaller than their n-grams."""
+        meet = (texts_of(members).select(F.explode(pairs).alias("pair"), "block", "node", "text")
+                .select(F.concat_ws("/", "block", "pair").alias("block"), "node", "text"))
+        # a fixed number of partitions, as comparing costs far more than the size of the texts suggests
+        return (meet.repartition(parts, "block").sortWithinPartitions("block", "node")
+                .select("block", "node", _grams(F.col("text"), n).alias("s")).filter("s.node = node")
+                .select("block", "node", "s.grams").mapInArrow(_compare(percent), "u long, v long"))
 
     groups = connected_components(compare(members, chunk_pairs(every=False)))
 
     # Blocks of several chunks have pairs that haven't met. Those not yet in one group can only
     # link if they agree in a fragment, so they meet by fragment.
-    home = F.coalesce("root", "node")
-    apart = (agreed.join(members.filter("chunks > 1").select("node", "n", "one"), "node")
-             .join(groups, "node", "left").select("key", "own", "node", "n", "one", home.alias("home")))
-    mixed = (apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high"), F.max("own").alias("own"))
-             .filter("low != high and own = 1").select("key"))
-    rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one")).checkpoint()
-    if not rest.isEmpty():
-        found = compare(rest, chunk_pairs(every=True))
-        groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).union(found))
+    large = members.filter("chunks > 1").select("node", "n", "one")
+    if not large.isEmpty():
+        keys = (fragment_rows(texts_of(large).select(F.col("one").alias("id"), "text"), n, percent, first=False).filter("key is not null")
+                .select("node", F.shiftright("key", 1).alias("key"), F.col("key").bitwiseAND(1).alias("own")))
+        apart = (keys.join(large, "node").join(groups, "node", "left")
+                 .select("key", "own", "node", "n", "one", F.coalesce("root", "node").alias("home")).checkpoint())
+        mixed = (apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high"), F.max("own").alias("own"))
+                 .filter("low != high and own = 1").select("key"))
+        rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one").distinct()).checkpoint()
+        if not rest.isEmpty():
+            links = compare(rest, chunk_pairs(every=True))
+            groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).union(links))
 
     home = F.when(F.col("n") > 0, F.coalesce("root", "node"))
-    placed = signed.select("id", "n", "node").join(groups, "node", "left").select("id", "n", home.alias("home"))
+    placed = signed.join(groups, "node", "left").select("id", "n", home.alias("home"))
     lowest = placed.filter("home is not null").groupBy("home").agg(F.min("id").alias("lowest"))
     return placed.join(lowest, "home", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -265,7 +335,9 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id."""
+    """Keeps one document of each group of near copies, the one with the smallest id.
+
+    Rows without id and rows that repeat the kept id all stay, as nothing tells them apart."""
     groups = similar_groups(docs, n, percent, id_col)
     extra = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(extra, id_col, "left_anti")
