@@ -3,7 +3,8 @@
 Allowed and blocked hosts seed two personalised PageRanks: trust flows along links from
 allowed hosts, distrust flows against links from blocked hosts (who links to a bad host
 is suspect). A host counts as blocked as far as its blocked pages outnumber its others, so a
-rule on one path doesn't condemn the rest. Pages without a rule are blocked when their host's
+rule on one path doesn't condemn the rest. One allowed and one blocked host start with the same
+weight, however many there are of each, so the ranks can be compared. Pages without a rule are blocked when their host's
 distrust exceeds its trust."""
 
 from __future__ import annotations
@@ -66,8 +67,8 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_reputation(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Trust and distrust per host: `host`, `trust`, `distrust`.
 
-    `links` has src, dst; `seeds` has host and the weights `allow` and `block` (each spread
-    over its seeds in proportion). Both ranks run through the same joins: a link carries
+    `links` has src, dst; `seeds` has host and the weights `allow` and `block`, which are
+    divided by the sum of both over all hosts. Both ranks run through the same joins: a link carries
     trust forwards and distrust backwards. Passes repeat until the ranks are settled; lineage
     is cut at each."""
     both = (links.select(F.lit("trust").alias("kind"), "src", "dst")
@@ -77,8 +78,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, tolerance: float = TOLER
     start = (seeds.select("host", F.explode(F.create_map(F.lit("trust"), F.col("allow").cast("double"),
                                                          F.lit("distrust"), F.col("block").cast("double")))
                           .alias("kind", "weight")).filter("weight > 0"))
-    total = start.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = start.join(total, "kind").select("kind", "host", (F.col("weight") / F.col("total")).alias("start")).checkpoint()
+    start = start.select("kind", "host", (F.col("weight") / start.agg(F.sum("weight")).scalar()).alias("start")).checkpoint()
     rank = start.withColumnRenamed("start", "rank")
     if not edges.isEmpty():
         change = tolerance
@@ -105,8 +105,8 @@ def filter_urls(pages: DataFrame, policy: Sequence[tuple[str, str]] = POLICY) ->
     judged = (pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
               .withColumn("_fit", fit))
     blocked = F.count_if(F.col("_fit.verdict") == "block")
-    seeds = judged.groupBy("host").agg(F.count_if(F.col("_fit.verdict") == "allow").alias("allow"),
-                                       F.greatest(2 * blocked - F.count("*"), F.lit(0)).alias("block"))
+    seeds = judged.groupBy("host").agg((F.count_if(F.col("_fit.verdict") == "allow") / F.count("*")).alias("allow"),
+                                       (F.greatest(2 * blocked - F.count("*"), F.lit(0)) / F.count("*")).alias("block"))
     reputation = host_reputation(host_links(pages), seeds)
     known = [c for c in judged.columns if c not in ("rule", "verdict", "trust", "distrust")]
     ranked = judged.select(known).join(reputation, "host", "left").na.fill(0.0, ["trust", "distrust"])
