@@ -1,15 +1,15 @@
 """Best-fit packing of token sequences into several permitted lengths.
 
 Documents are cut to the largest length and dealt to groups by hash. Within a group, pieces
-go largest first to the open sequence with the least room that holds them; if none does, a
-new one is opened. Each permitted length is tried as the length to open, full sequences are
-shrunk to the shortest length that holds their pieces, and the cheapest outcome is kept."""
+go largest first to the open sequence with the least room that holds them. If none does, a
+new one is opened, of the length that costs least for each token that the pieces still to come
+can fill it with. In the end every sequence shrinks to the shortest length that holds its pieces."""
 
 from __future__ import annotations
 
 import base64
 import os
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,41 +20,62 @@ from pyspark.sql import functions as F
 from ledgerline.llm.text import read
 
 LENGTHS = (512, 1024, 2048, 4096)
+LOOK = 8                  # pieces looked at when a sequence is opened
 OVERHEAD = 32             # cost of a sequence besides its length, in tokens
 GROUP_BYTES = 16_000_000  # aimed text of a packing group
 END = 50256               # id between documents: the tokenizer's end-of-text token
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _pack_open(sizes: list[int], order: list[int], opened: int, lengths: Sequence[int]) -> tuple[int, list[tuple[int, list[int]]]]:
-    """Best fit with new sequences of length `opened`, or longer where a piece needs it."""
+def cheapest_length(rest: list[int], size: int, left: int, lengths: Sequence[int]) -> int:
+    """The length to open for a piece of `size`, by the cost for each token that it will hold.
+
+    `rest` has the sizes of the pieces still to come, ascending, and `left` their sum. What they fill is
+    estimated with the largest pieces that fit one after another; after `LOOK` of them, small
+    ones are taken to fill the remainder as far as there are enough."""
+    def cost(length: int) -> float:
+        filled, end = size, len(rest)
+        for _ in range(LOOK):
+            end = bisect_right(rest, length - filled, 0, end)
+            if not end:
+                break
+            end -= 1
+            filled += rest[end]
+        else:
+            if end and rest[0] <= length - filled:
+                filled = min(length, size + left)
+        return (lengths[bisect_left(lengths, filled)] + OVERHEAD) / filled
+
+    return min((n for n in lengths if n >= size), key=cost)
+
+
+def pack(sizes: list[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
+    """Sequences (length, piece numbers) that hold all pieces at little cost.
+
+    Every size must be between 1 and the largest length. Ties go to the earlier piece and
+    the shorter length, so equal input is packed alike."""
+    lengths = sorted(lengths)
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    rest, left = sorted(sizes), sum(sizes)
     room: list[tuple[int, int]] = []
     bins: list[list[int]] = []
     filled: list[int] = []
     for piece in order:
         size = sizes[piece]
+        rest.pop()
+        left -= size
         k = bisect_left(room, (size, -1))
         if k < len(room):
-            left, b = room.pop(k)
+            free, b = room.pop(k)
         else:
-            left, b = max(opened, lengths[bisect_left(lengths, size)]), len(bins)
+            free, b = cheapest_length(rest, size, left, lengths), len(bins)
             bins.append([])
             filled.append(0)
         bins[b].append(piece)
         filled[b] += size
-        if left > size:
-            insort(room, (left - size, b))
-    shrunk = [(lengths[bisect_left(lengths, f)], pieces) for f, pieces in zip(filled, bins, strict=True)]
-    return sum(n + OVERHEAD for n, _ in shrunk), shrunk
-
-
-def pack(sizes: list[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
-    """Sequences (length, piece numbers) of least cost among the permitted lengths to open.
-
-    Every size must be between 1 and the largest length. Ties go to the earlier piece and
-    the shorter length, so equal input is packed alike."""
-    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
-    return min((_pack_open(sizes, order, n, sorted(lengths)) for n in sorted(lengths)), key=lambda r: r[0])[1]
+        if free > size:
+            insort(room, (free - size, b))
+    return [(lengths[bisect_left(lengths, f)], pieces) for f, pieces in zip(filled, bins, strict=True)]
 
 
 def _pieces(rank_file: str, longest: int):
