@@ -1,7 +1,8 @@
 """Personal data: replace every detected entity by a made-up one of the same kind.
 
 Detected are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers,
-secrets (keys, tokens, passwords) and names after a form of address. A surrogate is drawn
+secrets (keys, tokens, passwords) and names after a form of address or with a common given
+name; other mentions of a name in the same text are replaced with it. A surrogate is drawn
 from a keyed hash of the entity, so an entity has the same surrogate wherever it occurs,
 and it keeps the entity's format: length, punctuation, letter case, script and, for
 names, gender. All entities of the corpus are then checked together: where two would share
@@ -9,15 +10,25 @@ a surrogate, or one would equal a real entity, all but the first draw again."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import let, positions, read
 
-KEY = "corpus-release-1"   # change for each release; whoever knows it can link surrogates
-
 # Forms of address that introduce a name, by the gender they tell.
 TITLES = {"m": ("Mr", "Herr", "Monsieur", "Señor", "господин"), "f": ("Mrs", "Ms", "Frau", "Madame", "Señora", "госпожа")}
+# Common given names, by gender.
+GIVEN = {"m": ("Alexander Andreas Antonio Carlos Daniel David Fernando François George Hans Ivan Jacques James Jean Johann John José Juan"
+               " Jürgen Karl Luis Manuel Mark Martin Michael Miguel Nikolai Paul Pedro Peter Philippe Pierre Richard Robert Sergei Stefan"
+               " Thomas Wolfgang Алексей Андрей Дмитрий Иван Михаил Николай Павел Сергей").split(),
+         "f": ("Alice Ana Anna Barbara Camille Carmen Catherine Charlotte Claudia Elena Elizabeth Emma Eva Françoise Gabriele Helen Isabel"
+               " Jane Jennifer Julia Karin Laura Linda Lucía Maria María Marie Mary Monika Natalia Nathalie Olga Patricia Petra Sabine Sarah"
+               " Sofia Sophie Susan Ursula Анна Елена Ирина Мария Наталья Ольга Татьяна").split()}
+# Letters that stand in for each other, by script: lower case, upper case.
+ALPHABETS = {"Cyrillic": ("абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"), "Greek": ("αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ"),
+             "Hebrew": ("אבגדהוזחטיכלמנסעפצקרשת",) * 2, "Arabic": ("ابتثجحخدذرزسشصضطظعغفقكلمنهوي",) * 2, "Han": ("一二三四五六七八九十大小中上下山水火木日月人口手",) * 2}
 # Name syllables and endings by script; endings by script and gender.
 SYLLABLES = {"latin": "ba be di do fa ga ka la le li lo ma mi mo na ne ni ra re ri ro sa se so ta te to va vi za",
              "cyrillic": "ба бе ди до га ка ла ле ли ло ма ми мо на не ни ра ре ри ро са се со та те то ва ви за"}
@@ -38,8 +49,10 @@ SECRET_LABEL = (r"(?i:(?:pass(?:word|wd|phrase)|pwd|(?:api|access|secret|private
                 r"|(?:secret|token)[\"']?\s{0,3}(?:=\s{0,3}|:\s{0,3}(?=[\"']|[^\s\"']*\d)))[\"']?")
 SECRET = (r"(?<![A-Z0-9])AKIA[A-Z0-9]{12,16}(?![A-Z0-9])"
           rf"|{SECRET_LABEL}(?:(?<=\")[^\"\n]{{6,}}(?=\")|(?<=')[^'\n]{{6,}}(?=')|[^\s\"']{{6,}})")
-NAME = (r"(?<![\p{L}\d])(?:" + "|".join(t for ts in TITLES.values() for t in ts)
-        + r")\.? \p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?")
+TITLE = r"(?:" + "|".join(t for ts in TITLES.values() for t in ts) + r")\.? "
+WORD = r"\p{Lu}[\p{L}'-]+"
+NAME = (rf"(?<![\p{{L}}\d])(?:{TITLE}{WORD}(?: {WORD})?"
+        rf"|(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?:{'|'.join(g for gs in GIVEN.values() for g in gs)}) {WORD})")
 ENTITY = "|".join((EMAIL, PHONE, IP, CARD, SECRET, NAME))
 
 
@@ -49,8 +62,8 @@ def parts(entity: Column) -> Column:
     def one(kind: str, value: Column) -> Column:
         return F.array(F.struct(F.lit(kind).alias("kind"), value.alias("value")))
 
-    gender = F.when(entity.rlike("^(?:" + "|".join(TITLES["f"]) + r")\b"), F.lit("f")).otherwise(F.lit("m"))
-    names = F.transform(F.slice(F.split(entity, " "), 2, 2), lambda w: F.struct(
+    gender = F.when(entity.rlike("^(?:" + "|".join((*TITLES["f"], *GIVEN["f"])) + r")(?![\p{L}'-])"), F.lit("f")).otherwise(F.lit("m"))
+    names = F.transform(F.split(F.regexp_replace(entity, f"^{TITLE}", ""), " "), lambda w: F.struct(
         F.concat(F.lit("name-"), gender, F.when(w.rlike(r"^\p{IsCyrillic}"), F.lit("-cyrillic")).otherwise(F.lit("-latin")))
         .alias("kind"), F.lower(w).alias("value")))
     return (F.when(entity.rlike(r"^[\w.+-]+@"), one("email", F.lower(entity)))
@@ -63,16 +76,24 @@ def parts(entity: Column) -> Column:
 
 def refill(value: Column, digest: Column, keep: int = 0) -> Column:
     """`value` with letters and digits after the first `keep` characters drawn anew from
-    `digest`, each from its own class; hexadecimal text stays hexadecimal."""
+    `digest`, each from its own class and script; hexadecimal text stays hexadecimal. Of a value
+    without letters and digits every character becomes a letter."""
+    bare = ~value.rlike(r"[\p{L}\p{N}]")
     letters = F.when(value.rlike("^[0-9a-f]+$"), F.lit(6)).otherwise(F.lit(26))
 
     def draw(c: Column, i: Column) -> Column:
         def pick(alphabet: str, n: Column) -> Column:
             return F.substr(F.lit(alphabet), F.pmod(F.xxhash64(digest, i), n).cast("int") + 1, F.lit(1))
 
-        return (F.when(i < keep, c).when(c.rlike("^[0-9]$"), pick("0123456789", F.lit(10)))
-                .when(c.rlike("^[a-z]$"), pick("abcdefghijklmnopqrstuvwxyz", letters))
-                .when(c.rlike("^[A-Z]$"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ", F.lit(26))).otherwise(c))
+        small, large = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        out = (F.when(i < keep, c).when(c.rlike("^[0-9]$"), pick("0123456789", F.lit(10)))
+               .when(c.rlike("^[a-z]$"), pick(small, letters)).when(c.rlike("^[A-Z]$"), pick(large, F.lit(26)))
+               .when(c.rlike(r"^[\x00-\x7F]$") & ~bare, c))
+        for script, (lower, upper) in ALPHABETS.items():
+            out = out.when(c.rlike(rf"^[\p{{Is{script}}}&&\p{{Lu}}]$"), pick(upper, F.lit(len(upper)))).when(
+                c.rlike(rf"^[\p{{Is{script}}}&&\p{{L}}]$"), pick(lower, F.lit(len(lower))))
+        return (out.when(c.rlike(r"^\p{Lu}$"), pick(large, F.lit(26))).when(c.rlike(r"^\p{N}$"), pick("0123456789", F.lit(10)))
+                .when(c.rlike(r"^\p{L}$") | bare, pick(small, F.lit(26))).otherwise(c))
 
     return F.array_join(F.transform(F.split(value, ""), draw), "")
 
@@ -86,8 +107,11 @@ def luhn_sum(number: Column) -> Column:
 
 
 def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """The attempt-th surrogate of a value. Later attempts lengthen names and free address
-    parts from their length, so that there are always enough."""
+    """The attempt-th surrogate of a value. Later attempts lengthen names and, from the fourth on,
+    everything else but addresses, whose parts are freed from their length instead, so that there are
+    always enough."""
+    value = F.when((attempt > 3) & ~kind.isin("ip", "email"), F.concat(value, F.repeat(F.lit("0"), attempt - 3))).when(
+        (attempt > 3) & (kind == "email"), F.concat(F.repeat(F.lit("a"), attempt - 3), value)).otherwise(value)
     digest = F.sha2(F.concat_ws("\0", F.lit(key), kind, value, attempt.cast("string")), 256)
     email = F.concat(refill(F.substring_index(value, "@", 1), digest), F.lit("@"),
                      refill(F.regexp_extract(value, r"@(.*)\.[^.]*$", 1), F.reverse(digest)), F.lit(".example"))
@@ -120,12 +144,12 @@ def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
     return out.when(value.startswith("AKIA"), refill(value, digest, keep=4)).otherwise(refill(value, digest))
 
 
-def draw_surrogates(values: DataFrame, key: str = KEY) -> DataFrame:
+def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
     """One distinct surrogate for each distinct (kind, value): adds `surrogate`.
 
     Each pass groups all surrogates; where several values share one, the earliest drawn
-    keeps it and the others draw again. In the first passes a surrogate that equals a real
-    value of the corpus is also drawn again."""
+    keeps it and the others draw again. A surrogate that equals a real value of the corpus is also
+    drawn again. Only addresses could run out: after 20 draws one may equal another real one."""
     drawn = values.select("kind", "value").distinct().withColumn("attempt", F.lit(0))
     while True:
         drawn = drawn.withColumn("surrogate", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)).checkpoint()
@@ -135,7 +159,7 @@ def draw_surrogates(values: DataFrame, key: str = KEY) -> DataFrame:
                                                                 F.count("who").alias("n"))
                   .filter("n > 1 or n = 1 and real = 1").select("kind", F.col("text").alias("surrogate"), "who", "real"))
         clash = (F.col("who").isNotNull() & ((F.col("who.value") != F.col("value"))
-                                             | ((F.col("real") == 1) & (F.col("attempt") < 4))))
+                                             | ((F.col("real") == 1) & ((F.col("attempt") < 20) | (F.col("surrogate") == F.col("value"))))))
         if owners.isEmpty():
             return drawn.drop("attempt")
         checked = drawn.join(owners, ["kind", "surrogate"], "left").withColumn("clash", clash).checkpoint()
@@ -144,9 +168,12 @@ def draw_surrogates(values: DataFrame, key: str = KEY) -> DataFrame:
         drawn = checked.select("kind", "value", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
-def replace_entities(docs: DataFrame, key: str = KEY, id_col: str = "doc_id") -> DataFrame:
+def replace_entities(docs: DataFrame, key: str | None = None, id_col: str = "doc_id") -> DataFrame:
     """Replaces `text` by its version without personal data and adds `n_replaced`.
 
+    `key` is a secret: whoever knows it can test guesses against surrogates. Keep it to give
+    entities the same surrogates in another run; without one, a new key is drawn and forgotten.
+
     Texts without entities, NULL and empty texts stay as they are, with 0 replaced. The
     surrogate of an entity depends on the entity, the key and the other entities only, so
     repeated rows and repeated entities agree; rows may share an id or have none. Other
@@ -155,7 +182,7 @@ def replace_entities(docs: DataFrame, key: str = KEY, id_col: str = "doc_id") ->
     found = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
     values = (docs.select(id_col, F.explode(F.array_distinct(F.flatten(F.transform(found, parts)))).alias("v"))
               .select(id_col, "v.kind", "v.value").distinct())
-    table = draw_surrogates(values, key)
+    table = draw_surrogates(values, key or secrets.token_hex(32))
     per_doc = (values.join(table, ["kind", "value"]).groupBy(F.col(id_col).alias("_id"))
                .agg(F.map_from_entries(F.collect_set(F.struct(F.concat("kind", F.lit(":"), "value"), "surrogate"))).alias("_new")))
 
@@ -167,17 +194,30 @@ def replace_entities(docs: DataFrame, key: str = KEY, id_col: str = "doc_id") ->
             return F.try_element_at(F.col("_new"), F.concat(part["kind"], F.lit(":"), part["value"]))
 
         def both(ps: Column) -> Column:
-            old = F.split(entity, " ")
-            names = F.transform(ps, lambda p, i: cased(F.get(old, i + 1), look_up(p)))
+            title = F.regexp_extract(entity, f"^{TITLE}", 0)
+            old = F.split(F.substr(entity, F.length(title) + 1), " ")
+            names = F.transform(ps, lambda p, i: cased(F.get(old, i), look_up(p)))
             return F.when(F.get(ps, F.lit(0))["kind"].startswith("name-"),
-                          F.concat_ws(" ", F.get(old, F.lit(0)), names)).when(
+                          F.concat(title, F.concat_ws(" ", names))).when(
                 F.get(ps, F.lit(0))["kind"] == "secret",
                 F.concat(F.regexp_extract(entity, f"^{SECRET_LABEL}", 0), look_up(F.get(ps, F.lit(0))))).otherwise(
                 look_up(F.get(ps, F.lit(0))))
 
         return let(parts(entity), both)
 
-    between = F.split(text, ENTITY, -1)
+    def mentions(part: Column) -> Column:
+        """Text between entities with the names of the entities around it replaced, too."""
+        named = F.filter(F.map_entries("_new"), lambda e: e["key"].startswith("name-"))
+
+        def swap(text: Column, e: Column) -> Column:
+            old = F.substring_index(e["key"], ":", -1)
+            before, after = F.lit(r"(?<![\p{L}'-])"), F.lit(r"(?![\p{L}-])")
+            text = F.regexp_replace(text, F.concat(before, F.upper(old), after), F.upper(e["value"]))
+            return F.regexp_replace(text, F.concat(before, F.lit(r"(?=\p{Lu})(?iu:"), old, F.lit(")"), after), F.initcap(e["value"]))
+
+        return F.when(F.size(named) > 0, F.aggregate(named, part, swap)).otherwise(part)
+
+    between = F.transform(F.split(text, ENTITY, -1), mentions)
     woven = F.array_join(F.flatten(F.zip_with(between, F.transform(found, renamed),
                                               lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     out = docs.drop("n_replaced").join(per_doc, F.col(id_col).eqNullSafe(F.col("_id")), "left")
