@@ -64,6 +64,7 @@ JOBS = {
     "orders_to_wide_column": orders.orders_to_wide_column,
     "order_state_as_of": orders.order_state_as_of,
     "open_orders_by_day": orders.open_orders_by_day,
+    "revenue_development": orders.revenue_development,
     # wide-column store
     "wide_column_latest_cells": wide_column.wide_column_latest_cells,
     "wide_column_rows": wide_column.wide_column_rows,

@@ -38,8 +38,9 @@ def lag_previous(df: DataFrame, partition: list[str], runs: list[Column], order:
     one row per run. Rows that tie on `order` must have equal values.
     """
     names = [f"_run{i}" for i in range(len(runs))]
-    keyed = df.withColumns(dict(zip(names, runs, strict=True)))
     keys = partition + names
+    # both uses below read this one exchange, so the input is computed once
+    keyed = df.withColumns(dict(zip(names, runs, strict=True))).repartition(*keys)
     last = keyed.groupBy(*keys).agg(F.max(F.struct(*order, F.col(value).alias("_last"))).alias("_end"))
     before = F.lag(F.col("_end._last")).over(Window.partitionBy(*partition).orderBy(*names))
     carried = last.select(*[F.col(k).alias(f"_of_{k}") for k in keys], before.alias("_carried"))

@@ -80,6 +80,35 @@ def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_by_day(state)
 
 
+def revenue_by_known_month(typed: DataFrame) -> DataFrame:
+    """How each order month's orders and revenue looked after every month that changed them.
+
+    Of each order only the last message of a calendar month matters. It enters its order month and
+    takes the order's message before it out of the month that one counted towards. These changes are
+    summed and then run up, so no state is built for each month. Revenue is summed in exact decimals."""
+    month = F.trunc(tx.utc_date("sent_at"), "month")
+    fields = ["orderDate", "totalRevenue"]
+    last = latest_by(typed.select("orderID", month.alias("known_month"), "sent_at", "msg_id", *fields),
+                     ["orderID", "known_month"], ["sent_at", "msg_id"], fields)
+    counted = last.select("orderID", "known_month", F.struct(
+        F.trunc(tx.parse_mdy("orderDate"), "month").alias("order_month"),
+        F.coalesce(F.col("totalRevenue").try_cast("decimal(28,6)"), F.lit(0).cast("decimal(28,6)")).alias("revenue")).alias("now"))
+    before = F.lag("now").over(Window.partitionBy("orderID").orderBy("known_month"))
+    changes = counted.select("known_month", "now", before.alias("before")).select("known_month", F.inline(F.array(
+        F.struct(F.col("now.order_month"), F.lit(1).alias("orders"), F.col("now.revenue")),
+        F.struct(F.col("before.order_month"), F.lit(-1).alias("orders"), (-F.col("before.revenue")).alias("revenue")))))
+    monthly = (changes.where("order_month is not null").groupBy("order_month", "known_month")
+               .agg(F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")))
+    so_far = Window.partitionBy("order_month").orderBy("known_month")
+    return monthly.select("order_month", "known_month", F.sum("orders").over(so_far).alias("orders"),
+                          F.sum("revenue").over(so_far).cast("double").alias("revenue"))
+
+
+def revenue_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each order month's revenue changed as late orders and corrections arrived."""
+    return revenue_by_known_month(parse.typed_records(tables.feed(spark, data_dir), keep=("msg_id", "sent_at")))
+
+
 def correction_log(typed: DataFrame) -> DataFrame:
     """Orders with several versions: first and latest version's units and revenue."""
     first = F.min(F.struct("sent_at", "msg_id", "unitsSold", "totalRevenue"))
@@ -226,6 +255,27 @@ FROM typed GROUP BY orderID HAVING count(*) >= 2
 ORDER_STATE_AS_OF_SQL = ORDER_CURRENT_STATE_SQL.replace(
     "FROM sales_feed GROUP", "FROM sales_feed WHERE sent_at <= TIMESTAMPTZ '2016-01-01 00:00:00+00' GROUP")
 
+# The state after every calendar month, built anew for each, and the months in which it changed.
+REVENUE_DEVELOPMENT_SQL = RECORDS_SQL + """
+, sent AS (
+  SELECT *, CAST(date_trunc('month', timezone('UTC', sent_at)) AS DATE) AS sent_month,
+         CASE WHEN regexp_full_match(orderDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+              THEN CAST(date_trunc('month', try_strptime(orderDate, '%m/%d/%Y')) AS DATE) END AS order_month FROM typed),
+months AS (SELECT DISTINCT sent_month AS known_month FROM sent),
+states AS (
+  SELECT known_month, orderID, max(struct_pack(a := sent_at, b := msg_id, m := order_month, r := totalRevenue)) AS s
+  FROM months JOIN sent ON sent_month <= known_month GROUP BY known_month, orderID),
+per_month AS (
+  SELECT s.m AS order_month, known_month, count(*) AS orders, sum(s.r) AS revenue, list(s.b ORDER BY s.b) AS ids
+  FROM states WHERE s.m IS NOT NULL GROUP BY s.m, known_month),
+grid AS (SELECT order_month, known_month FROM (SELECT DISTINCT order_month FROM per_month) o CROSS JOIN months),
+seen AS (
+  SELECT order_month, known_month, coalesce(orders, 0) AS orders, coalesce(revenue, 0.0) AS revenue, coalesce(ids, []) AS ids,
+         coalesce(lag(coalesce(ids, [])) OVER (PARTITION BY order_month ORDER BY known_month), []) AS before
+  FROM grid LEFT JOIN per_month USING (order_month, known_month))
+SELECT order_month, known_month, orders, revenue FROM seen WHERE ids <> before
+"""
+
 OPEN_ORDERS_BY_DAY_SQL = RECORDS_SQL + """
 , spans AS (
   SELECT region, totalRevenue, placed, shipped FROM (

@@ -198,6 +198,41 @@ def rules_by_order_date(spark: SparkSession, data_dir: str, rule_set: str = "cha
     return parse.distinct_messages(dated.select("msg_id", "order_date", version.alias("rule_version"), total.alias("total")))
 
 
+def decide(records: DataFrame, table: DataFrame) -> DataFrame:
+    """Adds `position` of the decision-table row that fits a record first, and sets `total` by its percentage.
+
+    `table` has position, country, itemType, units_from and percent; NULL fits anything. Its rows are
+    grouped by the names they ask for, and each record looks at four groups: both names, either, none.
+    So the work follows the rows that can fit, not the whole table. A position that occurs twice is an error."""
+    twice = table.groupBy("position").count().where("count > 1").select("position").take(1)
+    if twice:
+        raise RuleCatalogError(f"position {twice[0][0]} occurs twice in the decision table")
+    row = F.struct("position", "units_from", "percent")
+    names, found, parts = ["country", "itemType"], records.withColumn("_units", tx.lenient_long("unitsSold")), []
+    for asked in (names, names[:1], names[1:]):
+        wild = [F.col(n).isNull() for n in names if n not in asked]
+        rows = reduce(and_, [F.col(n).isNotNull() for n in asked] + wild)
+        parts.append("_" + "_".join(asked))
+        found = found.join(table.where(rows).groupBy(*asked).agg(F.collect_list(row).alias(parts[-1])), asked, "left")
+    general = table.where(F.col("country").isNull() & F.col("itemType").isNull()).agg(F.collect_list(row)).scalar()
+
+    def fitting(rows: Column) -> Column:
+        fits = F.filter(rows, lambda r: r["units_from"].isNull() | F.coalesce(F.col("_units") >= r["units_from"], F.lit(False)))
+        return F.array_min(fits)
+
+    found = found.withColumn("_any", general)
+    first = F.array_min(F.array(*[fitting(F.col(p)) for p in [*parts, "_any"]]))
+    revenue = F.col("totalRevenue")
+    total = F.when(F.col("_first").isNotNull(), revenue - revenue * F.col("_first.percent") / 100).otherwise(F.col("total"))
+    return (found.withColumn("_first", first).withColumns({"position": F.col("_first.position"), "total": total})
+            .select(*records.columns, "position"))
+
+
+def decision_totals(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+    """Every record's total under a decision table, which is read at each run."""
+    return parse.distinct_messages(decide(delivered(spark, data_dir), table).select("msg_id", "position", "total"))
+
+
 def apply_over_groups(records: DataFrame, keys: list[str], rules: list[Rule]) -> DataFrame:
     """Apply rules that may also read `group_records` and `group_revenue`, the number and summed
     revenue of the records equal to this one in all `keys` (two NULLs are equal).

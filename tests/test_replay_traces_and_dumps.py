@@ -124,6 +124,33 @@ def test_rules_on_text_lines(spark, scratch_dir):
         rules.text_rule_totals(messages, catalog, "Sales")
 
 
+def test_decision_table_equals_trying_every_row(spark):
+    names = [None, "India", "Kenya"], [None, "Tea", "Salt"]
+    rows = [(c, i, u) for c in names[0] for i in names[1] for u in (None, 0, 10, 100)]
+    table = [(1 + k * 7 % len(rows), *r, k % 9) for k, r in enumerate(rows) if r != (None, None, None)]
+    made_up = [(i, c, t, u, 200.0, 0.0) for i, (c, t, u) in enumerate(itertools.product(
+        ["India", "Kenya", "Peru"], ["Tea", "Salt", "Oil"], ["5", "50", "500.9", "n/a", "-3"]))]
+    records = spark.createDataFrame(made_up, "msg_id long, country string, itemType string, unitsSold string, totalRevenue double, total double")
+    schema = "position int, country string, itemType string, units_from int, percent int"
+    for part in (table, table[::3], table[:1]):
+        got = {r.msg_id: (r.position, r.total) for r in rules.decide(records, spark.createDataFrame(part[::-1], schema)).collect()}
+        for i, country, item, units, revenue, total in made_up:
+            n = None if units == "n/a" else int(float(units))
+            fits = [r for r in part if r[1] in (None, country) and r[2] in (None, item) and (r[3] is None or n is not None and n >= r[3])]
+            first = min(fits, default=None)
+            assert got[i] == ((first[0], revenue - revenue * first[4] / 100) if first else (None, total))
+    with pytest.raises(RuleCatalogError):
+        rules.decide(records, spark.createDataFrame([table[0], table[0]], schema))
+
+
+def test_reconciled_row_keys(spark):
+    schema = "row_key_hex string, family string, qualifier string, value_hex string"
+    expected = [("01", "o", "a", "00"), ("02", "o", "a", "00"), ("02", "o", "b", "01"), ("02", "m", "c", None), ("03", "o", "a", "00")]
+    stored = [("01", "o", "a", "00"), ("02", "o", "a", "07"), ("02", "m", "c", "05"), ("02", "o", "b", "01"), ("04", "o", "z", ""), ("05", "o", "a", None)]
+    got = wide_column.reconcile(spark.createDataFrame(expected, schema), spark.createDataFrame(stored, schema)).collect()
+    assert {tuple(map(str, r)) for r in got} == {("02", "outdated", "['m:c', 'o:a']"), ("03", "missing", "['o:a']"), ("04", "unknown", "['o:z']")}
+
+
 @pytest.mark.parametrize("folder", [SMALL, ODD])
 def test_dumps_give_back_the_live_cells(spark, scratch_dir, folder):
     cells = cl.dumpable(tables.cells(spark, folder))
