@@ -45,3 +45,10 @@ def test_measure_history_equals_one_window(spark):
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty()
     records.unpersist()
+
+
+def test_measure_history_reads_its_input_once(spark):
+    df = sales.sales_measure_history(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan parquet") == 1 and "ReusedExchange" in plan
