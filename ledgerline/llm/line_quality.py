@@ -12,11 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import read
+from ledgerline.llm.text import read, text_slices
 
 TRAINING_DOCS = 3_000   # most labelled documents of each kind that the field is trained on
 TRAINING_LINES = 64     # longer documents are left out of training
@@ -173,9 +172,7 @@ def _score(field: LineField):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary()).fill_null(b"")
-            slices = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE
-            starts = [0, *(np.flatnonzero(np.diff(slices)) + 1)] if len(texts) else []
-            scores = [field.scores(texts.slice(a, b - a).to_pylist()) for a, b in zip(starts, [*starts[1:], len(texts)], strict=True)]
+            scores = [field.scores(part.to_pylist()) for part in text_slices(texts, SLICE)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
                                              names=["doc_id", "score"])
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def text_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes of an Arrow array of texts; a longer text is alone."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
+    start, held = 0, 0
+    for i, n in enumerate(sizes):
+        if held and held + n > size:
+            yield texts.slice(start, i - start)
+            start, held = i, 0
+        held += n
+    if sizes:
+        yield texts.slice(start)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

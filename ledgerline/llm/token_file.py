@@ -17,6 +17,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.text import read
+from ledgerline.llm.text import read, text_slices
 from ledgerline.session import shared_dir
 
 END = 2                    # id after each document
 SEGMENT_TOKENS = 2_000_000  # a segment is closed after the document that reaches this size
 BLOCK_TOKENS = 1 << 18
+SLICE = 2 << 20            # bytes of text encoded at a time
 LANES = 1024
 BITS = 18                  # frequencies of a table sum to 2**BITS
 LOW = np.uint64(1 << 31)   # lane states stay in [LOW, LOW * 2**32)
@@ -118,7 +120,8 @@ class WordEncoder:
     LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
     # white space, then letters that only ASCII follows, or all up to the next white space
     PIECE = re.compile(rf"{SPACE}*+(?:{LETTERS}++(?![^\x00-\x7f])|{OTHER}++)|{SPACE}++")
-    REMEMBERED = 500_000
+    REMEMBERED = 600_000    # pieces, and as many from before
+    AT_ONCE = 200_000       # pieces held of a long text
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -128,20 +131,37 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special_token = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def cut(self, text: str) -> list[str]:
-        if not any(s in text for s in self.special):
-            return self.PIECE.findall(text)
-        parts = self.special_token.split(text)  # every second part is a special token
-        return [piece for i, part in enumerate(parts) for piece in ([part] if i % 2 else self.PIECE.findall(part))]
+        return self.PIECE.findall(text) if not any(s in text for s in self.special) else list(self.pieces(text))
+
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of a text one by one, for texts whose pieces would fill the memory."""
+        at = 0
+        for special in self.special_token.finditer(text):
+            yield from (m[0] for m in self.PIECE.finditer(text[at:special.start()]))
+            yield special[0]
+            at = special.end()
+        yield from (m[0] for m in self.PIECE.finditer(text[at:] if at else text))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [self.cut(t) for t in texts]
+        """The ids of each text. Callers pass a few MB of texts at a time, or a single longer one."""
+        if len(texts) == 1 and len(texts[0]) > SLICE:
+            pieces = self.pieces(texts[0])
+            parts = iter(lambda: list(islice(pieces, self.AT_ONCE)), [])
+            yield np.concatenate([ids for part in parts for ids in self.look_up([part])])
+        else:
+            yield from self.look_up([self.cut(t) for t in texts])
+
+    def look_up(self, cut: list[list[str]]) -> Iterator[np.ndarray]:
         pieces = set().union(*cut)
-        new = list(pieces.difference(self.known))
+        new = pieces.difference(self.known)
         if len(self.known) + len(new) > self.REMEMBERED:
-            self.known = {}
-            new = list(pieces)
+            self.known, self.older, new = {}, self.known, pieces
+        known = new.intersection(self.older)     # frequent pieces move on, the others are forgotten
+        self.known.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        new = list(new.difference(known))
         for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[piece] = np.array(coded.ids, np.uint32).tobytes()
         for found in cut:
@@ -169,9 +189,12 @@ def _encode(tokenizer_file: str, end: int):
                 pa.array([row["blocks"]], pa.list_(BLOCK))],
                 names=["part", "segment", "n_tokens", "doc_ids", "doc_tokens", "symbols", "frequencies", "blocks"])
 
+        def encoded(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for part in text_slices(batch.column(1), SLICE):
+                yield from encoder.encode([t or "" for t in part.to_pylist()])
+
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for doc, coded in zip(batch.column(0).to_pylist(), encoder.encode(texts), strict=True):
+            for doc, coded in zip(batch.column(0).to_pylist(), encoded(batch), strict=True):
                 ids.append(np.append(coded, np.uint32(end)))
                 docs.append(doc)
                 sizes.append(len(ids[-1]))
