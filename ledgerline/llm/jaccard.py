@@ -2,8 +2,9 @@
 
 The n-grams of all documents have one global order, that of their 64-bit hashes. Cut into
 more fragments than two similar sets can differ in n-grams, the order leaves at least one
-fragment in which both sets agree entirely. Documents that agree in a fragment form a
-candidate block. Each block's sets meet once; their overlaps are counted fragment by
+fragment in which both sets agree entirely. A few fragments more allow leaving out the ones
+with the fewest n-grams, in which unlike texts agree by chance. Documents that agree in a
+fragment form a candidate block. Each block's sets meet once; their overlaps are counted fragment by
 fragment and summed per pair, which decides exactly. Equal sets count as one throughout,
 and a block reports spanning links only. Of a large block, all sets first meet a part of it;
 only those still in different groups then meet again, fragment by fragment, so large groups
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import connected_components
@@ -51,7 +52,7 @@ def size_levels(percent: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.
         differ.append((largest + 100 * largest // percent) * (100 - percent) // (100 + percent))
         first.append(following)
     d = np.array(differ)
-    return np.array(first), d, np.where(d > 0, d + 2 + d // 10, 0)
+    return np.array(first), d, np.where(d > 0, d + 2 + 3 * d // 10, 0)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -66,6 +67,9 @@ def fragment_keys(grams: np.ndarray, levels: tuple[np.ndarray, np.ndarray, np.nd
 
     A set has keys for its own size level and for the level below, where smaller sets are
     found. The lowest bit tells which, as two sets above a level needn't meet there.
+    Of `cuts` fragments with at most `differ` different ones, each set leaves out the
+    `cuts - differ - 1` lowest by number of n-grams and hash: too few to leave out the highest
+    agreed one, which ranks alike in both sets.
     Agreement on an empty fragment says little. Unless more fragments are empty than
     agreement needs, some agreed one has n-grams; otherwise another global order is tried."""
     first, differ, fragments = levels
@@ -83,7 +87,9 @@ def fragment_keys(grams: np.ndarray, levels: tuple[np.ndarray, np.ndarray, np.nd
             by = np.argsort(at, kind="stable")
             ids, starts = np.unique(at[by], return_index=True)
             sums = np.add.reduceat(mix(scrambled[by]), starts)
-            keys.append(mix(sums ^ mix(ids.astype(np.uint64) * np.uint64(1024) + tag)))
+            hashes = mix(sums ^ mix(ids.astype(np.uint64) * np.uint64(1024) + tag))
+            counts = np.diff(starts, append=len(at))
+            keys.append(hashes[np.lexsort((hashes, counts))[-differ[level] - 1:]])
             empty = cuts - len(ids)
             if empty < cuts - differ[level]:
                 break
@@ -211,16 +217,25 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     text = docs.select(F.col(id_col).alias("id"), "text")
     grams = text.select("id", let(ngram_set(F.col("text"), n), lambda s: F.struct(
         F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s"))
-    signed = (grams.select("s.node", "s.grams", "id")
-              .mapInArrow(_signatures(percent), f"id {docs.schema[id_col].dataType.simpleString()}, node long, n long, keys array<long>")
-              .checkpoint())
-
-    # sets that agree in a fragment, linked to the smallest of them
-    keys = (signed.select("node", F.explode("keys").alias("key"))
-            .select("node", F.shiftright("key", 1).alias("key"), F.col("key").bitwiseAND(1).alias("own")))
-    smallest = (keys.groupBy("key").agg(F.min("node").alias("v"), F.max("node").alias("top"), F.max("own").alias("own"))
-                .filter("v != top and own = 1").select("key", "v"))
-    agreed = keys.join(smallest, "key").select("key", "own", "node", "v").distinct().checkpoint()
+    signed = grams.select("s.node", "s.grams", "id").mapInArrow(
+        _signatures(percent), f"id {docs.schema[id_col].dataType.simpleString()}, node long, n long, keys array<long>")
+
+    # One shuffle brings equal fragment keys together. The documents travel along, each under a
+    # key of its own and without `own`, so that neither the keys are stored nor the texts cut twice.
+    fragment = F.col("at") > 0
+    rows = (signed.select("*", F.posexplode(F.concat(F.array(F.xxhash64("id", "node")), "keys")).alias("at", "key"))
+            .select(F.shiftright("key", 1).alias("key"), F.when(fragment, F.col("key").bitwiseAND(1)).alias("own"), "node",
+                    F.when(~fragment, F.col("id")).alias("id"), F.when(~fragment, F.col("n")).alias("n")))
+    same = Window.partitionBy("key", F.col("own").isNull()).orderBy(F.desc("own"), "node")
+    first = same.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = rows.select("*", F.first("node").over(first).alias("v"), F.first("own").over(first).alias("any_own"),
+                      F.lead("node").over(same).alias("next"))
+    # sets that agree in a fragment, once each, linked to the first of them
+    shared = (F.col("any_own") == 1) & F.when(F.col("node") == F.col("v"), F.col("next") != F.col("node")).otherwise(
+        ~F.col("next").eqNullSafe(F.col("node")))
+    kept = met.filter(F.col("own").isNull() | shared).select("id", "n", "key", "own", "node", "v").checkpoint()
+    signed = kept.filter("own is null").select("id", "node", "n")
+    agreed = kept.filter("own is not null").select("key", "own", "node", "v")
     blocks = connected_components(agreed.select(F.col("node").alias("u"), "v"))
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
     members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
