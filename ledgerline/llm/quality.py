@@ -19,7 +19,6 @@ BUCKETS = 10_000        # hash buckets of the two multinomials
 THRESHOLD = -0.1        # lowest score (nats per n-gram) of a kept document where too few labels allow a fit
 FIT_SAMPLE = 2_000      # most documents of each label that the threshold is fitted on
 FIT_LEAST = 20          # fewest of each label for a fit
-TRUSTED_SAMPLE = 20_000  # most labelled documents that define the trusted multinomial
 SYMBOLS = "#*$%&|<>"
 
 
@@ -76,11 +75,10 @@ def held_out(labels: DataFrame) -> Column:
     return enough & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
 
 
-def trusted_ids(labels: DataFrame, limit: int = TRUSTED_SAMPLE) -> DataFrame:
-    """Ids of documents labelled good and not toxic, without the held-out ones: all of them
-    up to `limit`, beyond that the ones with the lowest hash, so the choice is random but repeatable."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good and not toxic, without the held-out ones."""
     return (labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").filter(~held_out(labels))
-            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+            .select("doc_id").distinct())
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     Corpus counts come from all documents. The trusted counts are smoothed with one
     pseudo-count per bucket on average, spread like the corpus, so without trusted
     documents all ratios are 0."""
-    flagged = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    flagged = docs.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
     counts = (flagged.select("trusted", F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("r"), F.count("trusted").alias("t")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
