@@ -10,15 +10,15 @@ poor, that are not among the trusted ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text import count_ascii, let, ngram_hashes, positions, read, spaced_words
 
 BUCKETS = 10_000        # hash buckets of the two multinomials
 THRESHOLD = -0.1        # lowest score (nats per n-gram) of a kept document where too few labels allow a fit
-FIT_SAMPLE = 2_000      # most documents of each label that the threshold is fitted on
 FIT_LEAST = 20          # fewest of each label for a fit
+BINS = 1_000            # score bins a nat, by which the fit spreads its work
 SYMBOLS = "#*$%&|<>"
 
 
@@ -109,31 +109,43 @@ def mean_ratio(hashes: Column, ratios: Column) -> Column:
 def fitted_threshold(docs: DataFrame, labels: DataFrame, ratios: Column) -> DataFrame:
     """One row, `threshold`: the score that best parts held-out good from poor documents.
 
-    Best is the largest sum of the shares of poor ones below and good ones above it. Texts
-    under 50 words don't count, as the base rules drop them."""
-    def sample(rows: DataFrame, good: bool) -> DataFrame:
-        return (rows.filter("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-                .limit(FIT_SAMPLE).withColumn("good", F.lit(good)))
-
-    chosen = sample(labels.filter("quality = 1 and coalesce(toxic, 0) = 0").filter(held_out(labels)), True).union(
-        sample(labels.filter("quality = 0"), False))
-    score = let(word_hashes(F.col("text")), lambda h: F.when(F.size(h) >= 50, mean_ratio(h, F.col("_ratios"))))
-    scored = docs.join(F.broadcast(chosen), "doc_id").withColumn("_ratios", ratios).select(score.alias("score"), "good")
-    ordered = scored.agg(F.sort_array(F.filter(F.collect_list(F.struct("score", "good")),
-                                               lambda x: x["score"].isNotNull())).alias("s"))
-    counted = ordered.withColumn("n_good", F.size(F.filter("s", lambda x: x["good"]))).withColumn(
-        "n_poor", F.size("s") - F.col("n_good"))
-
-    def step(best: Column, i: Column) -> Column:
-        here, after = F.get("s", i), F.get("s", i + 1)
-        gain = best["gain"] + F.when(here["good"], -1.0 / F.col("n_good")).otherwise(1.0 / F.greatest("n_poor", F.lit(1)))
-        better = (gain > best["most"]) & after.isNotNull()
-        return F.struct(gain.alias("gain"), F.when(better, gain).otherwise(best["most"]).alias("most"),
-                        F.when(better, (here["score"] + after["score"]) / 2).otherwise(best["cut"]).alias("cut"))
-
-    start = F.struct(F.lit(0.0).alias("gain"), F.lit(0.0).alias("most"), F.lit(THRESHOLD).alias("cut"))
-    fit = F.aggregate(positions(F.size("s")), start, step, lambda best: best["cut"])
-    return counted.select(F.when(F.least("n_good", "n_poor") >= FIT_LEAST, fit).otherwise(F.lit(THRESHOLD)).alias("threshold"))
+    Best is the largest sum of the shares of poor ones below and good ones above it, over all
+    of them. Texts under 50 words don't count, as the base rules drop them."""
+    def ids(rows: DataFrame, good: bool) -> DataFrame:
+        return rows.filter("doc_id is not null").select("doc_id").distinct().withColumn("good", F.lit(good))
+
+    chosen = ids(labels.filter("quality = 1 and coalesce(toxic, 0) = 0").filter(held_out(labels)), True).union(
+        ids(labels.filter("quality = 0"), False))
+    score = let(word_hashes(F.col("text")), lambda h: F.when(
+        F.size(h) >= 50, F.array(F.coalesce(mean_ratio(h, F.col("_ratios")), F.lit(0.0)))))
+    scored = docs.join(chosen, "doc_id").withColumn("_ratios", ratios).select("good", F.explode(score).alias("score"))
+    return best_cut(scored)
+
+
+def best_cut(scored: DataFrame) -> DataFrame:
+    """One row, `threshold`, from rows of `score` and `good`; THRESHOLD if too few are good or poor.
+
+    Running counts are kept within narrow bins of the score. Only the bins' totals, whose
+    number doesn't grow with the rows, are summed up in one place."""
+    counts = (scored.groupBy("score").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("poor"))
+              .withColumn("bin", F.floor(F.col("score") * BINS)))
+    bins = Window.orderBy("bin")
+    earlier = bins.rowsBetween(Window.unboundedPreceding, -1)
+    every = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = counts.groupBy("bin").agg(F.sum("good").alias("g"), F.sum("poor").alias("p"), F.min("score").alias("least")).select(
+        "bin", F.sum("g").over(every).alias("n_good"), F.sum("p").over(every).alias("n_poor"),
+        F.coalesce(F.sum("g").over(earlier), F.lit(0)).alias("good_before"),
+        F.coalesce(F.sum("p").over(earlier), F.lit(0)).alias("poor_before"), F.lead("least").over(bins).alias("next_bin"))
+    inside = Window.partitionBy("bin").orderBy("score")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = counts.join(totals, "bin").select(
+        "score", "n_good", "n_poor", F.coalesce(F.lead("score").over(inside), "next_bin").alias("after"),
+        (F.col("good_before") + F.sum("good").over(so_far)).alias("good_below"),
+        (F.col("poor_before") + F.sum("poor").over(so_far)).alias("poor_below"))
+    gain = F.col("poor_below") * F.col("n_good") - F.col("good_below") * F.col("n_poor")
+    best = F.max(F.struct(gain.alias("gain"), (-F.col("score")).alias("lowest"), ((F.col("score") + F.col("after")) / 2).alias("cut")))
+    return (cuts.filter((gain > 0) & F.col("after").isNotNull() & (F.least("n_good", "n_poor") >= FIT_LEAST))
+            .agg(F.coalesce(best["cut"], F.lit(THRESHOLD)).alias("threshold")))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, threshold: float | None = None) -> DataFrame:
