@@ -143,6 +143,12 @@ def test_decision_table_equals_trying_every_row(spark):
         rules.decide(records, spark.createDataFrame([table[0], table[0]], schema))
 
 
+def test_reconciling_shuffles_cells_once(spark):
+    cells = spark.range(5).selectExpr("hex(id) as row_key_hex", "'o' as family", "'region' as qualifier", "'61' as value_hex")
+    plan = wide_column.reconcile(cells, cells)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_reconciled_row_keys(spark):
     schema = "row_key_hex string, family string, qualifier string, value_hex string"
     expected = [("01", "o", "a", "00"), ("02", "o", "a", "00"), ("02", "o", "b", "01"), ("02", "m", "c", None), ("03", "o", "a", "00")]
