@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,10 @@ LOOK = 8                  # pieces looked at when a sequence is opened
 OVERHEAD = 32             # cost of a sequence besides its length, in tokens
 GROUP_BYTES = 16_000_000  # aimed text of a packing group
 END = 50256               # id between documents: the tokenizer's end-of-text token
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The vocabulary's words. It wants a run of white space without its last character before a word, which takes
+# a lookahead and so a slow matcher; texts are cut before that character instead.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+RUN = re.compile(r"[^\S\x1c-\x1f](?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
 
 
 def cheapest_length(rest: list[int], size: int, left: int, lengths: Sequence[int]) -> int:
@@ -78,19 +84,36 @@ def pack(sizes: list[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[int,
     return [(lengths[bisect_left(lengths, f)], pieces) for f, pieces in zip(filled, bins, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def token_encoder(rank_file: str) -> Callable[[str], array]:
+    """The function from a text to its token ids that all tasks of a Python worker share."""
+    import tiktoken
+
+    with open(rank_file, "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> array:
+        ids, start = array("H"), 0
+        for run in RUN.finditer(text):
+            ids.extend(array("H", encoding.encode_ordinary(text[start:run.end()])))
+            start = run.end()
+        ids.extend(array("H", encoding.encode_ordinary(text[start:] if start else text)))
+        return ids
+
+    return encode
+
+
 def _pieces(rank_file: str, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        with open(rank_file, "rb") as f:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = token_encoder(rank_file)
         for batch in batches:
             docs, starts, pieces = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if not text:
                     continue
-                ids = np.array([*encoding.encode_ordinary(text), END], np.uint16)
+                ids = encode(text)
+                ids.append(END)
                 for a in range(0, len(ids), longest):
                     docs.append(doc)
                     starts.append(a)
