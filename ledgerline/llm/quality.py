@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ledgerline.llm.text import count_ascii, let, ngram_hashes, positions, read, spaced_words
 
@@ -19,6 +20,7 @@ BUCKETS = 10_000        # hash buckets of the two multinomials
 THRESHOLD = -0.1        # lowest score (nats per n-gram) of a kept document where too few labels allow a fit
 FIT_LEAST = 20          # fewest of each label for a fit
 BINS = 1_000            # score bins a nat, by which the fit spreads its work
+SENT_BLOCKS = 1_000_000  # most blocks of 64 ids sent to every task: 24 MB
 SYMBOLS = "#*$%&|<>"
 
 
@@ -81,15 +83,31 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
             .select("doc_id").distinct())
 
 
+def marked(docs: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
+    """Adds the column `mark`: whether a document's `doc_id` is among the distinct `ids`.
+
+    Up to 64 neighbouring ids travel as the bits of one number. Unless there are more than
+    `SENT_BLOCKS` such numbers, they are sent to all tasks, so that no text is shuffled."""
+    if not isinstance(docs.schema["doc_id"].dataType, IntegralType) or not isinstance(ids.schema["doc_id"].dataType, IntegralType):
+        return docs.join(ids.withColumn(mark, F.lit(True)), "doc_id", "left").na.fill(False, [mark])
+    number = F.col("doc_id").cast("long")
+    block, bit = F.shiftright(number, 6), number.bitwiseAND(63).cast("int")
+    members = ids.select(block.alias("_block"), bit.alias("bit")).groupBy("_block").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("_members")).checkpoint()
+    if members.count() <= SENT_BLOCKS:
+        members = F.broadcast(members)
+    return (docs.withColumn("_block", block).join(members, "_block", "left")
+            .select(*docs.columns, F.coalesce(F.getbit("_members", bit) == 1, F.lit(False)).alias(mark)))
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row, `ratios`: per bucket the log ratio of trusted to corpus probability.
 
     Corpus counts come from all documents. The trusted counts are smoothed with one
     pseudo-count per bucket on average, spread like the corpus, so without trusted
     documents all ratios are 0."""
-    flagged = docs.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    counts = (flagged.select("trusted", F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("r"), F.count("trusted").alias("t")))
+    counts = (marked(docs, trusted, "trusted").select("trusted", F.explode(buckets(word_hashes(F.col("text")))).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("r"), F.count_if("trusted").alias("t")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     table = (every.join(counts, "bucket", "left").na.fill(0)
              .agg(F.sort_array(F.collect_list(F.struct("bucket", "r", "t"))).alias("c"),
@@ -118,8 +136,9 @@ def fitted_threshold(docs: DataFrame, labels: DataFrame, ratios: Column) -> Data
         ids(labels.filter("quality = 0"), False))
     score = let(word_hashes(F.col("text")), lambda h: F.when(
         F.size(h) >= 50, F.array(F.coalesce(mean_ratio(h, F.col("_ratios")), F.lit(0.0)))))
-    scored = docs.join(chosen, "doc_id").withColumn("_ratios", ratios).select("good", F.explode(score).alias("score"))
-    return best_cut(scored)
+    # joined by id once they are scored, so that scores are shuffled and not texts
+    scored = docs.withColumn("_ratios", ratios).select("doc_id", F.explode(score).alias("score"))
+    return best_cut(scored.join(chosen, "doc_id").select("good", "score"))
 
 
 def best_cut(scored: DataFrame) -> DataFrame:
