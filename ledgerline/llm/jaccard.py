@@ -188,11 +188,9 @@ def _compare(percent: int):
     return run
 
 
-def in_chunks(members: DataFrame) -> DataFrame:
-    """Adds `chunks`, the number of parts that a member's block is compared in."""
-    chunks = members.groupBy("block").agg(F.ceil(F.greatest(
-        F.sum("n") / CHUNK_NGRAMS, F.count("*") / CHUNK_DOCS)).cast("int").alias("chunks"))
-    return members.join(chunks, "block")
+def chunk_count(ngrams: Column, docs: Column) -> Column:
+    """The number of parts that a block of so many n-grams and documents is compared in."""
+    return F.ceil(F.greatest(ngrams / CHUNK_NGRAMS, docs / CHUNK_DOCS)).cast("int")
 
 
 def chunk_pairs(every: bool) -> Column:
@@ -238,8 +236,10 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     agreed = kept.filter("own is not null").select("key", "own", "node", "v")
     blocks = connected_components(agreed.select(F.col("node").alias("u"), "v"))
     sizes = signed.groupBy("node").agg(F.max("n").alias("n"), F.min(F.xxhash64("id")).alias("one"))
-    members = in_chunks(blocks.union(blocks.select("root", "root")).distinct()
-                        .select("node", F.col("root").alias("block")).join(sizes, "node")).checkpoint()
+    members = (blocks.union(blocks.select("root", "root")).distinct()
+               .select("node", F.col("root").alias("block")).join(sizes, "node"))
+    chunks = members.groupBy("block").agg(chunk_count(F.sum("n"), F.count("*")).alias("chunks"))
+    members = members.join(chunks, "block").checkpoint()
 
     def compare(members: DataFrame, pairs: Column) -> DataFrame:
         """Links within blocks. Only the members' texts are cut into n-grams again, one text per set."""
@@ -247,7 +247,9 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
         again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id")))
                  .select(let(ngram_set(F.col("text"), n), lambda s: F.struct(
                      F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s")).select("s.*"))
-        meet = (again.join(members, "node").dropDuplicates(["node", "block"])
+        # a set is joined once with all its blocks, and only then repeated for each
+        blocks = members.groupBy("node").agg(F.collect_set(F.struct("block", "chunks")).alias("blocks"))
+        meet = (again.join(blocks, "node").dropDuplicates(["node"]).select("node", "grams", F.inline("blocks"))
                 .select(F.explode(pairs).alias("pair"), "block", "node", "grams")
                 .select(F.concat_ws("/", "block", "pair").alias("block"), "node", "grams"))
         return meet.repartition("block").sortWithinPartitions("block").mapInArrow(_compare(percent), "u long, v long")
@@ -257,11 +259,14 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     # Blocks of several chunks have pairs that haven't met. Those not yet in one group can only
     # link if they agree in a fragment, so they meet by fragment.
     home = F.coalesce("root", "node")
-    apart = (agreed.join(members.filter("chunks > 1").select("node", "n", "one"), "node")
-             .join(groups, "node", "left").select("key", "own", "node", "n", "one", home.alias("home")))
-    mixed = (apart.groupBy("key").agg(F.min("home").alias("low"), F.max("home").alias("high"), F.max("own").alias("own"))
-             .filter("low != high and own = 1").select("key"))
-    rest = in_chunks(apart.join(mixed, "key").select("node", F.col("key").alias("block"), "n", "one")).checkpoint()
+    fragments = agreed.groupBy("node").agg(F.collect_list(F.struct("key", "own")).alias("fragments"))
+    apart = (members.filter("chunks > 1").select("node", "n", "one").join(fragments, "node").join(groups, "node", "left")
+             .select("node", "n", "one", home.alias("home"), F.inline("fragments")))
+    sharing = Window.partitionBy("key")
+    rest = (apart.select("node", F.col("key").alias("block"), "n", "one", F.min("home").over(sharing).alias("low"),
+                         F.max("home").over(sharing).alias("high"), F.max("own").over(sharing).alias("any_own"),
+                         chunk_count(F.sum("n").over(sharing), F.count("*").over(sharing)).alias("chunks"))
+            .filter("low != high and any_own = 1").drop("low", "high", "any_own").checkpoint())
     if not rest.isEmpty():
         found = compare(rest, chunk_pairs(every=True))
         groups = connected_components(groups.select(F.col("node").alias("u"), F.col("root").alias("v")).union(found))
