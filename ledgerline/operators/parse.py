@@ -1,9 +1,11 @@
 """Parsing delivered messages into raw and typed sales records.
 
 Parsing is one narrow projection (no shuffle). Deduplication by msg_id is a
-separate step, `distinct_messages`, which callers place after their filters and
-projections so the shuffle carries only the columns and rows they keep: copies
-of a message are identical rows, so filtering before deduplicating is exact.
+separate step. Jobs that keep few columns or rows place `distinct_messages` after
+their filters and projections, so the shuffle carries only what they keep: copies
+of a message are identical rows, so filtering before deduplicating is exact. Jobs
+that keep whole records drop repeats first, with `delivered_once`: a line is
+smaller than the fields it is split into.
 """
 
 from __future__ import annotations
@@ -32,6 +34,16 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def delivered_once(feed: DataFrame) -> DataFrame:
+    """One delivery of every message, before its line is parsed.
+
+    `distinct` would hold every record of a scan task in memory to find its few repeats.
+    Here scan tasks only pass lines on, and copies meet in a sort, which can spill and
+    whose tasks keep their size as the feed grows.
+    """
+    return feed.repartition("msg_id").dropDuplicates(["msg_id"])
+
+
 def with_fields(feed: DataFrame) -> DataFrame:
     """Add `_fields`: the line without one trailing CR, split on every comma."""
     return feed.withColumn("_fields", tx.split_fields(tx.strip_cr("line")))

@@ -22,11 +22,11 @@ DEFAULT_LATE_DAYS = 30
 # ---------------------------------------------------------------- parsing
 
 def parsed_raw(feed: DataFrame) -> DataFrame:
-    return parse.distinct_messages(parse.raw_records(feed))
+    return parse.raw_records(parse.delivered_once(feed))
 
 
 def parsed_typed(feed: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    return parse.distinct_messages(parse.typed_records(feed, keep=keep))
+    return parse.typed_records(parse.delivered_once(feed), keep=keep)
 
 
 def rejected(feed: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ class FeedLoader:
         if chosen is None:
             return False
         part = feed.join(chosen, "batch_file", "left_semi")
-        typed = parse.distinct_messages(parse.typed_records(part, keep=("msg_id", "batch_file")))
+        typed = parse.typed_records(parse.delivered_once(part), keep=("msg_id", "batch_file"))
         bad = parse.distinct_messages(parse.quarantine(part))
         self.log.write(spark, self.log.last_seq(spark) + 1, {"sales": typed, "quarantine": bad}, items=chosen)
         return True

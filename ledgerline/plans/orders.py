@@ -35,7 +35,7 @@ def current_state(typed: DataFrame) -> DataFrame:
 
 def typed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     f = tables.feed(spark, data_dir)
-    return parse.distinct_messages(parse.typed_records(f, keep=("msg_id", "sent_at")))
+    return parse.typed_records(parse.delivered_once(f), keep=("msg_id", "sent_at"))
 
 
 def order_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def order_state_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = D
     """State of every order as it stood at a send time, from the messages sent up to then. The
     filter reaches the Parquet scan, so later messages are never parsed."""
     sent = tables.feed(spark, data_dir).where(F.col("sent_at") <= F.lit(as_of))
-    return current_state(parse.distinct_messages(parse.typed_records(sent, keep=("msg_id", "sent_at"))))
+    return current_state(parse.typed_records(parse.delivered_once(sent), keep=("msg_id", "sent_at")))
 
 
 def open_by_day(state: DataFrame) -> DataFrame:
@@ -340,7 +340,7 @@ def run_orders_to_cells_job(spark: SparkSession, feed_path: str, store_path: str
     which the store counts once.
     """
     f = tables.read_feed(spark, feed_path)
-    state = current_state(parse.distinct_messages(parse.typed_records(f, keep=("msg_id", "sent_at"))))
+    state = current_state(parse.typed_records(parse.delivered_once(f), keep=("msg_id", "sent_at")))
     cells = field_cells(state).select(
         F.unhex("row_key_hex").alias("row_key"), "family", "qualifier", "version",
         F.when(F.col("value_hex").isNull(), "delete").otherwise("put").alias("kind"),

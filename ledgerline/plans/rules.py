@@ -40,7 +40,7 @@ def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse.distinct_messages(delivered(spark, data_dir))
+    return parse.typed_records(parse.delivered_once(tables.feed(spark, data_dir)))
 
 
 def above_threshold(df: DataFrame, threshold: int = ORDER_ID_THRESHOLD) -> DataFrame:
@@ -69,7 +69,7 @@ def run_rule_totals_job(spark: SparkSession, feed_path: str, catalog_path: str,
     the lines that fail typed parsing with their msg_id."""
     feed = tables.read_feed(spark, feed_path)
     rs = load_rule_set(tables.read_catalog(spark, catalog_path), rule_set)
-    recs = parse.distinct_messages(parse.typed_records(feed))
+    recs = parse.typed_records(parse.delivered_once(feed))
     apply_rules(above_threshold(recs), rs.rules).select(*OUTPUT).write.mode(mode).parquet(output_path)
     parse.distinct_messages(parse.quarantine(feed)).write.mode(mode).parquet(quarantine_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import text as tx
 from ledgerline.operators.rules import BUILTIN_SALES_RULE, apply_rules
-from ledgerline.plans import sales
+from ledgerline.plans import feed, sales
 from ledgerline.schema import FEED_SCHEMA
 
 
@@ -99,6 +99,22 @@ def test_rules_run_without_python_or_shuffle(spark):
     assert "EvalPython" not in after
 
 
+def test_whole_records_are_not_held_by_scan_tasks(spark):
+    df = spark.createDataFrame(feed_rows(3), FEED_SCHEMA)
+    for records in (feed.parsed_raw(df), feed.parsed_typed(df)):
+        after, exchange, scan = plan_text(records).partition("Exchange")
+        assert exchange and "Aggregate" in after and "Aggregate" not in scan and "Exchange" not in scan
+
+
+def test_raw_records_hold_each_message_once(spark):
+    sent = dt.datetime(2020, 1, 2)
+    lines = {1: ",".join("abcdefghijklmn"), 2: ",".join("abcdefghijklmn"), 3: "too,short", 4: None, 5: ",".join("nmlkjihgfedcba") + ",extra\r"}
+    rows = [(i, "file", sent, line) for i, line in lines.items()]
+    df = spark.createDataFrame(rows * 3, FEED_SCHEMA).repartition(5)
+    got = sorted(tuple(r) for r in feed.parsed_raw(df).collect())
+    assert got == [(1, "file", sent, *"abcdefghijklmn"), (2, "file", sent, *"abcdefghijklmn"), (5, "file", sent, *"nmlkjihgfedcba")]
+
+
 def test_amount_history_uses_one_window(spark):
     df = spark.createDataFrame(feed_rows(2), FEED_SCHEMA)
     plan = plan_text(sales.amount_history(sales.dated_amounts(df)))
