@@ -28,6 +28,7 @@ CHUNK_NGRAMS = 1_000_000  # n-grams and documents of half a comparison;
 CHUNK_DOCS = 1_000        # larger blocks are split
 COLUMNS = 4_096         # n-grams of a fragment while overlaps are counted
 ORDERS = 6              # global orders to try before an empty fragment counts as agreement
+MARKS = 1 << 18         # 64-bit words of the bitmaps that mark documents: 2 MB, for some million documents
 
 
 def ngram_set(text: Column, n: int) -> Column:
@@ -243,8 +244,8 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
 
     def compare(members: DataFrame, pairs: Column) -> DataFrame:
         """Links within blocks. Only the members' texts are cut into n-grams again, one text per set."""
-        bitmap = hash_bitmap(members, "one").scalar()
-        again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id")))
+        bitmap = hash_bitmap(members, "one", MARKS).scalar()
+        again = (text.withColumn("_bits", bitmap).filter(in_bitmap(F.col("_bits"), F.xxhash64("id"), MARKS))
                  .select(let(ngram_set(F.col("text"), n), lambda s: F.struct(
                      F.xxhash64(s).alias("node"), s.alias("grams"))).alias("s")).select("s.*"))
         # a set is joined once with all its blocks, and only then repeated for each
@@ -257,13 +258,14 @@ def similar_groups(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_c
     groups = connected_components(compare(members, chunk_pairs(every=False)))
 
     # Blocks of several chunks have pairs that haven't met. Those not yet in one group can only
-    # link if they agree in a fragment, so they meet by fragment.
+    # link if they agree in a fragment, so they meet by fragment, and once if the same sets agree in several.
     home = F.coalesce("root", "node")
     fragments = agreed.groupBy("node").agg(F.collect_list(F.struct("key", "own")).alias("fragments"))
     apart = (members.filter("chunks > 1").select("node", "n", "one").join(fragments, "node").join(groups, "node", "left")
              .select("node", "n", "one", home.alias("home"), F.inline("fragments")))
     sharing = Window.partitionBy("key")
-    rest = (apart.select("node", F.col("key").alias("block"), "n", "one", F.min("home").over(sharing).alias("low"),
+    same_sets = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(sharing), F.count("*").over(sharing))
+    rest = (apart.select("node", same_sets.alias("block"), "n", "one", F.min("home").over(sharing).alias("low"),
                          F.max("home").over(sharing).alias("high"), F.max("own").over(sharing).alias("any_own"),
                          chunk_count(F.sum("n").over(sharing), F.count("*").over(sharing)).alias("chunks"))
             .filter("low != high and any_own = 1").drop("low", "high", "any_own").checkpoint())
@@ -285,7 +287,14 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
-    """Keeps one document of each group of near copies, the one with the smallest id."""
+    """Keeps one document of each group of near copies, the one with the smallest id.
+
+    Only documents that a bitmap of the ids to drop may mean are joined with these ids, so
+    the texts of the others aren't shuffled."""
     groups = similar_groups(docs, n, percent, id_col)
-    extra = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(extra, id_col, "left_anti")
+    extra = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col).distinct().checkpoint()
+    bitmap = hash_bitmap(extra.select(F.xxhash64(id_col).alias("hash")), "hash", MARKS).scalar()
+    marked = in_bitmap(F.col("_bits"), F.xxhash64(id_col), MARKS)
+    with_bits = docs.withColumn("_bits", bitmap)
+    sure = with_bits.filter(~marked).select(docs.columns)
+    return sure.union(with_bits.filter(marked).select(docs.columns).join(extra, id_col, "left_anti").select(docs.columns))

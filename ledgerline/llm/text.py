@@ -79,20 +79,20 @@ def ngram_hashes(items: Column, n: int) -> Column:
 BITMAP_WORDS = 1 << 15  # 64-bit words of a hash bitmap: 256 KB however many keys go in
 
 
-def hash_bitmap(keys: DataFrame, key: str) -> DataFrame:
+def hash_bitmap(keys: DataFrame, key: str, size: int = BITMAP_WORDS) -> DataFrame:
     """One row, `bitmap`: the hash slots that the 64-bit hashes in column `key` use.
 
-    A fixed-size pre-filter: `in_bitmap` is true for every key and for few other hashes; with
-    very many keys it lets more through, never less."""
-    slot = F.pmod(F.col(key), F.lit(BITMAP_WORDS * 64))
+    A pre-filter of `size` 64-bit words: `in_bitmap` is true for every key and for few other hashes;
+    with very many keys it lets more through, never less."""
+    slot = F.pmod(F.col(key), F.lit(size * 64))
     used = keys.select(F.shiftright(slot, 6).cast("int").alias("w"), slot.bitwiseAND(63).cast("int").alias("b")).distinct()
     filled = used.groupBy("w").agg(F.bit_or(F.expr("shiftleft(1L, b)")).alias("bits"))
-    every = keys.sparkSession.range(BITMAP_WORDS).select(F.col("id").cast("int").alias("w"))
+    every = keys.sparkSession.range(size).select(F.col("id").cast("int").alias("w"))
     return (every.join(filled, "w", "left").na.fill(0)
             .agg(F.sort_array(F.collect_list(F.struct("w", "bits"))).alias("m"))
             .select(F.transform("m", lambda x: x["bits"]).alias("bitmap")))
 
 
-def in_bitmap(bitmap: Column, key: Column) -> Column:
-    return let(F.pmod(key, F.lit(BITMAP_WORDS * 64)), lambda k: F.getbit(
+def in_bitmap(bitmap: Column, key: Column, size: int = BITMAP_WORDS) -> Column:
+    return let(F.pmod(key, F.lit(size * 64)), lambda k: F.getbit(
         F.get(bitmap, F.shiftright(k, 6).cast("int")), k.bitwiseAND(63).cast("int")) == 1)
